@@ -57,16 +57,19 @@ def ordered_running_sums(df: DataFrame, order: list[Column], values: dict[str, C
     """Inclusive running sums of ``values`` in the total order ``order``, per group ``by``.
 
     ``order`` must be a total order (end it with a unique key). Rows are range-partitioned on
-    ``by + order``; a window inside each (partition, group) sums locally, and the totals of earlier
-    partitions of the same group are added as offsets. The offsets table has one row per
+    ``by + order`` and materialised once; a window inside each (partition, group) sums locally, and
+    the totals of earlier partitions of the same group are added as offsets. The offsets table has one row per
     (partition, group), so its size is bounded by the partition count times the group count.
     """
     by = list(by or [])
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = df.select("*", *[c.alias(k) for k, c in values.items()])
+    # The range boundaries are sampled when the exchange runs, so the partitioned rows are written
+    # once (reliable checkpoint in the shared checkpoint folder): local sums and partition totals then
+    # read the same partitions, also after an executor is lost.
     ranged = named.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
-        "_pid", F.spark_partition_id())
+        "_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(k).over(local_w).alias("_loc_" + k) for k in values])
@@ -85,3 +88,33 @@ def global_rank(df: DataFrame, order: list[Column], by: list[str] | None = None,
     """0-based rank of each row in a total order, per group ``by``, without a single-task window."""
     out = ordered_running_sums(df, order, {name: F.lit(1).cast("long")}, by=by, partitions=partitions)
     return out.withColumn(name, F.col(name) - 1)
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] | None = None,
+                    method: str = "linear") -> DataFrame:
+    """Exact quantiles of ``value`` per group, without gathering a group's values in one task.
+
+    Rows are ranked in value order (distributed, see :func:`global_rank`), and only the rows at the
+    needed positions are picked. ``linear`` interpolates between positions ``floor(q (n - 1))`` and
+    the next one; ``lower`` takes the value at index ``floor(q (n - 1))``. Returns ``by``, ``q`` and
+    ``value``; groups without values are absent.
+    """
+    by = list(by or [])
+    v = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v")).withColumn(
+        "_tie", F.monotonically_increasing_id())
+    ranked = global_rank(v, [F.col("_v"), F.col("_tie")], by=by, name="_pos")
+    sizes = v.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    targets = sizes.select(*by, "_n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")).select(
+        *by, "q", (F.col("q") * (F.col("_n") - 1)).alias("_h"))
+    targets = targets.withColumn("_lo", F.floor("_h").cast("long")).withColumn(
+        "_hi", F.when(F.lit(method == "linear"), F.ceil("_h").cast("long")).otherwise(F.col("_lo")))
+    keys = by or ["_all"]
+    if not by:
+        ranked, targets = ranked.withColumn("_all", F.lit(0)), targets.withColumn("_all", F.lit(0))
+    joined = ranked.join(F.broadcast(targets), keys)
+    picked = joined.where((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi"))).groupBy(
+        *by, "q", "_h", "_lo").agg(F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_a"),
+                                   F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_b"))
+    frac = F.col("_h") - F.col("_lo")
+    val = F.when(frac == 0, F.col("_a")).otherwise(F.col("_a") + frac * (F.col("_b") - F.col("_a")))
+    return picked.select(*by, "q", val.alias("value"))

@@ -52,7 +52,7 @@ l AS (
                  FROM prediction_log WHERE http_status = 200) WHERE rn = 1
 ),
 pairs AS (
-  {' UNION ALL '.join(f"SELECT l.order_id, '{c}' AS feature, CASE WHEN l.{c} IS NULL OR isnan(l.{c}) THEN 0.0 ELSE l.{c} END AS lv, CASE WHEN h.{c} IS NULL OR isnan(h.{c}) THEN 0.0 ELSE h.{c} END AS ov FROM l JOIN h ON l.order_id = h.order_id" for c in SIX)}
+  {' UNION ALL '.join(f"SELECT l.order_id, '{c}' AS feature, CASE WHEN l.{c} IS NULL OR (NOT isfinite(l.{c}) AND NOT isinf(l.{c})) THEN 0.0 ELSE l.{c} END AS lv, CASE WHEN h.{c} IS NULL OR (NOT isfinite(h.{c}) AND NOT isinf(h.{c})) THEN 0.0 ELSE h.{c} END AS ov FROM l JOIN h ON l.order_id = h.order_id" for c in SIX)}
 )
 SELECT order_id, 'mismatch' AS kind, feature, lv AS logged_value, ov AS offline_value FROM pairs WHERE abs(lv - ov) > 1e-6
 UNION ALL
