@@ -247,3 +247,20 @@ def build_feature_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     path = out_dir or run_dir(spark, "feature_snapshot")
     snap.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, labels and the 40 leakage-safe features per labelled order with lines (not written)."""
+    return feature_rows(Marketplace(spark, tables_dir))
+
+
+def lateness_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early or late labelled orders arrive against the promise: flag rates and central values."""
+    from shiprisk.operators.evaluation import lateness_distribution as dist
+    return dist(labels.lateness_targets(Marketplace(spark, tables_dir).labelled))
+
+
+def miss_rate_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promise-miss rate and median horizon of labelled orders per right-closed horizon bucket."""
+    from shiprisk.operators.evaluation import miss_rate_by_horizon as by_horizon
+    return by_horizon(Marketplace(spark, tables_dir).labelled)

@@ -163,3 +163,57 @@ WITH {EVENTS}, w AS ({_window_sql('category_key', (90,), (30, 90))})
 SELECT order_id, r30 AS category_late_rate_30d, r90 AS category_late_rate_90d, c90 AS category_order_count_90d
 FROM w
 """
+
+INGEST_RAW_TABLES_SQL = """
+SELECT 'purchases' AS table_name, count(*) AS row_count, 9 AS column_count FROM purchases
+UNION ALL SELECT 'basket_lines', count(*), 7 FROM basket_lines
+UNION ALL SELECT 'order_payments', count(*), 5 FROM order_payments
+UNION ALL SELECT 'shoppers', count(*), 5 FROM shoppers
+UNION ALL SELECT 'merchants', count(*), 4 FROM merchants
+UNION ALL SELECT 'product_catalog', count(*), 9 FROM product_catalog
+UNION ALL SELECT 'geo_points', count(*), 5 FROM geo_points
+UNION ALL SELECT 'category_names', count(*), 2 FROM category_names
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH r AS (
+  SELECT 'purchases_order_id_unique' AS rule, coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM purchases
+    WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)), 0) AS violations
+  UNION ALL SELECT 'purchases_order_id_not_null', (SELECT count(*) FROM purchases WHERE order_id IS NULL)
+  UNION ALL SELECT 'purchases_status_accepted', (SELECT count(*) FROM purchases WHERE NOT coalesce(order_status IN
+    ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing', 'created', 'approved'), false))
+  UNION ALL SELECT 'basket_lines_key_unique', coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM basket_lines
+    WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL GROUP BY order_id, order_item_id HAVING count(*) > 1)), 0)
+  UNION ALL SELECT 'basket_lines_order_known', (SELECT count(*) FROM basket_lines l WHERE NOT EXISTS
+    (SELECT 1 FROM purchases p WHERE p.order_id = l.order_id))
+  UNION ALL SELECT 'payments_type_accepted', (SELECT count(*) FROM order_payments WHERE NOT coalesce(payment_type IN
+    ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined'), false))
+  UNION ALL SELECT 'payments_value_nonnegative', (SELECT count(*) FROM order_payments WHERE payment_value IS NULL
+    OR payment_value < 0)
+  UNION ALL SELECT 'catalog_category_not_null', (SELECT count(*) FROM product_catalog WHERE product_category_name IS NULL)
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r
+"""
+
+LATENESS_DISTRIBUTION_SQL = f"""
+WITH {LABELLED}, x AS (SELECT delivery_days - horizon_days AS dl FROM labelled)
+SELECT avg(CAST(dl > 0 AS INTEGER)) AS late_rate, avg(CAST(dl < 0 AS INTEGER)) AS early_rate,
+  avg(CAST(round_even(dl, 0) = 0 AS INTEGER)) AS on_day_rate, avg(CAST(-dl >= 3 AS INTEGER)) AS early_3_rate,
+  avg(CAST(-dl >= 7 AS INTEGER)) AS early_7_rate, avg(CAST(-dl >= 14 AS INTEGER)) AS early_14_rate,
+  avg(CAST(dl > 3 AS INTEGER)) AS late_3_rate, avg(CAST(dl > 7 AS INTEGER)) AS late_7_rate,
+  avg(-dl) AS mean_days_early, quantile_cont(-dl, 0.5) AS median_days_early,
+  quantile_cont(-dl, 0.1) AS p10_days_early, quantile_cont(-dl, 0.9) AS p90_days_early,
+  avg(abs(dl)) AS mean_abs_delta, quantile_cont(abs(dl), 0.5) AS median_abs_delta
+FROM x
+"""
+
+MISS_RATE_BY_HORIZON_SQL = f"""
+WITH {LABELLED}, b AS (
+  SELECT CASE WHEN horizon_days <= 7 THEN '(-inf,7]' WHEN horizon_days <= 10 THEN '(7,10]'
+              WHEN horizon_days <= 14 THEN '(10,14]' WHEN horizon_days <= 18 THEN '(14,18]'
+              WHEN horizon_days <= 21 THEN '(18,21]' WHEN horizon_days <= 30 THEN '(21,30]'
+              WHEN horizon_days <= 45 THEN '(30,45]' ELSE '(45,inf)' END AS bucket, promise_miss, horizon_days
+  FROM labelled)
+SELECT bucket, count(*) AS orders, avg(promise_miss) AS miss_rate, quantile_cont(horizon_days, 0.5) AS median_horizon_days
+FROM b GROUP BY bucket
+"""
