@@ -104,55 +104,63 @@ def history_events(labelled: DataFrame, baskets: DataFrame) -> DataFrame:
     ).withColumn("category_key", clean_category("primary_category"))
 
 
-def seller_history(events: DataFrame, windows=(7, 30, 90)) -> DataFrame:
-    """Seller order counts and observed slow-delivery rates before each scan."""
+def seller_history(events: DataFrame, windows=(7, 30, 90), queries: DataFrame | None = None) -> DataFrame:
+    """Seller order counts and observed slow-delivery rates before each scan (of ``queries``, default events)."""
     s = trailing_stats(events, ["seller_id"], "handoff_ts", label="long_delivery", observed="delivered_ts",
-                       count_windows=windows, observed_windows=windows, payload=("order_id", "seller_id", "handoff_ts"))
+                       count_windows=windows, observed_windows=windows, payload=("order_id", "seller_id", "handoff_ts"),
+                       queries=queries)
     return s.select(
         "order_id", "seller_id", "handoff_ts",
         *[F.col(f"count_{w}").alias(f"seller_order_count_{w}d") for w in windows],
         *[F.col(f"obsrate_{w}").alias(f"seller_late_rate_{w}d") for w in windows])
 
 
-def seller_spend(events: DataFrame, windows=(30, 90)) -> DataFrame:
+def seller_spend(events: DataFrame, windows=(30, 90), queries: DataFrame | None = None) -> DataFrame:
     """Seller mean freight and basket value over prior orders."""
     s = trailing_stats(events, ["seller_id"], "handoff_ts", sum_windows=windows,
-                       sum_cols=("order_freight", "order_basket"))
+                       sum_cols=("order_freight", "order_basket"), queries=queries)
     return s.select(
         "order_id",
         *[F.col(f"mean_order_freight_{w}").alias(f"seller_avg_freight_{w}d") for w in windows],
         *[F.col(f"mean_order_basket_{w}").alias(f"seller_avg_basket_{w}d") for w in windows])
 
 
-def customer_history(events: DataFrame, count_windows=(30, 90), rate_windows=(90,)) -> DataFrame:
+def customer_history(events: DataFrame, count_windows=(30, 90), rate_windows=(90,),
+                     queries: DataFrame | None = None) -> DataFrame:
     """Buyer prior order counts and observed slow-delivery rate (entity is ``customer_id``)."""
     s = trailing_stats(events, ["customer_id"], "handoff_ts", label="long_delivery", observed="delivered_ts",
-                       count_windows=count_windows, observed_windows=rate_windows)
+                       count_windows=count_windows, observed_windows=rate_windows, queries=queries)
     return s.select(
         "order_id",
         *[F.col(f"count_{w}").alias(f"customer_order_count_{w}d") for w in count_windows],
         *[F.col(f"obsrate_{w}").alias(f"customer_late_rate_{w}d") for w in rate_windows])
 
 
-def category_history(events: DataFrame, rate_windows=(30, 90), count_windows=(90,), block_days: int = 1) -> DataFrame:
+def category_history(events: DataFrame, rate_windows=(30, 90), count_windows=(90,), block_days: int = 1,
+                     queries: DataFrame | None = None) -> DataFrame:
     """Primary-category observed slow-delivery rates and prior counts; few, very large entities.
 
     Categories are few and large, so blocks are one day: a category is spread over one task per day.
     """
     s = trailing_stats(events, ["category_key"], "handoff_ts", label="long_delivery", observed="delivered_ts",
-                       count_windows=count_windows, observed_windows=rate_windows, block_days=block_days)
+                       count_windows=count_windows, observed_windows=rate_windows, block_days=block_days,
+                       queries=queries)
     return s.select(
         "order_id",
         *[F.col(f"obsrate_{w}").alias(f"category_late_rate_{w}d") for w in rate_windows],
         *[F.col(f"count_{w}").alias(f"category_order_count_{w}d") for w in count_windows])
 
 
-def entity_history(events: DataFrame) -> DataFrame:
-    """The 16 history features of the feature table, one row per event order."""
-    return (seller_history(events).drop("seller_id", "handoff_ts")
-            .join(seller_spend(events), "order_id")
-            .join(customer_history(events), "order_id")
-            .join(category_history(events), "order_id"))
+def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """The 16 history features, one row per query order (default: per event order).
+
+    ``queries`` needs ``order_id``, ``seller_id``, ``customer_id``, ``category_key`` and ``handoff_ts``;
+    rows with a null entity get no priors for that entity.
+    """
+    return (seller_history(events, queries=queries).drop("seller_id", "handoff_ts")
+            .join(seller_spend(events, queries=queries), "order_id")
+            .join(customer_history(events, queries=queries), "order_id")
+            .join(category_history(events, queries=queries), "order_id"))
 
 
 def route_history(events: DataFrame) -> DataFrame:

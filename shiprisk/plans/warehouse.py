@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiprisk.functions.clocks import days_between
+from shiprisk.functions.text import clean_category
 from shiprisk.operators import features as feat
 from shiprisk.operators import history, labels, orders
 from shiprisk.plans import sqlparts as q
@@ -230,6 +232,27 @@ def feature_rows(m: Marketplace) -> DataFrame:
         orders.handoff_clocks(m.labelled, m.baskets), history.entity_history(m.events))
 
 
+def scoring_rows(m: Marketplace) -> DataFrame:
+    """The 40 features of every order whose first carrier scan parses, labelled or not.
+
+    History priors are the labelled orders; every scanned order is a query row. Orders without lines
+    keep default features. Labels are null where the outcome is not known.
+    """
+    s = m.staged_orders.where(F.col("scan_ts").isNotNull())
+    rows = s.select(
+        "order_id", "customer_id", "purchase_ts", "approved_ts", "prediction_ts", F.col("scan_ts").alias("handoff_ts"),
+        "delivered_ts", "promise_ts").withColumn("horizon_days", days_between("promise_ts", "prediction_ts"))
+    lab = m.labelled.select("order_id", "promise_miss", "long_delivery")
+    rows = rows.join(lab, "order_id", "left")
+    b = m.baskets.select("order_id", F.col("primary_seller").alias("seller_id"), "primary_category")
+    q = rows.join(b, "order_id", "left").withColumn("category_key", clean_category("primary_category"))
+    geo = orders.geo_distance(m.geography).join(
+        m.geography.select("order_id", "customer_state", "seller_state"), "order_id")
+    hist = history.entity_history(m.events, queries=q)
+    return feat.feature_table(rows, m.baskets, m.payments, geo, orders.calendar_features(rows),
+                              orders.handoff_clocks(rows, m.baskets), hist, inner_baskets=False)
+
+
 def build_feature_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            snapshot_created_at: str | None = None) -> DataFrame:
     """Build the leakage-safe feature table and write it as a dated Parquet snapshot; return the snapshot.
