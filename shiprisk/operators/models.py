@@ -71,28 +71,36 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
                    label: str = "promise_miss", encode: Pipeline | None = None) -> PipelineModel:
     """Encoder plus boosted trees with log loss; positives weigh neg/pos.
 
-    Validation rows drive early stopping when there are at least 20 of them with both classes.
+    Early stopping: when validation has at least 20 rows with both classes, the full tree budget is
+    fitted, the iteration with the lowest validation log loss is found with ``evaluateEachIteration``
+    and the model is refitted with that many trees (the first trees of a seeded fit do not change).
     """
     w = class_weight(train, label)
     use_valid = False
     if valid is not None:
         v = valid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
         use_valid = v["n"] >= 20 and 0 < (v["pos"] or 0) < v["n"]
-    rows = train.withColumn("_is_valid", F.lit(False))
+
+    def prepared(df: DataFrame) -> DataFrame:
+        return df.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0))).withColumn(
+            "_label", F.col(label).cast("double"))
+
+    def gbt(iters: int) -> GBTClassifier:
+        return GBTClassifier(
+            featuresCol="features", labelCol="_label", weightCol="_w", lossType="logistic", maxIter=iters,
+            maxDepth=params.max_depth, stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
+            minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
+            featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64)
+
+    enc = (encode if encode is not None else encoder()).fit(train)
+    rows = enc.transform(prepared(train))
+    model = gbt(params.max_iter).fit(rows)
     if use_valid:
-        rows = rows.unionByName(valid.withColumn("_is_valid", F.lit(True)))
-    rows = rows.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0))).withColumn(
-        "_label", F.col(label).cast("double"))
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="_label", weightCol="_w", lossType="logistic", maxIter=params.max_iter,
-        maxDepth=params.max_depth, stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
-        minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
-        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64, validationTol=1e-4,
-        validationIndicatorCol="_is_valid" if use_valid else None)
-    if not use_valid:
-        gbt.clear(gbt.validationIndicatorCol)
-    enc = encode if encode is not None else encoder()
-    return Pipeline(stages=[*enc.getStages(), gbt]).fit(rows)
+        losses = model.evaluateEachIteration(enc.transform(prepared(valid)))
+        best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
+        if best < params.max_iter:
+            model = gbt(best).fit(rows)
+    return PipelineModel(stages=[*enc.stages, model])
 
 
 def raw_scores(model: PipelineModel, df: DataFrame, out: str = "raw_p") -> DataFrame:
