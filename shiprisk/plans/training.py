@@ -287,3 +287,11 @@ def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str =
     path = out_dir or run_dir(spark, "prediction_log")
     log.write.mode("overwrite").json(path)
     return spark.read.schema(log.schema).json(path)
+
+
+def explain_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None, k: int = 10) -> DataFrame:
+    """Top ten encoded features by absolute tree-SHAP contribution to each scored order's log-odds."""
+    from shiprisk.operators.explain import explain
+    model, cal, meta = _model_for(spark, tables_dir, model_path)
+    rows = scoring_rows(Marketplace(spark, tables_dir))
+    return explain(spark, model, rows, "order_id", run_dir(spark, "explain_trees"), k)
