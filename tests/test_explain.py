@@ -35,3 +35,59 @@ def test_shap_adds_up_and_finds_the_signal(spark):
         assert total == pytest.approx(r["margin"], abs=1e-9)
     top = [r["top_features"][0]["feature"] for r in got]
     assert top.count("signal") > 300
+
+
+def _coalition_value(tree, x, known, j=0):
+    """Output of a tree at x when only the features in ``known`` are known; others follow both branches by cover."""
+    if tree.left[j] < 0:
+        return tree.value[j]
+    f = tree.feature[j]
+    if f in known:
+        nxt = tree.left[j] if tree.goes_left(j, x[None, :])[0] else tree.right[j]
+        return _coalition_value(tree, x, known, nxt)
+    lo, hi = tree.left[j], tree.right[j]
+    return (tree.cover[lo] * _coalition_value(tree, x, known, lo)
+            + tree.cover[hi] * _coalition_value(tree, x, known, hi)) / tree.cover[j]
+
+
+def _brute_force_shapley(tree, x, n_features):
+    from itertools import combinations
+    from math import factorial
+    m = n_features
+    phi = np.zeros(m)
+    for i in range(m):
+        others = [f for f in range(m) if f != i]
+        for size in range(m):
+            w = factorial(size) * factorial(m - size - 1) / factorial(m)
+            for s in combinations(others, size):
+                phi[i] += w * (_coalition_value(tree, x, {*s, i}) - _coalition_value(tree, x, set(s)))
+    return phi
+
+
+def _hand_tree():
+    from shiprisk.operators.explain import Tree
+    # Node 0 splits on feature 0, node 1 splits on feature 0 again (a repeated feature on one path),
+    # node 2 is a categorical split on feature 2 sending categories {1, 3} left, node 3 splits on feature 1.
+    left = np.array([1, 3, 5, 7, -1, -1, -1, -1, -1])
+    right = np.array([2, 4, 6, 8, -1, -1, -1, -1, -1])
+    feature = np.array([0, 0, 2, 1, -1, -1, -1, -1, -1])
+    threshold = np.array([0.5, -0.2, 0.0, 1.0, 0, 0, 0, 0, 0])
+    categories = [None, None, np.array([1.0, 3.0]), None, None, None, None, None, None]
+    value = np.array([0.0, 0.0, 0.0, 0.0, -0.7, 0.9, -1.3, 2.1, 0.4])
+    cover = np.array([100.0, 60.0, 40.0, 25.0, 35.0, 30.0, 10.0, 5.0, 20.0])
+    return Tree(left, right, feature, threshold, categories, value, cover)
+
+
+def test_leaf_tables_equal_brute_force_shapley_values():
+    from shiprisk.operators.explain import explain_batch, tree_tables
+    tree = _hand_tree()
+    tables, expected = tree_tables(tree, 1.0)
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.normal(0, 1, 60), rng.normal(1, 1, 60), rng.integers(0, 4, 60).astype(float), rng.normal(size=60)])
+    x[0] = [0.5, 1.0, 3.0, 0.0]  # exactly on both thresholds
+    phi = explain_batch(x, [tree], [tables], 4)
+    for row, got in zip(x, phi):
+        want = _brute_force_shapley(tree, row, 4)
+        assert got == pytest.approx(want, abs=1e-12)
+        assert expected + got.sum() == pytest.approx(_coalition_value(tree, row, {0, 1, 2, 3}), abs=1e-12)
+    assert np.all(phi[:, 3] == 0.0)
