@@ -15,7 +15,10 @@ summed in decimals so that adding and removing values leaves no rounding residue
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.clocks import MICROS_PER_DAY, micros
@@ -25,74 +28,120 @@ from shiprisk.operators.running import as_of_totals
 MONEY = "decimal(38,10)"
 
 
-def trailing_stats(events: DataFrame, keys: list[str], time: str, *, label: str | None = None,
-                   observed: str | None = None, count_windows=(), rate_windows=(), observed_windows=(),
-                   sum_windows=(), sum_cols=(), queries: DataFrame | None = None, payload=("order_id",),
-                   block_days: int = 7) -> DataFrame:
-    """Trailing-window statistics of ``events`` evaluated at each query row (default: every event).
+@dataclass(frozen=True)
+class WindowSpec:
+    """Which trailing statistics to keep for one entity (widths in days).
 
-    Returns the query payload with ``count_{W}`` (priors), ``rate_{W}`` (mean ``label`` over priors),
-    ``obsrate_{W}`` (mean ``label`` over priors observed before the query time, via ``observed``) and
-    ``mean_{col}_{W}`` (mean of ``col`` over priors), all doubles and 0 for an empty window.
+    ``count_windows`` give prior counts, ``rate_windows`` mean ``label`` over priors, ``observed_windows``
+    mean ``label`` over priors whose ``observed`` clock is before the query time, and ``sum_windows``
+    the mean of each of ``sum_cols`` over priors.
     """
-    count_ws = sorted(set(count_windows) | set(rate_windows) | set(sum_windows))
-    fields: list[str] = [f"c{w}" for w in count_ws]
-    fields += [f"y{w}" for w in rate_windows]
-    fields += [f"od{w}" for w in observed_windows] + [f"oy{w}" for w in observed_windows]
-    fields += [f"s_{c}_{w}" for c in sum_cols for w in sum_windows]
 
+    label: str | None = None
+    observed: str | None = None
+    count_windows: tuple = ()
+    rate_windows: tuple = ()
+    observed_windows: tuple = ()
+    sum_windows: tuple = ()
+    sum_cols: tuple = ()
+
+    @property
+    def counted(self) -> list[int]:
+        return sorted(set(self.count_windows) | set(self.rate_windows) | set(self.sum_windows))
+
+    def fields(self) -> list[str]:
+        """Names of the running totals the statistics are computed from."""
+        out = [f"c{w}" for w in self.counted]
+        out += [f"y{w}" for w in self.rate_windows]
+        out += [f"od{w}" for w in self.observed_windows] + [f"oy{w}" for w in self.observed_windows]
+        out += [f"s_{c}_{w}" for c in self.sum_cols for w in self.sum_windows]
+        return out
+
+    def statistics(self) -> dict[str, Column]:
+        """``count_{W}``, ``rate_{W}``, ``obsrate_{W}`` and ``mean_{col}_{W}`` from the totals; 0 when empty."""
+
+        def ratio(num, den):
+            return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double")).otherwise(
+                F.lit(0.0))
+
+        out = {f"count_{w}": F.col(f"c{w}").cast("double") for w in self.count_windows}
+        out.update({f"rate_{w}": ratio(f"y{w}", f"c{w}") for w in self.rate_windows})
+        out.update({f"obsrate_{w}": ratio(f"oy{w}", f"od{w}") for w in self.observed_windows})
+        out.update({f"mean_{c}_{w}": ratio(f"s_{c}_{w}", f"c{w}") for c in self.sum_cols for w in self.sum_windows})
+        return out
+
+
+def _zero(field: str) -> Column:
+    return F.lit(0).cast(MONEY) if field.startswith("s_") else F.lit(0).cast("long")
+
+
+def window_deltas(events: DataFrame, keys: list[str], time: str, spec: WindowSpec,
+                  fields: list[str] | None = None) -> DataFrame:
+    """Enter / leave delta rows (``keys``, ``t`` and one column per field) of every event.
+
+    Each event gives at most ``2 + widths`` rows: one entering its counts and sums, one entering its
+    observed outcome (the same instant for every width), and one per width leaving both at once.
+    ``fields`` may name more totals than ``spec`` uses (they are zero), so that deltas of several
+    entities can share one running-sum pass.
+    """
+    fields = fields or spec.fields()
     t = micros(time)
-    y = F.coalesce(F.col(label), F.lit(0)).cast("long") if label else F.lit(0).cast("long")
+    y = F.coalesce(F.col(spec.label), F.lit(0)).cast("long") if spec.label else F.lit(0).cast("long")
+    count_ws = spec.counted
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
 
     def delta(at, updates: dict):
-        cols = [at.alias("t")]
-        for f in fields:
-            v = updates.get(f)
-            if v is None:
-                v = F.lit(0).cast(MONEY) if f.startswith("s_") else F.lit(0).cast("long")
-            cols.append(v.alias(f))
-        return F.struct(*cols)
-
-    structs = []
-    enter = {f"c{w}": F.lit(1).cast("long") for w in count_ws}
-    enter.update({f"y{w}": y for w in rate_windows})
-    enter.update({f"s_{c}_{w}": F.col(c).cast(MONEY) for c in sum_cols for w in sum_windows})
-    structs.append(delta(t + 1, enter))
-    for w in sorted(set(count_ws) | set(observed_windows)):
-        leave_at = t + F.lit(w * MICROS_PER_DAY + 1)
+        return F.struct(at.alias("t"), *[updates.get(f, _zero(f)).alias(f) for f in fields])
+
+    def end(w: int) -> Column:
+        return t + F.lit(w * MICROS_PER_DAY + 1)
+
+    enter = {f"c{w}": one for w in count_ws}
+    enter.update({f"y{w}": y for w in spec.rate_windows})
+    enter.update({f"s_{c}_{w}": F.col(c).cast(MONEY) for c in spec.sum_cols for w in spec.sum_windows})
+    structs = [delta(t + 1, enter)]
+    live: dict[int, Column] = {}
+    if spec.observed_windows:
+        seen_at = F.greatest(t, micros(spec.observed)) + 1
+        live = {w: F.col(spec.observed).isNotNull() & (seen_at < end(w)) for w in spec.observed_windows}
+        seen = {}
+        for w, on in live.items():
+            seen[f"od{w}"] = F.when(on, one).otherwise(none)
+            seen[f"oy{w}"] = F.when(on, y).otherwise(none)
+        structs.append(F.when(reduce(lambda a, b: a | b, live.values()), delta(seen_at, seen)))
+    for w in sorted(set(count_ws) | set(spec.observed_windows)):
         upd = {}
         if w in count_ws:
-            upd[f"c{w}"] = F.lit(-1).cast("long")
-        if w in rate_windows:
+            upd[f"c{w}"] = -one
+        if w in spec.rate_windows:
             upd[f"y{w}"] = -y
-        for c in sum_cols:
-            if w in sum_windows:
-                upd[f"s_{c}_{w}"] = -F.col(c).cast(MONEY)
-        if upd:
-            structs.append(delta(leave_at, upd))
-    if observed_windows:
-        seen_at = F.greatest(t, micros(observed)) + 1
-        for w in observed_windows:
-            end = t + F.lit(w * MICROS_PER_DAY + 1)
-            live = F.col(observed).isNotNull() & (seen_at < end)
-            structs.append(F.when(live, delta(seen_at, {f"od{w}": F.lit(1).cast("long"), f"oy{w}": y})))
-            structs.append(F.when(live, delta(end, {f"od{w}": F.lit(-1).cast("long"), f"oy{w}": -y})))
-
-    deltas = (events.select(*keys, F.explode(F.array(*structs)).alias("d"))
-              .where(F.col("d").isNotNull()).select(*keys, "d.*"))
-    q = (queries if queries is not None else events).select(
-        *keys, t.alias("t"), *[p for p in payload if p not in keys])
-    totals = as_of_totals(deltas, q, keys, fields, time="t", block_micros=block_days * MICROS_PER_DAY)
+        if w in spec.sum_windows:
+            upd.update({f"s_{c}_{w}": -F.col(c).cast(MONEY) for c in spec.sum_cols})
+        if w in live:
+            upd[f"od{w}"] = F.when(live[w], -one).otherwise(none)
+            upd[f"oy{w}"] = F.when(live[w], -y).otherwise(none)
+        structs.append(delta(end(w), upd))
+    return (events.select(*keys, F.explode(F.array(*structs)).alias("d"))
+            .where(F.col("d").isNotNull()).select(*keys, "d.*"))
 
-    def ratio(num, den):
-        return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double")).otherwise(F.lit(0.0))
 
-    out = [F.col(p) for p in payload]
-    out += [F.col(f"c{w}").cast("double").alias(f"count_{w}") for w in count_windows]
-    out += [ratio(f"y{w}", f"c{w}").alias(f"rate_{w}") for w in rate_windows]
-    out += [ratio(f"oy{w}", f"od{w}").alias(f"obsrate_{w}") for w in observed_windows]
-    out += [ratio(f"s_{c}_{w}", f"c{w}").alias(f"mean_{c}_{w}") for c in sum_cols for w in sum_windows]
-    return totals.select(*out)
+def trailing_stats(events: DataFrame, keys: list[str], time: str, *, label: str | None = None,
+                   observed: str | None = None, count_windows=(), rate_windows=(), observed_windows=(),
+                   sum_windows=(), sum_cols=(), queries: DataFrame | None = None, payload=("order_id",),
+                   block_days: int = 7) -> DataFrame:
+    """Trailing-window statistics of ``events`` evaluated at each query row (default: every event).
+
+    Returns the query payload with ``count_{W}`` (priors), ``rate_{W}`` (mean ``label`` over priors),
+    ``obsrate_{W}`` (mean ``label`` over priors observed before the query time, via ``observed``) and
+    ``mean_{col}_{W}`` (mean of ``col`` over priors), all doubles and 0 for an empty window.
+    """
+    spec = WindowSpec(label, observed, tuple(count_windows), tuple(rate_windows), tuple(observed_windows),
+                      tuple(sum_windows), tuple(sum_cols))
+    deltas = window_deltas(events, keys, time, spec)
+    q = (queries if queries is not None else events).select(
+        *keys, micros(time).alias("t"), *[p for p in payload if p not in keys])
+    totals = as_of_totals(deltas, q, keys, spec.fields(), time="t", block_micros=block_days * MICROS_PER_DAY)
+    return totals.select(*[F.col(p) for p in payload], *[c.alias(n) for n, c in spec.statistics().items()])
 
 
 def history_events(labelled: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -151,16 +200,60 @@ def category_history(events: DataFrame, rate_windows=(30, 90), count_windows=(90
         *[F.col(f"count_{w}").alias(f"category_order_count_{w}d") for w in count_windows])
 
 
+# Entity history: for each kind, the key column, its statistics and the time block (days) its running
+# sums are cut into. Categories are few and large, so their blocks are one day.
+ENTITY_WINDOWS = {
+    "seller": ("seller_id", WindowSpec(label="long_delivery", observed="delivered_ts", count_windows=(7, 30, 90),
+                                       observed_windows=(7, 30, 90), sum_windows=(30, 90),
+                                       sum_cols=("order_freight", "order_basket")), 7),
+    "customer": ("customer_id", WindowSpec(label="long_delivery", observed="delivered_ts", count_windows=(30, 90),
+                                           observed_windows=(90,)), 7),
+    "category": ("category_key", WindowSpec(label="long_delivery", observed="delivered_ts", count_windows=(90,),
+                                            observed_windows=(30, 90)), 1),
+}
+
+# Output name of each entity statistic.
+ENTITY_FEATURES = {
+    "seller": [("count_7", "seller_order_count_7d"), ("count_30", "seller_order_count_30d"),
+               ("count_90", "seller_order_count_90d"), ("obsrate_7", "seller_late_rate_7d"),
+               ("obsrate_30", "seller_late_rate_30d"), ("obsrate_90", "seller_late_rate_90d"),
+               ("mean_order_freight_30", "seller_avg_freight_30d"), ("mean_order_freight_90", "seller_avg_freight_90d"),
+               ("mean_order_basket_30", "seller_avg_basket_30d"), ("mean_order_basket_90", "seller_avg_basket_90d")],
+    "customer": [("count_30", "customer_order_count_30d"), ("count_90", "customer_order_count_90d"),
+                 ("obsrate_90", "customer_late_rate_90d")],
+    "category": [("obsrate_30", "category_late_rate_30d"), ("obsrate_90", "category_late_rate_90d"),
+                 ("count_90", "category_order_count_90d")],
+}
+
+
 def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataFrame:
     """The 16 history features, one row per query order (default: per event order).
 
     ``queries`` needs ``order_id``, ``seller_id``, ``customer_id``, ``category_key`` and ``handoff_ts``;
     rows with a null entity get no priors for that entity.
+
+    Seller, buyer and category deltas share one running-sum pass keyed by (entity kind, key), each kind
+    with its own time block, so the three histories cost one set of shuffles instead of one per entity;
+    a single aggregation by order then lays the kinds side by side.
     """
-    return (seller_history(events, queries=queries).drop("seller_id", "handoff_ts")
-            .join(seller_spend(events, queries=queries), "order_id")
-            .join(customer_history(events, queries=queries), "order_id")
-            .join(category_history(events, queries=queries), "order_id"))
+    fields = sorted({f for _, spec, _ in ENTITY_WINDOWS.values() for f in spec.fields()})
+    q = queries if queries is not None else events
+    deltas, asks = [], []
+    for kind, (key, spec, _) in ENTITY_WINDOWS.items():
+        ev = events.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast("string"))
+        deltas.append(window_deltas(ev, ["_key"], "handoff_ts", spec, fields).withColumn("_entity", F.lit(kind)))
+        asks.append(q.select(F.lit(kind).alias("_entity"), F.col(key).cast("string").alias("_key"),
+                             micros("handoff_ts").alias("t"), "order_id"))
+    block = F.lit(7 * MICROS_PER_DAY)
+    for kind, (_, _, days) in ENTITY_WINDOWS.items():
+        block = F.when(F.col("_entity") == kind, F.lit(days * MICROS_PER_DAY)).otherwise(block)
+    totals = as_of_totals(reduce(DataFrame.unionByName, deltas), reduce(DataFrame.unionByName, asks),
+                          ["_entity", "_key"], fields, time="t", block_micros=block)
+    cols = []
+    for kind, (_, spec, _) in ENTITY_WINDOWS.items():
+        stats = spec.statistics()
+        cols += [F.max(F.when(F.col("_entity") == kind, stats[stat])).alias(out) for stat, out in ENTITY_FEATURES[kind]]
+    return totals.groupBy("order_id").agg(*cols)
 
 
 def route_history(events: DataFrame) -> DataFrame:

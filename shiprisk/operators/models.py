@@ -71,9 +71,10 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
                    label: str = "promise_miss", encode: Pipeline | None = None) -> PipelineModel:
     """Encoder plus boosted trees with log loss; positives weigh neg/pos.
 
-    Early stopping: when validation has at least 20 rows with both classes, the full tree budget is
-    fitted, the iteration with the lowest validation log loss is found with ``evaluateEachIteration``
-    and the model is refitted with that many trees (the first trees of a seeded fit do not change).
+    Early stopping: when validation has at least 20 rows with both classes, the validation rows ride
+    along in the same fit (MLlib's ``validationIndicatorCol``); boosting stops at the first tree that no
+    longer lowers the weighted validation log loss, and the model keeps the trees up to the lowest loss.
+    The encoder is fitted on the train rows only.
     """
     w = class_weight(train, label)
     use_valid = False
@@ -81,25 +82,21 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
         v = valid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
         use_valid = v["n"] >= 20 and 0 < (v["pos"] or 0) < v["n"]
 
-    def prepared(df: DataFrame) -> DataFrame:
-        return df.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0))).withColumn(
-            "_label", F.col(label).cast("double"))
-
-    def gbt(iters: int) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol="features", labelCol="_label", weightCol="_w", lossType="logistic", maxIter=iters,
-            maxDepth=params.max_depth, stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
-            minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
-            featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64)
+    def prepared(df: DataFrame, is_valid: bool) -> DataFrame:
+        return (df.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0)))
+                .withColumn("_label", F.col(label).cast("double")).withColumn("_is_valid", F.lit(is_valid)))
 
+    gbt = GBTClassifier(
+        featuresCol="features", labelCol="_label", weightCol="_w", lossType="logistic", maxIter=params.max_iter,
+        maxDepth=params.max_depth, stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
+        minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
+        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64, validationTol=0.0)
     enc = (encode if encode is not None else encoder()).fit(train)
-    rows = enc.transform(prepared(train))
-    model = gbt(params.max_iter).fit(rows)
+    rows = prepared(train, False)
     if use_valid:
-        losses = model.evaluateEachIteration(enc.transform(prepared(valid)))
-        best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
-        if best < params.max_iter:
-            model = gbt(best).fit(rows)
+        rows = rows.unionByName(prepared(valid, True).select(*rows.columns))
+        gbt = gbt.setValidationIndicatorCol("_is_valid")
+    model = gbt.fit(enc.transform(rows))
     return PipelineModel(stages=[*enc.stages, model])
 
 

@@ -23,15 +23,17 @@ LONG_MIN = -(2**63)
 
 
 def as_of_totals(deltas: DataFrame, queries: DataFrame, keys: list[str], values: list[str],
-                 time: str = "t", block_micros: int = 7 * MICROS_PER_DAY) -> DataFrame:
+                 time: str = "t", block_micros: int | Column = 7 * MICROS_PER_DAY) -> DataFrame:
     """For each query row, the sums of ``values`` over delta rows of the same keys with time <= its time.
 
     ``deltas`` has ``keys``, ``time`` (long) and the numeric ``values``; ``queries`` has ``keys``,
     ``time`` and any payload columns, which are returned with the sums. Deltas at the same key and time
-    are combined first (map-side), which collapses hot (key, time) collisions.
+    are combined first (map-side), which collapses hot (key, time) collisions. ``block_micros`` may be a
+    column of the keys, giving each kind of key its own block width.
     """
     d = deltas.groupBy(*keys, time).agg(*[F.sum(v).alias(v) for v in values])
-    blk = F.floor(F.col(time) / F.lit(block_micros)).cast("long")
+    width = block_micros if isinstance(block_micros, Column) else F.lit(block_micros)
+    blk = F.floor(F.col(time) / width).cast("long")
     d = d.withColumn("_blk", blk)
     q = queries.withColumn("_blk", blk)
     zero = [F.lit(0).cast(d.schema[v].dataType).alias(v) for v in values]

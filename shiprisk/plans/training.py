@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
@@ -19,15 +22,19 @@ from shiprisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from shiprisk.operators.labels import lateness_targets
 from shiprisk.plans.context import Marketplace
 from shiprisk.plans.warehouse import feature_rows, scoring_rows
-from shiprisk.session import run_dir
+from shiprisk.session import run_dir, shared_dir
 from shiprisk.sources.schemas import HISTORY_FEATURES, SELLER_SIX
 
 
 def split_features(m: Marketplace) -> DataFrame:
-    """Feature rows with their time-ordered part, materialised once for the many fits that read them."""
-    rows = feature_rows(m)
-    parts = splits.temporal_split(rows.select("order_id", "handoff_ts"))
-    return rows.join(parts.select("order_id", "position", "part"), "order_id").checkpoint(eager=True)
+    """Feature rows with their time-ordered position and part, materialised once for the many fits.
+
+    The feature plan is evaluated once into the shared checkpoint folder; counting, range sampling and
+    ranking then read those files instead of rebuilding the features, and the rank carries every column,
+    so no join back is needed.
+    """
+    rows = feature_rows(m).checkpoint(eager=True)
+    return splits.temporal_split(rows).checkpoint(eager=True)
 
 
 def _calibration_rows(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,6 +59,7 @@ def train_model(spark: SparkSession, data: DataFrame, out_dir: str, params: mdl.
     calibrator.write().overwrite().save(f"{out_dir}/calibrator")
     meta = {
         "model_version": version, "model_path": out_dir, "params": mdl.params_json(params),
+        "trained_at": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
         "train_rows": train.count(), "valid_rows": valid.count(), "test_rows": metrics["n"],
         "test_positives": metrics["positives"], "test_ap": metrics["ap"], "test_roc_auc": metrics["roc_auc"],
         "test_brier": metrics["brier"], "test_ece": metrics["ece"],
@@ -80,11 +88,34 @@ def train_risk_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if trials:
         folds = splits.expanding_folds(data.where("part = 'train'"))
         params, _ = mdl.tune_classifier(folds, data, trials, seed)
-    meta = train_model(spark, data, out_dir or run_dir(spark, "model"), params)
+    meta = train_model(spark, data, out_dir or f"{models_dir(spark, tables_dir)}/{uuid.uuid4().hex}", params)
     return spark.createDataFrame([meta])
 
 
+def models_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Folder below the shared folder that holds the models trained on one folder of tables."""
+    return f"{shared_dir(spark)}/shiprisk/models/{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}"
+
+
+def latest_model_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the most recently trained model of these tables, or None when none was trained yet.
+
+    Only the small metadata records of the saved models are read.
+    """
+    try:
+        meta = spark.read.json(f"{models_dir(spark, tables_dir)}/*/metadata")
+    except AnalysisException:
+        return None
+    if "trained_at" not in meta.columns:
+        return None
+    row = meta.orderBy(F.col("trained_at").desc(), F.col("model_version").desc()).select("model_path").first()
+    return row["model_path"] if row else None
+
+
 def _model_for(spark: SparkSession, tables_dir: str, model_path: str | None):
+    """The given model, else the latest model of these tables, else a freshly trained one."""
+    if model_path is None:
+        model_path = latest_model_path(spark, tables_dir)
     if model_path is None:
         model_path = train_risk_model(spark, tables_dir).first()["model_path"]
     return load_model(spark, model_path)

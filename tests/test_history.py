@@ -76,3 +76,50 @@ def test_means_use_decimals(spark):
     got = {r["order_id"]: r["mean_v_30"] for r in out.collect()}
     # 0.1 + 0.2 summed in decimals is exactly 0.3, so the mean is 0.15 and not 0.15000000000000002.
     assert got == {"a": 0.0, "b": 0.1, "c": 0.15}
+
+
+def _per_entity_history(events, queries=None):
+    from shiprisk.operators import history as h
+    return (h.seller_history(events, queries=queries).drop("seller_id", "handoff_ts")
+            .join(h.seller_spend(events, queries=queries), "order_id")
+            .join(h.customer_history(events, queries=queries), "order_id")
+            .join(h.category_history(events, queries=queries), "order_id"))
+
+
+def _same_rows(got, want):
+    assert sorted(got.columns) == sorted(want.columns)
+    cols = sorted(got.columns)
+    a = sorted(tuple(r) for r in got.select(*cols).collect())
+    b = sorted(tuple(r) for r in want.select(*cols).collect())
+    assert len(a) == len(b) and a == b
+
+
+def test_shared_entity_pass_equals_per_entity_histories(spark):
+    import os
+
+    from shiprisk.operators.history import entity_history
+    from shiprisk.plans.context import Marketplace
+    for name in ("sf0.001", "odd"):
+        m = Marketplace(spark, f"{os.environ['TEST_DATA_DIR']}/{name}")
+        _same_rows(entity_history(m.events), _per_entity_history(m.events))
+
+
+def test_shared_entity_pass_on_query_rows_with_missing_entities(spark):
+    from pyspark.sql import functions as F
+
+    from shiprisk.operators.history import entity_history
+    ev = spark.createDataFrame(
+        [("a", "s", "c1", "x", day(1), day(3), 1, 10.0, 100.0), ("b", "s", "c2", "x", day(2), day(20), 0, 5.0, 50.0),
+         ("c", "t", "c1", "y", day(2), day(4), 1, 7.5, 70.0), ("d", "s", "c1", "x", day(2), None, 1, 2.0, 20.0)],
+        "order_id string, seller_id string, customer_id string, category_key string, handoff_ts timestamp, "
+        "delivered_ts timestamp, long_delivery int, order_freight double, order_basket double")
+    q = spark.createDataFrame(
+        [("q1", "s", "c1", "x", day(10)), ("q2", None, "c1", "unknown", day(10)), ("q3", "s", None, "x", day(2))],
+        "order_id string, seller_id string, customer_id string, category_key string, handoff_ts timestamp")
+    got = entity_history(ev, queries=q)
+    _same_rows(got, _per_entity_history(ev, queries=q))
+    r = {x["order_id"]: x for x in got.collect()}
+    assert r["q1"]["seller_order_count_30d"] == 3.0 and r["q1"]["seller_late_rate_30d"] == 1.0
+    assert r["q2"]["seller_order_count_90d"] == 0.0 and r["q2"]["customer_order_count_90d"] == 3.0
+    assert r["q3"]["customer_order_count_90d"] == 0.0 and r["q3"]["seller_order_count_7d"] == 1.0
+    assert got.where(F.col("order_id") == "q3").count() == 1
