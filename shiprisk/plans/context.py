@@ -15,18 +15,31 @@ from shiprisk.sources.tables import read_table
 
 
 class Marketplace:
-    """Staged tables and derived frames of one table folder, each built once per job."""
+    """Staged tables and derived frames of one table folder, each built once per job.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``materialize`` the order-level frames that many branches of one job read (staged orders,
+    basket summaries, order geography) are written once to the shared checkpoint folder, so the lines
+    are aggregated and the parties joined once instead of once per branch.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
         self.spark = prepare_session(spark)
         self.tables_dir = tables_dir
+        self.materialize = materialize
+
+    def materialized(self) -> "Marketplace":
+        """The same tables with shared order-level frames materialised."""
+        return self if self.materialize else Marketplace(self.spark, self.tables_dir, materialize=True)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def staged_orders(self) -> DataFrame:
-        return stage_orders(self.table("purchases"))
+        return self._keep(stage_orders(self.table("purchases")))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -38,7 +51,7 @@ class Marketplace:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return orders.basket_summary(self.lines, self.table("product_catalog"))
+        return self._keep(orders.basket_summary(self.lines, self.table("product_catalog")))
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -50,8 +63,8 @@ class Marketplace:
 
     @cached_property
     def geography(self) -> DataFrame:
-        return orders.order_geography(self.staged_orders, self.baskets, self.table("shoppers"),
-                                      self.table("merchants"), self.centroids)
+        return self._keep(orders.order_geography(self.staged_orders, self.baskets, self.table("shoppers"),
+                                                 self.table("merchants"), self.centroids))
 
     @cached_property
     def events(self) -> DataFrame:

@@ -225,6 +225,7 @@ def route_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_rows(m: Marketplace) -> DataFrame:
     """Keys, labels and the 40 features per labelled order with lines."""
+    m = m.materialized()
     geo = orders.geo_distance(m.geography).join(
         m.geography.select("order_id", "customer_state", "seller_state"), "order_id")
     return feat.feature_table(
@@ -238,6 +239,7 @@ def scoring_rows(m: Marketplace) -> DataFrame:
     History priors are the labelled orders; every scanned order is a query row. Orders without lines
     keep default features. Labels are null where the outcome is not known.
     """
+    m = m.materialized()
     s = m.staged_orders.where(F.col("scan_ts").isNotNull())
     rows = s.select(
         "order_id", "customer_id", "purchase_ts", "approved_ts", "prediction_ts", F.col("scan_ts").alias("handoff_ts"),
