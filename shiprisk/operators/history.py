@@ -226,34 +226,75 @@ ENTITY_FEATURES = {
 }
 
 
-def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataFrame:
-    """The 16 history features, one row per query order (default: per event order).
-
-    ``queries`` needs ``order_id``, ``seller_id``, ``customer_id``, ``category_key`` and ``handoff_ts``;
-    rows with a null entity get no priors for that entity.
-
-    Seller, buyer and category deltas share one running-sum pass keyed by (entity kind, key), each kind
-    with its own time block, so the three histories cost one set of shuffles instead of one per entity;
-    a single aggregation by order then lays the kinds side by side.
+def shared_trailing_stats(events: DataFrame, time: str, kinds: dict, outputs: dict,
+                          queries: DataFrame | None = None, key: str = "order_id") -> DataFrame:
+    """Trailing statistics of several entity kinds in one running-sum pass; one row per query ``key``.
+
+    ``kinds`` maps a kind name to ``(entity column, WindowSpec, block days)`` and ``outputs`` maps it to
+    ``[(statistic, output column), ...]``. Deltas of every kind are keyed by (kind, entity) with the kind's
+    own time block, so all kinds share one set of shuffles; one aggregation by ``key`` then lays the kinds
+    side by side. Query rows with a null entity get no priors for that kind.
     """
-    fields = sorted({f for _, spec, _ in ENTITY_WINDOWS.values() for f in spec.fields()})
+    fields = sorted({f for _, spec, _ in kinds.values() for f in spec.fields()})
     q = queries if queries is not None else events
     deltas, asks = [], []
-    for kind, (key, spec, _) in ENTITY_WINDOWS.items():
-        ev = events.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast("string"))
-        deltas.append(window_deltas(ev, ["_key"], "handoff_ts", spec, fields).withColumn("_entity", F.lit(kind)))
-        asks.append(q.select(F.lit(kind).alias("_entity"), F.col(key).cast("string").alias("_key"),
-                             micros("handoff_ts").alias("t"), "order_id"))
+    for kind, (entity, spec, _) in kinds.items():
+        ev = events.where(F.col(entity).isNotNull()).withColumn("_key", F.col(entity).cast("string"))
+        deltas.append(window_deltas(ev, ["_key"], time, spec, fields).withColumn("_entity", F.lit(kind)))
+        asks.append(q.select(F.lit(kind).alias("_entity"), F.col(entity).cast("string").alias("_key"),
+                             micros(time).alias("t"), key))
     block = F.lit(7 * MICROS_PER_DAY)
-    for kind, (_, _, days) in ENTITY_WINDOWS.items():
+    for kind, (_, _, days) in kinds.items():
         block = F.when(F.col("_entity") == kind, F.lit(days * MICROS_PER_DAY)).otherwise(block)
     totals = as_of_totals(reduce(DataFrame.unionByName, deltas), reduce(DataFrame.unionByName, asks),
                           ["_entity", "_key"], fields, time="t", block_micros=block)
     cols = []
-    for kind, (_, spec, _) in ENTITY_WINDOWS.items():
+    for kind, (_, spec, _) in kinds.items():
         stats = spec.statistics()
-        cols += [F.max(F.when(F.col("_entity") == kind, stats[stat])).alias(out) for stat, out in ENTITY_FEATURES[kind]]
-    return totals.groupBy("order_id").agg(*cols)
+        cols += [F.max(F.when(F.col("_entity") == kind, stats[stat])).alias(out) for stat, out in outputs[kind]]
+    return totals.groupBy(key).agg(*cols)
+
+
+def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """The 16 history features, one row per query order (default: per event order).
+
+    ``queries`` needs ``order_id``, ``seller_id``, ``customer_id``, ``category_key`` and ``handoff_ts``;
+    rows with a null entity get no priors for that entity. Seller, buyer and category history share one
+    running-sum pass (:func:`shared_trailing_stats`).
+    """
+    return shared_trailing_stats(events, "handoff_ts", ENTITY_WINDOWS, ENTITY_FEATURES, queries=queries)
+
+
+def _rate_outputs(prefix: str, windows, rate: str = "rate") -> list[tuple[str, str]]:
+    return ([(f"count_{w}", f"{prefix}_count_{w}d") for w in windows]
+            + [(f"{rate}_{w}", f"{prefix}_rate_{w}d") for w in windows])
+
+
+def _rates(label: str, windows) -> WindowSpec:
+    return WindowSpec(label=label, count_windows=windows, rate_windows=windows)
+
+
+# Route history: key column, statistics and block days of each kind; rates are over every prior order
+# except the observed seller rate, which only uses priors delivered before the prediction clock.
+ROUTE_WINDOWS = {
+    "seller_miss": ("seller_id", _rates("promise_miss", (7, 30, 90)), 7),
+    "customer_miss": ("customer_id", _rates("promise_miss", (90,)), 7),
+    "category_miss": ("category_key", _rates("promise_miss", (30, 90)), 1),
+    "route_miss": ("route_key", _rates("promise_miss", (30, 90)), 1),
+    "seller_dest_miss": ("seller_dest_key", _rates("promise_miss", (30, 90)), 7),
+    "seller_limit_miss": ("seller_id", _rates("limit_miss", (30, 90)), 7),
+    "seller_miss_obs": ("seller_id", WindowSpec(label="promise_miss", observed="delivered_ts", count_windows=(30, 90),
+                                                observed_windows=(30, 90)), 7),
+}
+ROUTE_FEATURES = {
+    "seller_miss": _rate_outputs("seller_miss", (7, 30, 90)),
+    "customer_miss": _rate_outputs("customer_miss", (90,)),
+    "category_miss": _rate_outputs("category_miss", (30, 90)),
+    "route_miss": _rate_outputs("route_miss", (30, 90)),
+    "seller_dest_miss": _rate_outputs("seller_dest_miss", (30, 90)),
+    "seller_limit_miss": _rate_outputs("seller_limit_miss", (30, 90)),
+    "seller_miss_obs": _rate_outputs("seller_miss_obs", (30, 90), rate="obsrate"),
+}
 
 
 def route_history(events: DataFrame) -> DataFrame:
@@ -261,31 +302,11 @@ def route_history(events: DataFrame) -> DataFrame:
 
     Plain rates use every prior order (as placed before the current one); the observed seller rate
     uses only priors delivered before the current prediction clock. The ship-limit miss rate is by
-    seller. ``events`` needs ``seller_state``, ``customer_state`` and ``limit_miss``.
+    seller. ``events`` needs ``seller_state``, ``customer_state`` and ``limit_miss``. All seven kinds
+    share one running-sum pass.
     """
     e = (events
          .withColumn("route_key", F.concat_ws("|", F.coalesce("seller_state", F.lit("unknown")),
                                              F.coalesce("customer_state", F.lit("unknown"))))
          .withColumn("seller_dest_key", F.concat_ws("|", "seller_id", F.coalesce("customer_state", F.lit("unknown")))))
-    parts = []
-
-    def add(keys, label, windows, prefix, observed=None):
-        s = trailing_stats(e, keys, "prediction_ts", label=label, count_windows=windows,
-                           rate_windows=() if observed else windows,
-                           observed=observed, observed_windows=windows if observed else ())
-        rate = "obsrate" if observed else "rate"
-        parts.append(s.select("order_id",
-                              *[F.col(f"count_{w}").alias(f"{prefix}_count_{w}d") for w in windows],
-                              *[F.col(f"{rate}_{w}").alias(f"{prefix}_rate_{w}d") for w in windows]))
-
-    add(["seller_id"], "promise_miss", (7, 30, 90), "seller_miss")
-    add(["customer_id"], "promise_miss", (90,), "customer_miss")
-    add(["category_key"], "promise_miss", (30, 90), "category_miss")
-    add(["route_key"], "promise_miss", (30, 90), "route_miss")
-    add(["seller_dest_key"], "promise_miss", (30, 90), "seller_dest_miss")
-    add(["seller_id"], "limit_miss", (30, 90), "seller_limit_miss")
-    add(["seller_id"], "promise_miss", (30, 90), "seller_miss_obs", observed="delivered_ts")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "order_id")
-    return out
+    return shared_trailing_stats(e, "prediction_ts", ROUTE_WINDOWS, ROUTE_FEATURES)

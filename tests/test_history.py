@@ -123,3 +123,37 @@ def test_shared_entity_pass_on_query_rows_with_missing_entities(spark):
     assert r["q2"]["seller_order_count_90d"] == 0.0 and r["q2"]["customer_order_count_90d"] == 3.0
     assert r["q3"]["customer_order_count_90d"] == 0.0 and r["q3"]["seller_order_count_7d"] == 1.0
     assert got.where(F.col("order_id") == "q3").count() == 1
+
+
+def _per_kind_route_history(events):
+    from pyspark.sql import functions as F
+
+    from shiprisk.operators.history import ROUTE_FEATURES, ROUTE_WINDOWS
+    e = (events
+         .withColumn("route_key", F.concat_ws("|", F.coalesce("seller_state", F.lit("unknown")),
+                                             F.coalesce("customer_state", F.lit("unknown"))))
+         .withColumn("seller_dest_key", F.concat_ws("|", "seller_id", F.coalesce("customer_state", F.lit("unknown")))))
+    out = None
+    for kind, (entity, spec, _) in ROUTE_WINDOWS.items():
+        s = trailing_stats(e, [entity], "prediction_ts", label=spec.label, observed=spec.observed,
+                           count_windows=spec.count_windows, rate_windows=spec.rate_windows,
+                           observed_windows=spec.observed_windows)
+        part = s.select("order_id", *[F.col(stat).alias(name) for stat, name in ROUTE_FEATURES[kind]])
+        out = part if out is None else out.join(part, "order_id")
+    return out
+
+
+def test_shared_route_pass_equals_per_kind_passes(spark):
+    import os
+
+    from shiprisk.operators import orders
+    from shiprisk.operators.history import route_history
+    from shiprisk.plans.context import Marketplace
+    for name in ("sf0.001", "odd"):
+        m = Marketplace(spark, f"{os.environ['TEST_DATA_DIR']}/{name}")
+        clocks = orders.handoff_clocks(m.labelled, m.baskets).select("order_id", "limit_miss")
+        states = m.geography.select("order_id", "customer_state", "seller_state")
+        ev = m.events.join(states, "order_id", "left").join(clocks, "order_id", "left")
+        got = route_history(ev)
+        assert len(got.columns) == 29
+        _same_rows(got, _per_kind_route_history(ev))
