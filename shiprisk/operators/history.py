@@ -226,43 +226,34 @@ ENTITY_FEATURES = {
 }
 
 
-def shared_trailing_stats(events: DataFrame, time: str, kinds: dict, outputs: dict,
-                          queries: DataFrame | None = None, key: str = "order_id") -> DataFrame:
-    """Trailing statistics of several entity kinds in one running-sum pass; one row per query ``key``.
+def kind_trailing_stats(events: DataFrame, time: str, kinds: dict, outputs: dict,
+                        queries: DataFrame | None = None, key: str = "order_id") -> DataFrame:
+    """Trailing statistics of several entity kinds, one row per query ``key``.
 
     ``kinds`` maps a kind name to ``(entity column, WindowSpec, block days)`` and ``outputs`` maps it to
-    ``[(statistic, output column), ...]``. Deltas of every kind are keyed by (kind, entity) with the kind's
-    own time block, so all kinds share one set of shuffles; one aggregation by ``key`` then lays the kinds
-    side by side. Query rows with a null entity get no priors for that kind.
+    ``[(statistic, output column), ...]``. Each kind is one running-sum pass over its own narrow deltas
+    (statistics of one entity and clock share a pass), and the one-row-per-order results are joined on
+    ``key``. Query rows with a null entity get no priors for that kind.
     """
-    fields = sorted({f for _, spec, _ in kinds.values() for f in spec.fields()})
-    q = queries if queries is not None else events
-    deltas, asks = [], []
-    for kind, (entity, spec, _) in kinds.items():
-        ev = events.where(F.col(entity).isNotNull()).withColumn("_key", F.col(entity).cast("string"))
-        deltas.append(window_deltas(ev, ["_key"], time, spec, fields).withColumn("_entity", F.lit(kind)))
-        asks.append(q.select(F.lit(kind).alias("_entity"), F.col(entity).cast("string").alias("_key"),
-                             micros(time).alias("t"), key))
-    block = F.lit(7 * MICROS_PER_DAY)
-    for kind, (_, _, days) in kinds.items():
-        block = F.when(F.col("_entity") == kind, F.lit(days * MICROS_PER_DAY)).otherwise(block)
-    totals = as_of_totals(reduce(DataFrame.unionByName, deltas), reduce(DataFrame.unionByName, asks),
-                          ["_entity", "_key"], fields, time="t", block_micros=block)
-    cols = []
-    for kind, (_, spec, _) in kinds.items():
-        stats = spec.statistics()
-        cols += [F.max(F.when(F.col("_entity") == kind, stats[stat])).alias(out) for stat, out in outputs[kind]]
-    return totals.groupBy(key).agg(*cols)
+    out = None
+    for kind, (entity, spec, days) in kinds.items():
+        s = trailing_stats(events.where(F.col(entity).isNotNull()), [entity], time, label=spec.label,
+                           observed=spec.observed, count_windows=spec.count_windows,
+                           rate_windows=spec.rate_windows, observed_windows=spec.observed_windows,
+                           sum_windows=spec.sum_windows, sum_cols=spec.sum_cols, queries=queries,
+                           payload=(key,), block_days=days)
+        part = s.select(key, *[F.col(stat).alias(name) for stat, name in outputs[kind]])
+        out = part if out is None else out.join(part, key)
+    return out
 
 
 def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataFrame:
     """The 16 history features, one row per query order (default: per event order).
 
     ``queries`` needs ``order_id``, ``seller_id``, ``customer_id``, ``category_key`` and ``handoff_ts``;
-    rows with a null entity get no priors for that entity. Seller, buyer and category history share one
-    running-sum pass (:func:`shared_trailing_stats`).
+    rows with a null entity get no priors for that entity. Seller counts, rates and spend share one pass.
     """
-    return shared_trailing_stats(events, "handoff_ts", ENTITY_WINDOWS, ENTITY_FEATURES, queries=queries)
+    return kind_trailing_stats(events, "handoff_ts", ENTITY_WINDOWS, ENTITY_FEATURES, queries=queries)
 
 
 def _rate_outputs(prefix: str, windows, rate: str = "rate") -> list[tuple[str, str]]:
@@ -302,11 +293,10 @@ def route_history(events: DataFrame) -> DataFrame:
 
     Plain rates use every prior order (as placed before the current one); the observed seller rate
     uses only priors delivered before the current prediction clock. The ship-limit miss rate is by
-    seller. ``events`` needs ``seller_state``, ``customer_state`` and ``limit_miss``. All seven kinds
-    share one running-sum pass.
+    seller. ``events`` needs ``seller_state``, ``customer_state`` and ``limit_miss``.
     """
     e = (events
          .withColumn("route_key", F.concat_ws("|", F.coalesce("seller_state", F.lit("unknown")),
                                              F.coalesce("customer_state", F.lit("unknown"))))
          .withColumn("seller_dest_key", F.concat_ws("|", "seller_id", F.coalesce("customer_state", F.lit("unknown")))))
-    return shared_trailing_stats(e, "prediction_ts", ROUTE_WINDOWS, ROUTE_FEATURES)
+    return kind_trailing_stats(e, "prediction_ts", ROUTE_WINDOWS, ROUTE_FEATURES)

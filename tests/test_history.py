@@ -94,7 +94,7 @@ def _same_rows(got, want):
     assert len(a) == len(b) and a == b
 
 
-def test_shared_entity_pass_equals_per_entity_histories(spark):
+def test_entity_history_equals_per_entity_histories(spark):
     import os
 
     from shiprisk.operators.history import entity_history
@@ -104,7 +104,7 @@ def test_shared_entity_pass_equals_per_entity_histories(spark):
         _same_rows(entity_history(m.events), _per_entity_history(m.events))
 
 
-def test_shared_entity_pass_on_query_rows_with_missing_entities(spark):
+def test_entity_history_on_query_rows_with_missing_entities(spark):
     from pyspark.sql import functions as F
 
     from shiprisk.operators.history import entity_history
@@ -143,7 +143,7 @@ def _per_kind_route_history(events):
     return out
 
 
-def test_shared_route_pass_equals_per_kind_passes(spark):
+def test_route_history_equals_separate_passes(spark):
     import os
 
     from shiprisk.operators import orders
