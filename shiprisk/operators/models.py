@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -146,31 +147,55 @@ SEARCH_SPACE = {
 }
 
 
+def in_parallel(fn, items: list, parallelism: int = 4) -> list:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` calls running as concurrent Spark jobs.
+
+    For independent model fits, as MLlib's tuning does with its ``parallelism`` setting: each fit is
+    itself distributed, and running a few at once keeps the cluster busy between their small jobs.
+    Results come back in input order.
+    """
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def tune_classifier(folds: DataFrame, rows: DataFrame, trials: int = 25, seed: int = 42,
-                    label: str = "promise_miss") -> tuple[TreeParams, list[dict]]:
+                    label: str = "promise_miss", parallelism: int = 4) -> tuple[TreeParams, list[dict]]:
     """Seeded random search maximising mean AP over expanding time folds.
 
-    ``folds`` has (fold, order_id, role); each trial fits one model per fold (each a Spark job) and
-    scores its validation block. One-class folds are skipped; with none left a trial scores 0.
-    Time-ordered folds are used instead of shuffled cross-validation, which would train on the future.
+    ``folds`` has (fold, order_id, role); each trial fits one model per fold and scores its validation
+    block. One-class folds are skipped; with none left a trial scores 0. Time-ordered folds are used
+    instead of shuffled cross-validation, which would train on the future. Like MLlib's
+    ``CrossValidator(parallelism=...)``, up to ``parallelism`` fits run as concurrent Spark jobs; the
+    result does not depend on it, since every fit is seeded and results are taken in trial order.
     """
     rng = random.Random(seed)
+    settings = [TreeParams(**{k: rng.choice(v) for k, v in SEARCH_SPACE.items()}, seed=seed) for _ in range(trials)]
+    folds = folds.checkpoint(eager=True)
     fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
+    usable = []
+    for f in fold_ids:
+        part = rows.join(folds.where(F.col("fold") == f).select("order_id", "role"), "order_id")
+        tr, va = part.where("role = 'train'"), part.where("role = 'valid'")
+        c = va.agg(F.sum(label).alias("pos"), F.count(F.lit(1)).alias("n")).first()
+        if c["pos"] and c["pos"] != c["n"]:
+            usable.append((tr, va))
+
+    def fold_ap(job: tuple[int, int]) -> float:
+        t, i = job
+        tr, va = usable[i]
+        model = fit_classifier(tr, None, settings[t], label)
+        return evaluate(raw_scores(model, va), label, "raw_p")["ap"] or 0.0
+
+    jobs = [(t, i) for t in range(trials) for i in range(len(usable))]
+    aps = dict(zip(jobs, in_parallel(fold_ap, jobs, parallelism)))
     results = []
     best, best_score = TreeParams(), -1.0
-    for t in range(trials):
-        params = TreeParams(**{k: rng.choice(v) for k, v in SEARCH_SPACE.items()}, seed=seed)
-        aps = []
-        for f in fold_ids:
-            part = rows.join(folds.where(F.col("fold") == f).select("order_id", "role"), "order_id")
-            tr, va = part.where("role = 'train'"), part.where("role = 'valid'")
-            c = va.agg(F.sum(label).alias("pos"), F.count(F.lit(1)).alias("n")).first()
-            if not c["pos"] or c["pos"] == c["n"]:
-                continue
-            model = fit_classifier(tr, None, params, label)
-            aps.append(evaluate(raw_scores(model, va), label, "raw_p")["ap"] or 0.0)
-        mean_ap = sum(aps) / len(aps) if aps else 0.0
-        results.append({"trial": t, "mean_ap": mean_ap, "folds": len(aps), **asdict(params)})
+    for t, params in enumerate(settings):
+        scores = [aps[(t, i)] for i in range(len(usable))]
+        mean_ap = sum(scores) / len(scores) if scores else 0.0
+        results.append({"trial": t, "mean_ap": mean_ap, "folds": len(scores), **asdict(params)})
         if mean_ap > best_score:
             best, best_score = params, mean_ap
     return best, results

@@ -19,9 +19,13 @@ def decide(spark: SparkSession, scored: DataFrame, ledger_dir: str | None = None
     ``scored`` needs the scored-order columns of :mod:`shiprisk.operators.decisions`. The decision
     records get the run clock ``now`` (default: the latest scan among the scored orders).
     """
-    queue = dec.exception_queue(scored, policy)
+    # The queue is written once to the checkpoint folder: the run clock, the ledger append and the
+    # returned frame all read it instead of scoring and ranking the orders again.
+    queue = dec.exception_queue(scored, policy).checkpoint(eager=True)
     path = ledger_dir or run_dir(spark, "ledger")
-    stamp = F.lit(now).cast("timestamp") if now else F.lit(scored.agg(F.max("handoff_ts")).first()[0]).cast("timestamp")
+    clock_source = queue if "handoff_ts" in queue.columns else scored
+    stamp = F.lit(now).cast("timestamp") if now else F.lit(
+        clock_source.agg(F.max("handoff_ts")).first()[0]).cast("timestamp")
     ledger_append(spark, path, dec.decision_records(queue, stamp))
     return queue
 

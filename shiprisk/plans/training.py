@@ -188,23 +188,25 @@ def fit_duration_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each variant is scored on the test part; its overrun score (predicted days minus horizon, or the
     predicted lateness) is ranked against the promise-miss label.
     """
-    data = _duration_data(Marketplace(spark, tables_dir))
+    data = _duration_data(Marketplace(spark, tables_dir)).checkpoint(eager=True)
     train, test = data.where("part = 'train'"), data.where("part = 'test'")
-    out = []
-    for target in ("delivery_days", "days_late", "abs_delta"):
-        for with_h in (True, False):
-            numeric = NUMERIC_FEATURES if with_h else tuple(c for c in NUMERIC_FEATURES if c not in HORIZON_FEATURES)
-            model = mdl.fit_regressor(train, target, numeric=numeric)
-            pred = mdl.predict(model, test, "pred")
-            overrun = (F.col("pred") - F.col("estimated_delivery_horizon_days")) if target == "delivery_days" else F.col("pred")
-            scored = pred.withColumn("overrun", overrun)
-            mean = train.agg(F.avg(target)).first()[0]
-            rep = ev.regression_report(scored.withColumn("naive", F.lit(mean)), target, "pred", "naive").first()
-            rk = mdl.evaluate(scored, "promise_miss", "overrun")
-            out.append({"target": target, "with_horizon": with_h, "test_rows": rep["n"], "mae": rep["mae"],
-                        "rmse": rep["rmse"], "r2": rep["r2"], "naive_mae": rep["naive_mae"],
-                        "overrun_ap": rk["ap"], "overrun_roc_auc": rk["roc_auc"]})
-    return spark.createDataFrame(out)
+
+    def variant(job: tuple[str, bool]) -> dict:
+        target, with_h = job
+        numeric = NUMERIC_FEATURES if with_h else tuple(c for c in NUMERIC_FEATURES if c not in HORIZON_FEATURES)
+        model = mdl.fit_regressor(train, target, numeric=numeric)
+        pred = mdl.predict(model, test, "pred")
+        overrun = (F.col("pred") - F.col("estimated_delivery_horizon_days")) if target == "delivery_days" else F.col("pred")
+        scored = pred.withColumn("overrun", overrun)
+        mean = train.agg(F.avg(target)).first()[0]
+        rep = ev.regression_report(scored.withColumn("naive", F.lit(mean)), target, "pred", "naive").first()
+        rk = mdl.evaluate(scored, "promise_miss", "overrun")
+        return {"target": target, "with_horizon": with_h, "test_rows": rep["n"], "mae": rep["mae"],
+                "rmse": rep["rmse"], "r2": rep["r2"], "naive_mae": rep["naive_mae"],
+                "overrun_ap": rk["ap"], "overrun_roc_auc": rk["roc_auc"]}
+
+    jobs = [(target, with_h) for target in ("delivery_days", "days_late", "abs_delta") for with_h in (True, False)]
+    return spark.createDataFrame(mdl.in_parallel(variant, jobs))
 
 
 def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,16 +234,18 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fit per feature set or target: test AP and ROC AUC and the top 12 importances."""
     data = split_features(Marketplace(spark, tables_dir))
     train, valid, test = (data.where(f"part = '{p}'") for p in ("train", "valid", "test"))
-    out = []
-    for name, (num, cat, label) in ABLATIONS.items():
+
+    def variant(name: str) -> dict:
+        num, cat, label = ABLATIONS[name]
         model = mdl.fit_classifier(train, valid, label=label, encode=mdl.encoder(num, cat))
         r = mdl.evaluate(mdl.raw_scores(model, test), label, "raw_p")
         names = mdl.encoded_names(model, num, cat)
         imp = sorted(zip(names, model.stages[-1].featureImportances.toArray().tolist()), key=lambda x: (-x[1], x[0]))[:12]
-        out.append({"variant": name, "label": label, "features": len(names), "test_ap": r["ap"],
-                    "test_roc_auc": r["roc_auc"], "base_rate": (r["positives"] or 0) / r["n"] if r["n"] else None,
-                    "top_importances": json.dumps([[n, round(v, 6)] for n, v in imp])})
-    return spark.createDataFrame(out)
+        return {"variant": name, "label": label, "features": len(names), "test_ap": r["ap"],
+                "test_roc_auc": r["roc_auc"], "base_rate": (r["positives"] or 0) / r["n"] if r["n"] else None,
+                "top_importances": json.dumps([[n, round(v, 6)] for n, v in imp])}
+
+    return spark.createDataFrame(mdl.in_parallel(variant, list(ABLATIONS)))
 
 
 def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 21, 30), min_rows: int = 200,
@@ -255,11 +259,12 @@ def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 2
     train, valid, test = (data.where(f"part = '{p}'") for p in ("train", "valid", "test"))
     full = mdl.fit_classifier(train, valid)
     h = F.col("estimated_delivery_horizon_days")
-    out = []
-    for cut in cuts:
+
+    def at_cut(cut) -> list[dict]:
         tr_short = train.where(h <= cut)
         c = tr_short.agg(F.count(F.lit(1)).alias("n"), F.sum("promise_miss").alias("pos")).first()
         short = mdl.fit_classifier(tr_short, valid.where(h <= cut)) if c["n"] >= min_rows and (c["pos"] or 0) >= min_pos else None
+        out = []
         for cohort, cond in (("short", h <= cut), ("long", h > cut)):
             rows = test.where(cond)
             n = rows.count()
@@ -267,6 +272,9 @@ def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 2
                 r = mdl.evaluate(mdl.raw_scores(model, rows), score_col="raw_p") if model is not None and n else {}
                 out.append({"cut_days": float(cut), "cohort": cohort, "model": name, "test_rows": n,
                             "ap": r.get("ap"), "roc_auc": r.get("roc_auc")})
+        return out
+
+    out = [row for rows in mdl.in_parallel(at_cut, list(cuts)) for row in rows]
     return spark.createDataFrame(out, "cut_days double, cohort string, model string, test_rows long, ap double, roc_auc double")
 
 

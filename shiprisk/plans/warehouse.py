@@ -81,12 +81,13 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             "rows"))
     out = reduce(DataFrame.unionByName, parts).select("table_name", "column_name", "rows", "nulls",
                                                       "distinct_values")
-    sizes = reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in raw.items()])
-    empty = [r["t"] for r in sizes.where("n = 0").collect()]
+    # The profile has one row per column of the eight tables; it is computed once (one pass per table)
+    # and both the empty-table check and the returned frame use that result.
+    report = out.collect()
+    empty = sorted({r["table_name"] for r in report if r["rows"] == 0})
     if empty:
         raise EmptyTableError(f"empty tables: {empty}")
-    return out
+    return spark.createDataFrame(report, out.schema)
 
 
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created",
@@ -262,12 +263,14 @@ def build_feature_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     ``snapshot_created_at`` is the snapshot's clock (a timestamp text); it defaults to the latest scan
     in the data so that a rebuild of the same data gives the same snapshot.
     """
-    m = Marketplace(spark, tables_dir)
+    m = Marketplace(spark, tables_dir).materialized()
     rows = feature_rows(m)
     if snapshot_created_at:
         snap = rows.withColumn("snapshot_created_at", F.to_timestamp(F.lit(snapshot_created_at)))
     else:
-        latest = rows.agg(F.max("handoff_ts")).first()[0]
+        # Feature rows are the labelled orders with lines; their latest scan comes from the materialised
+        # order frames without evaluating the feature plan a second time.
+        latest = m.labelled.join(m.baskets.select("order_id"), "order_id").agg(F.max("handoff_ts")).first()[0]
         snap = rows.withColumn("snapshot_created_at", F.lit(latest).cast("timestamp"))
     path = out_dir or run_dir(spark, "feature_snapshot")
     snap.write.mode("overwrite").parquet(path)
