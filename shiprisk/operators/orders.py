@@ -82,10 +82,14 @@ def order_geography(orders: DataFrame, baskets: DataFrame, shoppers: DataFrame,
     sellers = merchants.select(
         F.col("seller_id").alias("primary_seller"), clean_zip("seller_zip_code_prefix").alias("seller_zip"),
         clean_state("seller_state").alias("seller_state"))
-    c_cent = centroids.select(F.col("zip").alias("customer_zip"), F.col("lat").alias("c_lat"),
-                              F.col("lng").alias("c_lng"))
-    s_cent = centroids.select(F.col("zip").alias("seller_zip"), F.col("lat").alias("s_lat"),
-                              F.col("lng").alias("s_lng"))
+    # Cleaned zips are 5-digit texts, so only 5-digit centroids can match: at most 100,000 rows whatever
+    # the data size. That bound makes the centroids safe to broadcast, and a zip holding a large share of
+    # the orders is then joined where the orders are instead of in one shuffle partition.
+    five_digit = centroids.where(F.col("zip").rlike(r"^[0-9]{5}$"))
+    c_cent = F.broadcast(five_digit.select(F.col("zip").alias("customer_zip"), F.col("lat").alias("c_lat"),
+                                           F.col("lng").alias("c_lng")))
+    s_cent = F.broadcast(five_digit.select(F.col("zip").alias("seller_zip"), F.col("lat").alias("s_lat"),
+                                           F.col("lng").alias("s_lng")))
     return (
         orders.select("order_id", "customer_id")
         .join(baskets.select("order_id", "primary_seller"), "order_id")
