@@ -112,19 +112,21 @@ def latest_model_path(spark: SparkSession, tables_dir: str) -> str | None:
     return row["model_path"] if row else None
 
 
+def current_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """The newest model trained on these tables; one is trained first when there is none."""
+    return latest_model_path(spark, tables_dir) or train_risk_model(spark, tables_dir).first()["model_path"]
+
+
 def _model_for(spark: SparkSession, tables_dir: str, model_path: str | None):
-    """The given model, else the latest model of these tables, else a freshly trained one."""
-    if model_path is None:
-        model_path = latest_model_path(spark, tables_dir)
-    if model_path is None:
-        model_path = train_risk_model(spark, tables_dir).first()["model_path"]
-    return load_model(spark, model_path)
+    """The given model, else the current model of these tables."""
+    return load_model(spark, model_path or current_model_path(spark, tables_dir))
 
 
 def score_orders_batch(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Calibrated miss probability and risk band of every order whose first scan parses.
 
-    ``model_path`` is a folder written by :func:`train_risk_model`; without it a model is trained first.
+    ``model_path`` is a folder written by :func:`train_risk_model`; without it the current model of these
+    tables is used (see :func:`current_model_path`).
     """
     model, cal, meta = _model_for(spark, tables_dir, model_path)
     rows = scoring_rows(Marketplace(spark, tables_dir))
