@@ -235,12 +235,13 @@ def kind_trailing_stats(events: DataFrame, time: str, kinds: dict, outputs: dict
     (statistics of one entity and clock share a pass), and the one-row-per-order results are joined on
     ``key``. Query rows with a null entity get no priors for that kind.
     """
+    q = queries if queries is not None else events
     out = None
     for kind, (entity, spec, days) in kinds.items():
         s = trailing_stats(events.where(F.col(entity).isNotNull()), [entity], time, label=spec.label,
                            observed=spec.observed, count_windows=spec.count_windows,
                            rate_windows=spec.rate_windows, observed_windows=spec.observed_windows,
-                           sum_windows=spec.sum_windows, sum_cols=spec.sum_cols, queries=queries,
+                           sum_windows=spec.sum_windows, sum_cols=spec.sum_cols, queries=q,
                            payload=(key,), block_days=days)
         part = s.select(key, *[F.col(stat).alias(name) for stat, name in outputs[kind]])
         out = part if out is None else out.join(part, key)

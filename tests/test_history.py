@@ -157,3 +157,16 @@ def test_route_history_equals_separate_passes(spark):
         got = route_history(ev)
         assert len(got.columns) == 29
         _same_rows(got, _per_kind_route_history(ev))
+
+
+def test_events_with_a_missing_entity_keep_their_row(spark):
+    from shiprisk.operators.history import entity_history
+    ev = spark.createDataFrame(
+        [("a", "s", "c1", "x", day(1), day(3), 1, 10.0, 100.0), ("b", None, "c1", "x", day(2), day(4), 0, 5.0, 50.0),
+         ("c", "s", "c1", "x", day(3), day(5), 1, 7.5, 70.0)],
+        "order_id string, seller_id string, customer_id string, category_key string, handoff_ts timestamp, "
+        "delivered_ts timestamp, long_delivery int, order_freight double, order_basket double")
+    r = {x["order_id"]: x for x in entity_history(ev).collect()}
+    assert sorted(r) == ["a", "b", "c"]
+    assert r["b"]["seller_order_count_7d"] == 0.0 and r["b"]["customer_order_count_30d"] == 1.0
+    assert r["c"]["seller_order_count_7d"] == 1.0 and r["c"]["customer_order_count_30d"] == 2.0
