@@ -245,7 +245,8 @@ SELECT feature, ap, CAST(row_number() OVER (ORDER BY ap DESC, feature) AS INTEGE
 FROM ap WHERE ap IS NOT NULL ORDER BY ap DESC, feature LIMIT 20
 """
 
-STREAM_COUNTERS_SQL = """
+# Service counters per model over the whole prediction log.
+STREAM_COUNTERS_BATCH_SQL = """
 SELECT model_version, count(*) AS requests,
   count(*) FILTER (WHERE http_status >= 400 OR http_status = 0 OR error_class IS NOT NULL) AS errors,
   coalesce(sum(CASE WHEN (NOT isfinite(latency_ms) AND NOT isinf(latency_ms)) THEN NULL ELSE latency_ms END), 0.0) AS latency_sum_ms,

@@ -52,6 +52,7 @@ CASES = [
     (monitoring, monitoring_sql, "drift_check", ["feature"]),
     (monitoring, monitoring_sql, "canary_verdict", []),
     (monitoring, monitoring_sql, "service_summary", ["day"]),
+    (monitoring, monitoring_sql, "stream_counters_batch", ["model_version"]),
     (decisioning, decisioning_sql, "apply_approvals", ["decision_id"]),
     (decisioning, decisioning_sql, "bind_actions", ["seq"]),
     (decisioning, decisioning_sql, "order_lineage", ["seq"]),
