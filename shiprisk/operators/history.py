@@ -75,16 +75,13 @@ def _zero(field: str) -> Column:
     return F.lit(0).cast(MONEY) if field.startswith("s_") else F.lit(0).cast("long")
 
 
-def window_deltas(events: DataFrame, keys: list[str], time: str, spec: WindowSpec,
-                  fields: list[str] | None = None) -> DataFrame:
-    """Enter / leave delta rows (``keys``, ``t`` and one column per field) of every event.
+def window_deltas(events: DataFrame, keys: list[str], time: str, spec: WindowSpec) -> DataFrame:
+    """Enter / leave delta rows (``keys``, ``t`` and one column per total of ``spec``) of every event.
 
     Each event gives at most ``2 + widths`` rows: one entering its counts and sums, one entering its
     observed outcome (the same instant for every width), and one per width leaving both at once.
-    ``fields`` may name more totals than ``spec`` uses (they are zero), so that deltas of several
-    entities can share one running-sum pass.
     """
-    fields = fields or spec.fields()
+    fields = spec.fields()
     t = micros(time)
     y = F.coalesce(F.col(spec.label), F.lit(0)).cast("long") if spec.label else F.lit(0).cast("long")
     count_ws = spec.counted
