@@ -91,3 +91,21 @@ def test_leaf_tables_equal_brute_force_shapley_values():
         assert got == pytest.approx(want, abs=1e-12)
         assert expected + got.sum() == pytest.approx(_coalition_value(tree, row, {0, 1, 2, 3}), abs=1e-12)
     assert np.all(phi[:, 3] == 0.0)
+
+
+def test_explanations_of_the_trained_model_add_up_to_its_log_odds(spark, sf001):
+    from shiprisk.plans import training
+    from shiprisk.plans.context import Marketplace
+    from shiprisk.plans.warehouse import scoring_rows
+    meta = training.train_risk_model(spark, sf001).first()
+    model, _, _ = training.load_model(spark, meta["model_path"])
+    out = training.explain_scores(spark, sf001, meta["model_path"])
+    rows = scoring_rows(Marketplace(spark, sf001))
+    raw = model.transform(rows).select("order_id", (2 * vector_to_array("rawPrediction")[1]).alias("logodds"))
+    got = out.join(raw, "order_id").collect()
+    assert len(got) == rows.count() > 0
+    for r in got:
+        assert r["margin"] == pytest.approx(r["logodds"], abs=1e-9)
+        assert len(r["top_features"]) == 10
+        sizes = [abs(c["contribution"]) for c in r["top_features"]]
+        assert sizes == sorted(sizes, reverse=True)
