@@ -152,7 +152,9 @@ def in_parallel(fn, items: list, parallelism: int = 4) -> list:
 
     For independent model fits, as MLlib's tuning does with its ``parallelism`` setting: each fit is
     itself distributed, and running a few at once keeps the cluster busy between their small jobs.
-    Results come back in input order.
+    Every running fit caches its own training rows, so executor memory must hold ``parallelism`` training
+    sets at once; lower it (1 runs the fits one after another) when they do not fit. Results come back in
+    input order.
     """
     if not items:
         return []
