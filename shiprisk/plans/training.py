@@ -165,11 +165,12 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([{"point": i, "raw_score": b, "probability": p} for i, (b, p) in enumerate(pts)])
 
 
-def tune_classifier(spark: SparkSession, tables_dir: str, trials: int = 3, seed: int = 42) -> DataFrame:
+def tune_classifier(spark: SparkSession, tables_dir: str, trials: int = 3, seed: int = 42,
+                    parallelism: int = 4) -> DataFrame:
     """Random search of tree settings by mean AP over expanding time folds; one row per trial."""
     data = split_features(Marketplace(spark, tables_dir))
     folds = splits.expanding_folds(data.where("part = 'train'"))
-    best, results = mdl.tune_classifier(folds, data, trials, seed)
+    best, results = mdl.tune_classifier(folds, data, trials, seed, parallelism=parallelism)
     out = spark.createDataFrame(results)
     return out.withColumn("best", F.col("trial") == F.lit(max(results, key=lambda r: r["mean_ap"])["trial"]))
 
@@ -184,7 +185,7 @@ def _duration_data(m: Marketplace) -> DataFrame:
 HORIZON_FEATURES = ("estimated_delivery_horizon_days", "remaining_to_promise_days", "handling_frac_of_promise")
 
 
-def fit_duration_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_duration_models(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """Regress delivery days, signed lateness and absolute lateness, with and without the promise horizon.
 
     Each variant is scored on the test part; its overrun score (predicted days minus horizon, or the
@@ -208,7 +209,7 @@ def fit_duration_models(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "overrun_ap": rk["ap"], "overrun_roc_auc": rk["roc_auc"]}
 
     jobs = [(target, with_h) for target in ("delivery_days", "days_late", "abs_delta") for with_h in (True, False)]
-    return spark.createDataFrame(mdl.in_parallel(variant, jobs))
+    return spark.createDataFrame(mdl.in_parallel(variant, jobs, parallelism))
 
 
 def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +233,7 @@ ABLATIONS = {
 }
 
 
-def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """One fit per feature set or target: test AP and ROC AUC and the top 12 importances."""
     data = split_features(Marketplace(spark, tables_dir))
     train, valid, test = (data.where(f"part = '{p}'") for p in ("train", "valid", "test"))
@@ -247,11 +248,11 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "test_roc_auc": r["roc_auc"], "base_rate": (r["positives"] or 0) / r["n"] if r["n"] else None,
                 "top_importances": json.dumps([[n, round(v, 6)] for n, v in imp])}
 
-    return spark.createDataFrame(mdl.in_parallel(variant, list(ABLATIONS)))
+    return spark.createDataFrame(mdl.in_parallel(variant, list(ABLATIONS), parallelism))
 
 
 def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 21, 30), min_rows: int = 200,
-                    min_pos: int = 20) -> DataFrame:
+                    min_pos: int = 20, parallelism: int = 4) -> DataFrame:
     """Short-promise model versus the all-orders model on short and long horizon cohorts.
 
     Splits first, then filters by horizon. A cohort with too few rows or positives is reported with
@@ -276,7 +277,7 @@ def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 2
                             "ap": r.get("ap"), "roc_auc": r.get("roc_auc")})
         return out
 
-    out = [row for rows in mdl.in_parallel(at_cut, list(cuts)) for row in rows]
+    out = [row for rows in mdl.in_parallel(at_cut, list(cuts), parallelism) for row in rows]
     return spark.createDataFrame(out, "cut_days double, cohort string, model string, test_rows long, ap double, roc_auc double")
 
 
