@@ -84,3 +84,22 @@ def test_impact_rollup(spark):
     r = dec.impact_rollup(df).first()
     assert (r["records"], r["actions"], r["interventions"], r["moved_on_time"]) == (5, 4, 3, 1)
     assert r["spend"] == 14.5 and r["net"] == 7.5 and r["days_avoided"] == 3.0
+
+
+def test_decide_appends_one_decision_per_queued_order(spark):
+    import datetime as dt
+    import tempfile
+
+    from shiprisk.plans.decisioning import decide
+    from shiprisk.sources.ledger import read_ledger
+    rows = [("a", 0.9, 3.0, 100.0, 10.0, None, "SP", "RJ", 0.4, 0.2, dt.datetime(2023, 5, 1, 8)),
+            ("b", 0.25, 3.0, 80.0, 8.0, None, "SP", "RJ", 0.4, 0.2, dt.datetime(2023, 5, 2, 9)),
+            ("c", 0.05, 4.0, 50.0, 5.0, None, "SP", "SP", 0.4, 0.2, dt.datetime(2023, 5, 3, 10))]
+    scored = spark.createDataFrame(rows, SCORED + ", handoff_ts timestamp").withColumn(
+        "model_version", F.lit("m1"))
+    ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    queue = decide(spark, scored, ledger_dir=ledger)
+    recs = read_ledger(spark, ledger).where("record_type = 'decision'")
+    assert sorted(r["order_id"] for r in queue.collect()) == ["a", "b", "c"]
+    assert sorted(r["order_id"] for r in recs.collect()) == ["a", "b", "c"]
+    assert {r["record_ts"] for r in recs.collect()} == {dt.datetime(2023, 5, 3, 10)}
