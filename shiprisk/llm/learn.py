@@ -38,7 +38,7 @@ def collect_features(sample: DataFrame, features, width: int) -> tuple[np.ndarra
     its features are too; they are sent as 16-bit floats.
     """
     rows = map_texts(sample, ["_key", "y"], "x binary", lambda texts: [
-        [row.tobytes() for row in features(texts).astype(np.float16)]]).orderBy("_key").toPandas()
+        [row.tobytes() for row in features(texts).astype(np.float16)]]).orderBy("_key").toArrow().to_pandas()
     x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(len(rows), width).astype(np.float32)
     return x, rows["y"].to_numpy(np.float32), np.arange(len(rows)) % 5 == 4
 
