@@ -71,9 +71,12 @@ def fit_ngram_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     x, y, held = collect_features(sample, ngram_shares, CHAR_BUCKETS + WORD_BUCKETS)
     if len(set(y[~held].tolist())) < 2:
         return NgramModel(np.zeros(CHAR_BUCKETS, np.float32), np.zeros(WORD_BUCKETS, np.float32), 10.0)
-    spread = x[~held].std(axis=0) + 0.02
-    w, b = fit_logistic(x[~held] / spread, y[~held])
-    slope, shift = fit_scale((x[held] / spread) @ w + b, y[held])
+    x, y, late, late_y = x[~held], y[~held], x[held], y[held]
+    # In place and without temporaries, as this is the driver's largest array.
+    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x) / len(x) - x.mean(axis=0)**2, 0)) + np.float32(0.02)
+    x /= spread
+    w, b = fit_logistic(x, y)
+    slope, shift = fit_scale((late / spread) @ w + b, late_y)
     w = 100 * slope * w / spread
     return NgramModel(w[:CHAR_BUCKETS], w[CHAR_BUCKETS:], slope * b + shift)
 

@@ -114,7 +114,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
         links.append(fit_logistic(seen, y, l2=1e-4, steps=400))
         unseen = np.zeros((len(x), 1), np.float32)
         for k in range(FOLDS):
-            w, b = fit_logistic(seen[fold != k], y[fold != k], l2=1e-4, steps=400)
+            w, b = fit_logistic(seen, y, l2=1e-4, steps=400, weight=fold != k)
             unseen[fold == k, 0] = sigmoid(seen[fold == k] @ w + b)
         before = np.column_stack((before, unseen))
     return Chain(terms, links)
