@@ -58,7 +58,7 @@ class WindowSpec:
         return out
 
     def statistics(self) -> dict[str, Column]:
-        """``count_{W}``, ``rate_{W}``, ``obsrate_{W}`` and ``mean_{col}_{W}`` from the totals; 0 when empty."""
+        """``count_{W}``, ``rate_{W}``, ``obscount_{W}``, ``obsrate_{W}`` and ``mean_{col}_{W}`` from the totals; 0 when empty."""
 
         def ratio(num, den):
             return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double")).otherwise(
@@ -66,6 +66,7 @@ class WindowSpec:
 
         out = {f"count_{w}": F.col(f"c{w}").cast("double") for w in self.count_windows}
         out.update({f"rate_{w}": ratio(f"y{w}", f"c{w}") for w in self.rate_windows})
+        out.update({f"obscount_{w}": F.col(f"od{w}").cast("double") for w in self.observed_windows})
         out.update({f"obsrate_{w}": ratio(f"oy{w}", f"od{w}") for w in self.observed_windows})
         out.update({f"mean_{c}_{w}": ratio(f"s_{c}_{w}", f"c{w}") for c in self.sum_cols for w in self.sum_windows})
         return out
@@ -254,9 +255,9 @@ def entity_history(events: DataFrame, queries: DataFrame | None = None) -> DataF
     return kind_trailing_stats(events, "handoff_ts", ENTITY_WINDOWS, ENTITY_FEATURES, queries=queries)
 
 
-def _rate_outputs(prefix: str, windows, rate: str = "rate") -> list[tuple[str, str]]:
+def _rate_outputs(prefix: str, windows) -> list[tuple[str, str]]:
     return ([(f"count_{w}", f"{prefix}_count_{w}d") for w in windows]
-            + [(f"{rate}_{w}", f"{prefix}_rate_{w}d") for w in windows])
+            + [(f"rate_{w}", f"{prefix}_rate_{w}d") for w in windows])
 
 
 def _rates(label: str, windows) -> WindowSpec:
@@ -272,7 +273,7 @@ ROUTE_WINDOWS = {
     "route_miss": ("route_key", _rates("promise_miss", (30, 90)), 1),
     "seller_dest_miss": ("seller_dest_key", _rates("promise_miss", (30, 90)), 7),
     "seller_limit_miss": ("seller_id", _rates("limit_miss", (30, 90)), 7),
-    "seller_miss_obs": ("seller_id", WindowSpec(label="promise_miss", observed="delivered_ts", count_windows=(30, 90),
+    "seller_miss_obs": ("seller_id", WindowSpec(label="promise_miss", observed="delivered_ts",
                                                 observed_windows=(30, 90)), 7),
 }
 ROUTE_FEATURES = {
@@ -282,7 +283,7 @@ ROUTE_FEATURES = {
     "route_miss": _rate_outputs("route_miss", (30, 90)),
     "seller_dest_miss": _rate_outputs("seller_dest_miss", (30, 90)),
     "seller_limit_miss": _rate_outputs("seller_limit_miss", (30, 90)),
-    "seller_miss_obs": _rate_outputs("seller_miss_obs", (30, 90), rate="obsrate"),
+    "seller_miss_obs": [(f"obs{part}_{w}", f"seller_miss_obs_{part}_{w}d") for part in ("count", "rate") for w in (30, 90)],
 }
 
 

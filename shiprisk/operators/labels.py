@@ -12,6 +12,7 @@ from pyspark.sql import Window
 
 from shiprisk.config import LONG_DELIVERY_DAYS
 from shiprisk.functions.clocks import days_between
+from shiprisk.operators.running import exact_quantiles
 
 
 def flag(cond: F.Column) -> F.Column:
@@ -62,13 +63,10 @@ def lateness_targets(labelled: DataFrame) -> DataFrame:
 
 
 def ship_limit_horizon(labelled: DataFrame, baskets: DataFrame, low: float = -5.0, high: float = 60.0) -> DataFrame:
-    """Days from the prediction clock to the earliest ship limit; nulls take the exact median, then clip.
-
-    The median is one global aggregate; its single value is read back and used as a literal.
-    """
+    """Days from the prediction clock to the earliest ship limit; nulls take the exact median, then clip."""
     raw = labelled.join(baskets.select("order_id", "ship_limit"), "order_id", "left").select(
         "order_id", days_between("ship_limit", "prediction_ts").alias("raw"))
-    med = raw.agg(F.median("raw")).first()[0]
-    filled = F.coalesce(F.col("raw"), F.lit(med).cast("double"))
+    median = exact_quantiles(raw, "raw", [0.5]).first()
+    filled = F.coalesce(F.col("raw"), F.lit(median and median["value"]).cast("double"))
     return raw.select("order_id", F.least(F.greatest(filled, F.lit(low)), F.lit(high))
                       .alias("ship_limit_horizon_days"))

@@ -72,7 +72,7 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
                    label: str = "promise_miss", encode: Pipeline | None = None) -> PipelineModel:
     """Encoder plus boosted trees with log loss; positives weigh neg/pos.
 
-    Early stopping: when validation has at least 20 rows with both classes, the validation rows ride
+    Early stopping: when validation has both classes, the validation rows ride
     along in the same fit (MLlib's ``validationIndicatorCol``); boosting stops at the first tree that no
     longer lowers the weighted validation log loss, and the model keeps the trees up to the lowest loss.
     The encoder is fitted on the train rows only.
@@ -81,7 +81,7 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
     use_valid = False
     if valid is not None:
         v = valid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
-        use_valid = v["n"] >= 20 and 0 < (v["pos"] or 0) < v["n"]
+        use_valid = 0 < (v["pos"] or 0) < v["n"]
 
     def prepared(df: DataFrame, is_valid: bool) -> DataFrame:
         return (df.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0)))

@@ -6,8 +6,6 @@ release time has passed. Quality, drift and canary verdicts are aggregates over
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +42,12 @@ def risk_bands(log: DataFrame) -> DataFrame:
                       F.coalesce(band == norm_band(), F.lit(False)).alias("matches_logged"))
 
 
-def log_completeness(log: DataFrame) -> DataFrame:
-    """Per row: whether all required fields are stored, and which drift features are null or NaN."""
-    complete = all(c in log.columns for c in REQUIRED_LOG_FIELDS)
+def log_completeness(log: DataFrame, stored: list[str] | None = None) -> DataFrame:
+    """Per row: whether all required fields are stored, and which drift features are null or NaN.
+
+    ``stored`` are the columns that the log's files have, as a typed read also shows absent ones.
+    """
+    complete = set(REQUIRED_LOG_FIELDS) <= set(log.columns if stored is None else stored)
     missing = F.array_compact(F.array(*[
         F.when(F.col(c).isNull() | F.isnan(c), F.lit(c)) if c in log.columns else F.lit(c) for c in DRIFT_FEATURES]))
     return log.select("row_no", "event_id", F.lit(complete).alias("log_schema_complete"),
@@ -77,12 +78,13 @@ def group_quality(rows: DataFrame, group: str, overall: str = "overall") -> Data
     """n, positive rate, Brier and AP per group plus an overall group; null below 2 rows, AP null with one class."""
     both = rows.withColumn("_g", F.col(group)).unionByName(rows.withColumn("_g", F.lit(overall)))
     base = both.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("positive_rate"),
-                                  F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"))
+                                  F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+                                  (F.min("y") < F.max("y")).alias("_mixed"))
     ap = ranking_metrics(both, ["_g"]).select("_g", "ap")
     j = base.join(ap, "_g", "left")
     enough = F.col("n") >= 2
     return j.select(F.col("_g").alias(group), "n", F.when(enough, F.col("positive_rate")).alias("positive_rate"),
-                    F.when(enough, F.col("brier")).alias("brier"), F.when(enough, F.col("ap")).alias("ap"))
+                    F.when(enough, F.col("brier")).alias("brier"), F.when(enough & F.col("_mixed"), F.col("ap")).alias("ap"))
 
 
 def delayed_quality(flagged: DataFrame, baseline_ap: float) -> DataFrame:
@@ -174,7 +176,7 @@ def canary_report(flagged: DataFrame) -> DataFrame:
     lat = ch.select(nan_to_null("latency_ms").alias("lat")).where("lat IS NOT NULL")
     p95 = exact_quantiles(lat, "lat", [0.95], method="lower").select(F.col("value").alias("p95_latency_ms"))
     ok = ch.groupBy().agg(F.avg((F.col("http_status") == 200).cast("double")).alias("ok_share"))
-    ap = ranking_metrics(evaluable(flagged), ["model_version"]).select("model_version", "ap")
+    ap = group_quality(evaluable(flagged), "model_version").select("model_version", "ap")
     j = (models.withColumn("_k", F.lit(0))
          .join(p95.withColumn("_k", F.lit(0)), "_k", "left").join(ok.withColumn("_k", F.lit(0)), "_k", "left")
          .join(ap.select(F.col("model_version").alias("challenger"), F.col("ap").alias("challenger_ap")),
@@ -189,14 +191,14 @@ def canary_report(flagged: DataFrame) -> DataFrame:
                     gate.alias("gate"), promote.alias("promote"))
 
 
-def promotion_gate(rows: DataFrame, ap_drop=0.01, brier_rise=0.02, ece_max=0.08, ece_rise=0.02) -> DataFrame:
+def promotion_gate(rows: DataFrame, log: DataFrame | None = None, ap_drop=0.01, brier_rise=0.02, ece_max=0.08, ece_rise=0.02) -> DataFrame:
     """Whether the challenger may replace the champion, with the first failing reason.
 
-    ``rows`` are scored, labelled log rows (``y``, ``p``, ``model_version``). A null champion metric
-    skips its test; a missing challenger AP fails.
+    ``rows`` are scored, labelled log rows (``y``, ``p``, ``model_version``); the models are those of the
+    whole ``log``, labelled or not (default: of ``rows``). A null champion metric skips its test; a missing challenger AP fails.
     """
     m = ranking_metrics(rows, ["model_version"]).join(calibration_metrics(rows, ["model_version"]), "model_version")
-    models = rows.groupBy().agg(F.max("model_version").alias("challenger"), F.min("model_version").alias("_min"))
+    models = (rows if log is None else log).groupBy().agg(F.max("model_version").alias("challenger"), F.min("model_version").alias("_min"))
     models = models.select("challenger", F.when(F.col("_min") != F.col("challenger"), F.col("_min")).alias("champion"))
     c = m.select(F.col("model_version").alias("challenger"), F.col("ap").alias("a"), F.col("brier").alias("b"),
                  F.col("ece").alias("e"))
@@ -243,7 +245,8 @@ def prediction_log(scored: DataFrame, scenario: str, seed: int, release_days: fl
 
     ``scored`` has ``order_id``, ``champion_p``, optional ``challenger_p``, the drift features and the
     order's clocks and label. The window is 'recent' for drift scenarios; the release time is the
-    delivery time, else the prediction time plus ``release_days``.
+    delivery time, else the prediction time plus ``release_days``. A replay is scored in bulk, so it has
+    no latency of its own: both latencies are 0 and every call succeeded. Features are as of the scan.
     """
     bucket = traffic_bucket("order_id")
     p = F.when((bucket == "challenger") & F.col("challenger_p").isNotNull(), F.col("challenger_p")).otherwise(
@@ -254,12 +257,11 @@ def prediction_log(scored: DataFrame, scenario: str, seed: int, release_days: fl
     window = "recent" if scenario.strip().lower().startswith("drift_") else "baseline"
     return scored.select(
         F.concat_ws("-", F.lit(scenario), F.col("order_id")).alias("event_id"), "order_id",
+        F.concat_ws("-", F.lit("replay"), F.lit(scenario), F.lit(seed)).alias("snapshot_id"),
+        F.lit(0.0).alias("latency_ms"), F.lit(0.0).alias("lookup_ms"), F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("error_class"), F.col("handoff_ts").alias("feature_freshness_ts"),
         F.lit(scenario).alias("scenario"), F.lit(window).alias("window"), bucket.alias("traffic_bucket"),
         F.col("handoff_ts").alias("request_ts"), F.col("handoff_ts").alias("prediction_timestamp"),
         model.alias("model_version"), p.alias("promise_miss_probability"), band_of(p).alias("risk_band"),
         *DRIFT_FEATURES, F.col("promise_miss").alias("label_promise_miss"), release.alias("label_release_at"),
         F.lit(False).alias("label_released"), F.lit(seed).alias("seed"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

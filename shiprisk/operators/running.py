@@ -58,8 +58,8 @@ def ordered_running_sums(df: DataFrame, order: list[Column], values: dict[str, C
 
     ``order`` must be a total order (end it with a unique key). Rows are range-partitioned on
     ``by + order`` and materialised once; a window inside each (partition, group) sums locally, and
-    the totals of earlier partitions of the same group are added as offsets. The offsets table has one row per
-    (partition, group), so its size is bounded by the partition count times the group count.
+    the totals of earlier partitions of the same group are added as offsets. Only a group that began in an
+    earlier partition has one, so there is at most one offset for each partition, and they are broadcast.
     """
     by = list(by or [])
     spark = df.sparkSession
@@ -75,12 +75,12 @@ def ordered_running_sums(df: DataFrame, order: list[Column], values: dict[str, C
     local = ranged.select("*", *[F.sum(k).over(local_w).alias("_loc_" + k) for k in values])
     totals = local.groupBy("_pid", *by).agg(*[F.sum(k).alias(k) for k in values])
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *by, *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias("_off_" + k)
-                                            for k in values])
-    out = local.join(F.broadcast(offsets), ["_pid", *by])
+    offsets = totals.select("_pid", *by, F.count("*").over(earlier).alias("_earlier"), *[
+        F.sum(k).over(earlier).alias("_off_" + k) for k in values]).where("_earlier > 0").drop("_earlier")
+    out = local.join(F.broadcast(offsets), ["_pid", *by], "left")
     return out.select(
         *[c for c in df.columns],
-        *[(F.col("_loc_" + k) + F.col("_off_" + k)).alias(k) for k in values])
+        *[(F.col("_loc_" + k) + F.coalesce(F.col("_off_" + k), F.lit(0))).alias(k) for k in values])
 
 
 def global_rank(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "position",

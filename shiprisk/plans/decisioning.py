@@ -42,11 +42,13 @@ def backtest(spark: SparkSession, scored_labelled: DataFrame, ledger_dir: str |
         "upgrade_cost", dec.upgrade_cost(F.col("freight_value"), F.col("basket_value"), policy.upgrade_median,
                                          None, policy))
     out = dec.backtest_outcomes(banded, "recommended_action", seed, policy)
+    if "prediction_id" not in out.columns:  # the ids that the exception queue gives the same orders
+        model = F.col("model_version") if "model_version" in out.columns else F.lit(None).cast("string")
+        out = out.withColumn("prediction_id", dec.prediction_key(model))
     ts = F.col("handoff_ts") if "handoff_ts" in out.columns else F.current_timestamp()
     actions = out.select(
         F.lit("action").alias("record_type"), ts.alias("record_ts"), "order_id",
-        F.sha2(F.concat_ws("|", F.lit("prediction"), "order_id"), 256).alias("prediction_id"),
-        F.sha2(F.concat_ws("|", F.lit("decision"), "order_id", F.lit(policy.version)), 256).alias("decision_id"),
+        "prediction_id", dec.decision_key(policy).alias("decision_id"),
         F.sha2(F.concat_ws("|", F.lit("action"), "order_id", F.lit(policy.version), F.lit(seed)), 256).alias("action_id"),
         F.lit("backtest").alias("model_version"), F.lit(policy.version).alias("policy_version"),
         "promise_miss_probability", "policy_band", "recommended_action", F.col("action").alias("action_type"),

@@ -11,6 +11,7 @@ from shiprisk.operators import splits
 from shiprisk.plans.context import Marketplace
 from shiprisk.session import run_dir
 from shiprisk.sources.positions import with_row_numbers
+from shiprisk.sources.tables import table_path
 
 DEFAULT_NOW = "2023-07-01 00:00:00"
 # Offline test-set average precision of the deployed model, the reference point of the AP alarm.
@@ -77,7 +78,8 @@ def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required-field presence and null drift features per log row."""
-    return mon.log_completeness(read_log(spark, tables_dir))
+    stored = spark.read.parquet(table_path(tables_dir, "prediction_log")).columns
+    return mon.log_completeness(read_log(spark, tables_dir), stored)
 
 
 def release_labels(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -98,8 +100,10 @@ def release_and_evaluate_labels(spark: SparkSession, tables_dir: str, now: str =
         .write.mode("overwrite").parquet(f"{out}/prediction_log")
     mon.release_counts(flagged).write.mode("overwrite").parquet(f"{out}/release_counts")
     stored = spark.read.parquet(f"{out}/prediction_log").withColumn("released", F.col("label_released"))
-    q = mon.group_quality(mon.evaluable(stored), "model_version")
-    return q.select("model_version", F.col("n").alias("n_evaluable"), "positive_rate", "brier",
+    models = stored.select("model_version").distinct().unionByName(
+        spark.range(1).select(F.lit("overall").alias("model_version")))
+    q = models.join(mon.group_quality(mon.evaluable(stored), "model_version"), "model_version", "left")
+    return q.select("model_version", F.coalesce("n", F.lit(0)).alias("n_evaluable"), "positive_rate", "brier",
                     F.col("ap").alias("average_precision"))
 
 
@@ -171,7 +175,7 @@ def freeze_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promotion_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Challenger versus champion on AP, Brier and ECE, with the first failing reason."""
-    return mon.promotion_gate(labelled_log(spark, tables_dir))
+    return mon.promotion_gate(labelled_log(spark, tables_dir), Marketplace(spark, tables_dir).table("prediction_log"))
 
 
 def univariate_screen(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

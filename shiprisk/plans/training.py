@@ -47,8 +47,9 @@ def train_model(spark: SparkSession, data: DataFrame, out_dir: str, params: mdl.
     """Fit, calibrate, evaluate and save a model from split feature rows; returns its metadata."""
     train, valid = data.where("part = 'train'"), data.where("part = 'valid'")
     test = data.where("part = 'test'")
-    model = mdl.fit_classifier(train, valid, params)
+    # The rows that set the cutoffs stay out of fitting, early stopping included.
     cal_rows, cut_rows = _calibration_rows(valid)
+    model = mdl.fit_classifier(train, cal_rows, params)
     calibrator = mdl.fit_calibrator(model, cal_rows)
     version = version or f"gbt-{uuid.uuid4().hex[:12]}"
     metrics = mdl.evaluate(mdl.score(model, calibrator, test, version))
@@ -295,9 +296,9 @@ def lift_matrix(spark: SparkSession, tables_dir: str, model_path: str | None = N
                           ["promise_miss", "late_3", "late_7"])
 
 
-def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str = "baseline", n: int = 2000,
+def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str = "baseline", n: int | None = None,
                           seed: int = 42, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score the earliest replay orders under a scenario and write the prediction log.
+    """Score the replay orders (only the earliest ``n``, if given) under a scenario and write the prediction log.
 
     Drift scenarios inflate seller late rates or distance on a seeded 30 % of the replayed rows before
     scoring; 'bad_canary' gives the challenger bucket the inverted score. Labels are held until their
@@ -306,8 +307,10 @@ def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str =
     m = Marketplace(spark, tables_dir)
     model, cal, meta = _model_for(spark, tables_dir, model_path)
     data = split_features(m)
-    picked = splits.earliest_events(data.where("part = 'replay'"), n, seed).select("order_id")
-    rows = data.join(picked, "order_id").join(m.labelled.select("order_id", "delivered_ts"), "order_id", "left")
+    replay = data.where("part = 'replay'")
+    if n is not None:
+        replay = replay.join(splits.earliest_events(replay, n, seed).select("order_id"), "order_id")
+    rows = replay.join(m.labelled.select("order_id", "delivered_ts"), "order_id", "left")
     if scenario.startswith("drift_"):
         from shiprisk.functions.hashing import keyed_uniform
         hit = keyed_uniform("replay-drift", seed, "order_id") < 0.3

@@ -12,7 +12,7 @@ from shiprisk.functions.clocks import days_between
 from shiprisk.functions.text import clean_category
 from shiprisk.operators import features as feat
 from shiprisk.operators import history, labels, orders
-from shiprisk.plans import sqlparts as q
+from shiprisk.operators.running import exact_quantiles
 from shiprisk.plans.context import Marketplace
 from shiprisk.session import prepare_session, run_dir, shared_dir
 from shiprisk.sources.schemas import RAW_TABLES
@@ -36,17 +36,16 @@ def ingest_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     out = (out_dir or f"{shared_dir(spark)}/shiprisk/staged/{key}").rstrip("/")
     staged = stage_tables(read_raw_tables(spark, tables_dir))
+    empty = [name for name, df in staged.items() if df.isEmpty()]
+    if empty:  # before anything of the last load is replaced
+        raise EmptyTableError(f"empty tables: {empty}")
     for name, df in staged.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in staged}
-    report = reduce(DataFrame.unionByName, [
+    return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count"))
         for name, df in written.items()])
-    empty = [r["table_name"] for r in report.where("row_count = 0").select("table_name").collect()]
-    if empty:
-        raise EmptyTableError(f"empty tables: {empty}")
-    return report
 
 
 def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,6 +203,29 @@ def seller_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.seller_spend(Marketplace(spark, tables_dir).events)
 
 
+def observed_miss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each order's seller had missed promises, by outcomes known at the order's prediction clock."""
+    found = history.trailing_stats(Marketplace(spark, tables_dir).events, ["seller_id"], "prediction_ts", label="promise_miss",
+                                   observed="delivered_ts", observed_windows=(30, 90))
+    return found.select("order_id", *[F.col(f"obs{part}_{w}").alias(f"seller_miss_obs_{part}_{w}d")
+                                      for part in ("count", "rate") for w in (30, 90)])
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed promises of each seller: their share, the order value they touched, median days late, late hand-overs."""
+    m = Marketplace(spark, tables_dir).materialized()
+    limits = orders.handoff_clocks(m.labelled, m.baskets).select("order_id", "limit_miss")
+    rows = m.events.join(limits, "order_id").withColumn("days_late", days_between("delivered_ts", "promise_ts"))
+    missed = F.col("promise_miss") == 1
+    median = exact_quantiles(rows.where(missed).select("seller_id", "days_late"), "days_late", [0.5], by=["seller_id"])
+    scores = rows.groupBy("seller_id").agg(
+        F.count("*").alias("orders"), F.count_if(missed).alias("misses"), F.avg(missed.cast("double")).alias("miss_rate"),
+        F.coalesce(F.sum(F.when(missed, F.col("order_basket"))), F.lit(0.0)).alias("missed_value"),
+        F.avg("limit_miss").alias("limit_miss_rate"))
+    return scores.join(median.select("seller_id", F.col("value").alias("median_days_late")), "seller_id", "left").select(
+        "seller_id", "orders", "misses", "miss_rate", "missed_value", "median_days_late", "limit_miss_rate")
+
+
 def customer_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyer prior order counts (30, 90 days) and observed slow-delivery rate (90 days)."""
     return history.customer_history(Marketplace(spark, tables_dir).events)
@@ -217,7 +239,7 @@ def category_history_features(spark: SparkSession, tables_dir: str) -> DataFrame
 def route_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promise-miss history on the prediction clock by seller, buyer, category, state pair and
     seller-destination, plus the seller ship-limit miss rate."""
-    m = Marketplace(spark, tables_dir)
+    m = Marketplace(spark, tables_dir).materialized()
     clocks = orders.handoff_clocks(m.labelled, m.baskets).select("order_id", "limit_miss")
     states = m.geography.select("order_id", "customer_state", "seller_state")
     ev = m.events.join(states, "order_id", "left").join(clocks, "order_id", "left")

@@ -152,6 +152,30 @@ FROM events e LEFT JOIN events p ON p.seller_id = e.seller_id AND p.t < e.t AND
 GROUP BY e.order_id
 """
 
+OBSERVED_MISS_HISTORY_SQL = f"""
+WITH {EVENTS}, e AS (SELECT v.order_id, v.seller_id, l.prediction_ts AS clock, l.delivered_ts, l.promise_miss
+                     FROM events v JOIN labelled l ON l.order_id = v.order_id)
+SELECT e.order_id,
+  CAST(count(p.order_id) FILTER (WHERE p.clock >= e.clock - INTERVAL 30 DAY) AS DOUBLE) AS seller_miss_obs_count_30d,
+  CAST(count(p.order_id) AS DOUBLE) AS seller_miss_obs_count_90d,
+  coalesce(avg(p.promise_miss) FILTER (WHERE p.clock >= e.clock - INTERVAL 30 DAY), 0.0) AS seller_miss_obs_rate_30d,
+  coalesce(avg(p.promise_miss), 0.0) AS seller_miss_obs_rate_90d
+FROM e LEFT JOIN e p ON p.seller_id = e.seller_id AND p.clock < e.clock AND p.clock >= e.clock - INTERVAL 90 DAY AND p.delivered_ts < e.clock
+GROUP BY e.order_id
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH {EVENTS}, e AS (
+  SELECT v.order_id, v.seller_id, l.promise_miss, {days('l.delivered_ts', 'l.promise_ts')} AS days_late,
+    CASE WHEN b.ship_limit IS NOT NULL AND l.handoff_ts > b.ship_limit THEN 1.0 ELSE 0.0 END AS limit_miss,
+    (SELECT sum(price) FROM basket_lines x WHERE x.order_id = v.order_id) AS value
+  FROM events v JOIN labelled l ON l.order_id = v.order_id JOIN baskets b ON b.order_id = v.order_id)
+SELECT seller_id, count(*) AS orders, count(*) FILTER (WHERE promise_miss = 1) AS misses, avg(promise_miss) AS miss_rate,
+  coalesce(sum(value) FILTER (WHERE promise_miss = 1), 0.0) AS missed_value,
+  median(days_late) FILTER (WHERE promise_miss = 1) AS median_days_late, avg(limit_miss) AS limit_miss_rate
+FROM e GROUP BY seller_id
+"""
+
 CUSTOMER_HISTORY_FEATURES_SQL = f"""
 WITH {EVENTS}, w AS ({_window_sql('customer_id', (30, 90), (90,))})
 SELECT order_id, c30 AS customer_order_count_30d, c90 AS customer_order_count_90d, r90 AS customer_late_rate_90d

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger with its declared schema; a missing ledger is an empty one."""
     try:
         return spark.read.schema(LEDGER_RECORDS).parquet(path)
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_RECORDS)
 
 

@@ -8,7 +8,6 @@ scheduled run and a test run the same code path.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,17 +161,17 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
     req = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
     checked = serving.validate_requests(req).where("valid")
     hydrated = serving.hydrate_requests(checked, state, F.col("received_at"))
-    features = serving.assemble_requests(hydrated).join(
-        hydrated.select("request_id", "received_at", "stale"), "request_id")
+    features = serving.assemble_requests(hydrated, keep=("received_at", "stale"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = mdl.score(model, cal, batch, meta["model_version"])
         scored = scored.withColumn("p1_score_threshold", F.lit(meta["p1_score_threshold"])).withColumn(
             "p2_score_threshold", F.lit(meta["p2_score_threshold"])).withColumn(
-            "seller_state", F.col("seller_state_primary"))
+            "seller_state", F.col("seller_state_primary")).withColumn(
+            "prediction_id", F.sha2(F.concat_ws("|", F.lit("prediction"), "request_id"), 256))
         queue = dec.exception_queue(scored)
         preds = scored.select(F.lit("prediction").alias("record_type"), F.col("received_at").alias("record_ts"),
-                              "order_id", F.sha2(F.concat_ws("|", F.lit("prediction"), "request_id"), 256).alias("prediction_id"),
+                              "order_id", "prediction_id",
                               "model_version", "promise_miss_probability")
         decs = dec.decision_records(queue, F.col("received_at"))
         recs = preds.unionByName(decs, allowMissingColumns=True)
@@ -186,7 +185,3 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
 
 def read_ledger_batches(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(f"{ledger_dir}/batch=*")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

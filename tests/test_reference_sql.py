@@ -19,6 +19,8 @@ CASES = [
     (warehouse, warehouse_sql, "payment_summary", ["order_id"]),
     (warehouse, warehouse_sql, "seller_history_features", ["order_id"]),
     (warehouse, warehouse_sql, "seller_spend_history", ["order_id"]),
+    (warehouse, warehouse_sql, "observed_miss_history", ["order_id"]),
+    (warehouse, warehouse_sql, "seller_scorecard", ["seller_id"]),
     (warehouse, warehouse_sql, "customer_history_features", ["order_id"]),
     (warehouse, warehouse_sql, "category_history_features", ["order_id"]),
     (warehouse, warehouse_sql, "lateness_targets", ["order_id"]),
