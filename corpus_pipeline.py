@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiprisk.llm import mixing, pieces, quality_rules, simhash, toxicity
 from shiprisk.llm.queries import piece_model, read
@@ -21,9 +22,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates, once if its row is repeated.
+
+    An id and a hash of the text name a document, so texts that share an id, or have none, are told apart.
+    """
+    named = docs.withColumn("_name", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = simhash.near_duplicates(named, key="_name")
+    first = groups.where("_name = component_id").groupBy("_name").agg(F.count("*").alias("n")).checkpoint()
+    once = named.join(first.where("n = 1"), "_name", "left_semi")
+    repeated = named.join(first.where("n > 1"), "_name", "left_semi").dropDuplicates(["_name"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Every link with ``low``, the smallest of its node ``a`` and that node's neighbours.
 
-    The minimum is summed up per task before it is shuffled, and joined back, so that a node with very
-    many neighbours is no single task's work.
+    The minimum is summed up per task before it is shuffled, then written and joined back. Spark splits a
+    join of two written sides by itself where a node has very many neighbours.
     """
-    low = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    low = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")).checkpoint()
     return links.join(low, "a")

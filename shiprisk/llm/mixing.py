@@ -76,9 +76,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
         round(targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] / BLOCK_WORDS)).alias("seats")))
     known = targets.join(blocks.select(F.col("party").alias("place"), F.col("blocks").alias("seats")), "place", "left")
     shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
+    # Documents without words give nothing to a shard, whatever their number, so each stands alone.
     placed = sizes.join(known.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).withColumn(
-        "shard", F.pmod(F.xxhash64("key", F.lit(seed)), shards))
-    per_shard = placed.groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.max("seats").alias("seats"))
+        "shard", F.when(F.col("size") > 0, F.pmod(F.xxhash64("key", F.lit(seed)), shards)).otherwise(F.xxhash64("key")))
+    per_shard = placed.where("size > 0").groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.max("seats").alias("seats"))
     quotas = apportion(per_shard.select(F.col("place").alias("team"), F.col("shard").alias("party"),
                                         F.col("shard_size").cast("double").alias("votes"), "seats"))
     in_shard = Window.partitionBy("place", "shard")

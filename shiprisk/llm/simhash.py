@@ -120,5 +120,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str
     lowest = linked.groupBy("root").agg(F.min("first_key").alias("lowest"))
     names = linked.join(lowest, "root").select(F.col("node").alias("print"), "lowest")
     named = entries.join(names, "print", "left").select("print", F.coalesce("lowest", "first_key").alias("component_id"))
+    # Written, so that Spark can split the join where very many documents share a fingerprint.
+    named = named.checkpoint()
     return found.join(named, "print").select(
         key, F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
