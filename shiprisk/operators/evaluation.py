@@ -163,11 +163,11 @@ def univariate_screen(rows: DataFrame, candidates: list[str], k: int = 20) -> Da
         "rank", F.row_number().over(Window.orderBy(F.col("ap").desc(), F.col("feature").asc())).cast("int"))
 
 
-def lift_matrix(rows: DataFrame, scores: list[str], labels: list[str], capacities=(0.025, 0.05, 0.10, 0.20),
-                min_class: int = 5) -> DataFrame:
+def lift_matrix(rows: DataFrame, scores: list[str], labels: list[str],
+                capacities=(0.025, 0.05, 0.10, 0.20)) -> DataFrame:
     """For each score x label: base rate, AP, ROC AUC, and precision, recall and lift at each capacity.
 
-    Metrics are null when a class has fewer than ``min_class`` rows.
+    Metrics are null when only one class is present; ``n`` and ``positives`` tell how far to trust the others.
     """
     pairs = [F.struct(F.lit(s).alias("score"), F.lit(lab).alias("label"), F.col(s).cast("double").alias("p"),
                       F.col(lab).cast("long").alias("y")) for s in scores for lab in labels]
@@ -178,7 +178,7 @@ def lift_matrix(rows: DataFrame, scores: list[str], labels: list[str], capacitie
     cap = capacity_table(long, by, [F.col("order_id")], capacities)
     base = long.groupBy(*by).agg(F.avg("y").alias("base_rate"))
     out = cap.join(rk, by).join(base, by)
-    ok = (F.col("positives") >= min_class) & ((F.col("n") - F.col("positives")) >= min_class)
+    ok = (F.col("positives") > 0) & (F.col("positives") < F.col("n"))
     return out.select(
         *by, "capacity", "n", "positives", "base_rate",
         F.when(ok, F.col("ap")).alias("ap"), F.when(ok, F.col("roc_auc")).alias("roc_auc"),

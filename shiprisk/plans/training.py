@@ -252,34 +252,38 @@ def feature_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4)
     return spark.createDataFrame(mdl.in_parallel(variant, list(ABLATIONS), parallelism))
 
 
-def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 21, 30), min_rows: int = 200,
-                    min_pos: int = 20, parallelism: int = 4) -> DataFrame:
+def cohort_training(spark: SparkSession, tables_dir: str, cuts=(7, 10, 14, 18, 21, 30),
+                    parallelism: int = 4) -> DataFrame:
     """Short-promise model versus the all-orders model on short and long horizon cohorts.
 
-    Splits first, then filters by horizon. A cohort with too few rows or positives is reported with
-    null metrics instead of being fitted or scored.
+    Splits first, then filters by horizon. A short-promise model is fitted wherever its orders have both
+    outcomes, else its metrics are null. ``train_rows`` and ``train_misses`` tell what each model learnt from.
     """
     data = split_features(Marketplace(spark, tables_dir))
     train, valid, test = (data.where(f"part = '{p}'") for p in ("train", "valid", "test"))
     full = mdl.fit_classifier(train, valid)
+    sizes = F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("promise_miss"), F.lit(0)).cast("long").alias("misses")
+    all_sizes = train.agg(*sizes).first()
     h = F.col("estimated_delivery_horizon_days")
 
     def at_cut(cut) -> list[dict]:
         tr_short = train.where(h <= cut)
-        c = tr_short.agg(F.count(F.lit(1)).alias("n"), F.sum("promise_miss").alias("pos")).first()
-        short = mdl.fit_classifier(tr_short, valid.where(h <= cut)) if c["n"] >= min_rows and (c["pos"] or 0) >= min_pos else None
+        short_sizes = tr_short.agg(*sizes).first()
+        short = mdl.fit_classifier(tr_short, valid.where(h <= cut)) if 0 < short_sizes["misses"] < short_sizes["n"] else None
         out = []
         for cohort, cond in (("short", h <= cut), ("long", h > cut)):
             rows = test.where(cond)
             n = rows.count()
-            for name, model in (("all_orders", full), ("short_promise", short)):
+            for name, model, learnt in (("all_orders", full, all_sizes), ("short_promise", short, short_sizes)):
                 r = mdl.evaluate(mdl.raw_scores(model, rows), score_col="raw_p") if model is not None and n else {}
                 out.append({"cut_days": float(cut), "cohort": cohort, "model": name, "test_rows": n,
+                            "train_rows": learnt["n"], "train_misses": learnt["misses"],
                             "ap": r.get("ap"), "roc_auc": r.get("roc_auc")})
         return out
 
     out = [row for rows in mdl.in_parallel(at_cut, list(cuts), parallelism) for row in rows]
-    return spark.createDataFrame(out, "cut_days double, cohort string, model string, test_rows long, ap double, roc_auc double")
+    return spark.createDataFrame(out, "cut_days double, cohort string, model string, train_rows long, train_misses long, "
+                                      "test_rows long, ap double, roc_auc double")
 
 
 def lift_matrix(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shiprisk.operators import decisions, history, monitoring, serving
+from shiprisk.operators import decisions, evaluation, history, monitoring, serving
 from shiprisk.plans import monitoring as jobs
+from shiprisk.plans import training
 from shiprisk.plans.context import Marketplace
 from shiprisk.sources.ledger import read_ledger
 
@@ -76,3 +77,31 @@ def test_only_a_missing_ledger_is_empty(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_ledger(spark, f"{tmp_path}/broken").count()
+
+
+def test_actions_are_ranked_by_net_value_without_a_shuffle(spark):
+    banded = spark.createDataFrame([("a", 0.8, 200.0, True, 3.0), ("b", 0.0, 50.0, False, 9.0)],
+                                   "order_id string, promise_miss_probability double, basket_value double, "
+                                   "upgrade_eligible boolean, upgrade_cost double")
+    values = decisions.action_values(banded)
+    got = {o: [(r["action"], round(r["net_value"], 9)) for r in sorted(values.collect(), key=lambda r: r["rank"]) if r["order_id"] == o]
+           for o in "ab"}
+    # Losses are 30 and 15; order b gains nothing, so equal values go by name, last first.
+    assert got["a"] == [("REMAINING_LEG_UPGRADE", 5.4), ("AT_RISK_NOTICE", 3.8), ("LATE_NOTICE", 2.6), ("NO_ACTION", 0.0)]
+    assert got["b"] == [("REMAINING_LEG_UPGRADE", 0.0), ("NO_ACTION", 0.0), ("LATE_NOTICE", -1.0), ("AT_RISK_NOTICE", -1.0)]
+    assert "Exchange" not in values._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lift_is_given_for_a_single_positive(spark):
+    rows = spark.createDataFrame([(str(i), i / 10, int(i == 9), 0) for i in range(10)], "order_id string, s double, late int, never int")
+    got = {r["label"]: r for r in evaluation.lift_matrix(rows, ["s"], ["late", "never"], capacities=(0.1,)).collect()}
+    assert (got["late"]["ap"], got["late"]["roc_auc"], got["late"]["precision"], got["late"]["lift"]) == (1.0, 1.0, 1.0, pytest.approx(10.0))
+    assert got["never"]["ap"] is None and got["never"]["lift"] is None
+
+
+def test_small_cohorts_are_fitted_and_counted(spark, sf001):
+    rows = training.cohort_training(spark, sf001, cuts=(18,)).collect()
+    by_model = {r["model"]: r for r in rows if r["cohort"] == "short"}
+    assert len(rows) == 4 and by_model["short_promise"]["train_rows"] < by_model["all_orders"]["train_rows"]
+    learnt = by_model["short_promise"]
+    assert 0 < learnt["train_misses"] < learnt["train_rows"] and learnt["test_rows"] > 0 and learnt["roc_auc"] is not None
