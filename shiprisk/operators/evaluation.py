@@ -134,14 +134,17 @@ def bootstrap_intervals(rows: DataFrame, by: list[str], row_key: str, replicates
     """Mean and 2.5 / 97.5 percentiles of AP, ROC AUC and Brier over Poisson bootstrap replicates.
 
     Every row gets an independent Poisson(1) count per replicate from a keyed draw, so replicates are
-    reproducible and independent of partitioning. Replicates with one class are skipped.
+    reproducible and independent of partitioning. Replicates with one class are skipped. Scores are ranked
+    to four decimals: counts are summed per replicate and rounded score before anything is shuffled.
     """
     from shiprisk.functions.hashing import keyed_uniform
     reps = rows.select(*by, row_key, "y", "p", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
     reps = reps.withColumn("w", poisson1(keyed_uniform("bootstrap", seed, F.col(row_key), F.col("rep")))).where("w > 0")
     keys = [*by, "rep"]
-    rk = ranking_metrics(reps, keys, weight=F.col("w").cast("long"))
-    br = reps.groupBy(*keys).agg((F.sum(F.col("w") * (F.col("p") - F.col("y")) ** 2) / F.sum("w")).alias("brier"))
+    cells = reps.withColumn("error", F.col("w") * (F.col("p") - F.col("y")) ** 2).withColumn("p", F.round("p", 4)).groupBy(
+        *keys, "y", "p").agg(F.sum("w").cast("long").alias("w"), F.sum("error").alias("error")).checkpoint()
+    rk = ranking_metrics(cells, keys, weight=F.col("w"))
+    br = cells.groupBy(*keys).agg((F.sum("error") / F.sum("w")).alias("brier"))
     m = rk.join(br, keys).where(F.col("roc_auc").isNotNull())
     long = m.select(*keys, F.inline(F.array(
         F.struct(F.lit("ap").alias("metric"), F.col("ap").alias("v")),
@@ -243,3 +246,23 @@ def regression_report(df: DataFrame, target: str, pred: str, naive: str) -> Data
     return agg.withColumn("_k", F.lit(0)).join(med.withColumn("_k", F.lit(0)), "_k", "left").select(
         "n", "mae", "rmse", r2("_mse").alias("r2"), "naive_mae", "naive_rmse", r2("_nmse").alias("naive_r2"),
         "correlation", "target_mean", "target_median", "target_std", "sign_match", "within_3d", "within_7d")
+
+
+def segment_gate(rows: DataFrame, champion: str | None, challenger: str | None, min_rows: int = 200,
+                 ap_drop: float = 0.05) -> DataFrame:
+    """Average precision of two models per segment, and whether the challenger is clearly worse there.
+
+    ``rows`` has ``dimension``, ``segment``, ``model_version``, ``y`` and ``p``. A segment fails only if both
+    models have ``min_rows`` rows in it.
+    """
+    by_model = ranking_metrics(rows, ["dimension", "segment", "model_version"])
+
+    def of(model: str | None, column: str) -> Column:
+        return F.max(F.when(F.col("model_version") == F.lit(model), F.col(column)))
+
+    out = by_model.groupBy("dimension", "segment").agg(
+        F.coalesce(of(champion, "n"), F.lit(0)).cast("long").alias("champion_n"),
+        F.coalesce(of(challenger, "n"), F.lit(0)).cast("long").alias("challenger_n"),
+        of(champion, "ap").alias("champion_ap"), of(challenger, "ap").alias("challenger_ap"))
+    worse = F.coalesce(F.col("challenger_ap") < F.col("champion_ap") - ap_drop, F.lit(False))
+    return out.withColumn("failed", (F.least("champion_n", "challenger_n") >= min_rows) & worse)

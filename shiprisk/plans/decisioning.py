@@ -9,7 +9,7 @@ from shiprisk.config import DEFAULT_POLICY, Policy
 from shiprisk.operators import decisions as dec
 from shiprisk.plans.context import Marketplace
 from shiprisk.session import run_dir
-from shiprisk.sources.ledger import ledger_append
+from shiprisk.sources.ledger import ledger_append, read_ledger
 
 
 def decide(spark: SparkSession, scored: DataFrame, ledger_dir: str | None = None, policy: Policy = DEFAULT_POLICY,
@@ -92,3 +92,22 @@ def order_lineage(spark: SparkSession, tables_dir: str, order_ids: DataFrame | N
 def decision_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simulated impact roll-up of the decision ledger per policy version."""
     return dec.impact_rollup(Marketplace(spark, tables_dir).table("ledger_records"))
+
+
+def record_outcomes(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Append the missing outcome record of every simulated action; return the new records.
+
+    ``ledger_dir`` continues the ledger of the tables, which is only read. A second run with the same
+    folder finds nothing to add.
+    """
+    path = ledger_dir or run_dir(spark, "ledger")
+    ledger = Marketplace(spark, tables_dir).table("ledger_records").unionByName(read_ledger(spark, path))
+    new = dec.missing_outcomes(ledger).checkpoint()
+    ledger_append(spark, path, new, order=["action_id"], after=ledger)
+    return new.select("action_id", "order_id", "decision_id", *dec.OUTCOME_FIELDS, F.col("status").alias("note"))
+
+
+def impact_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where interventions pay: simulated value of ledger actions by action, seller and buyer state."""
+    m = Marketplace(spark, tables_dir)
+    return dec.impact_by_segment(m.table("ledger_records"), m.table("purchases"), m.table("basket_lines"), m.table("shoppers"))

@@ -53,3 +53,34 @@ SELECT policy_version, count(*) AS records, count(*) FILTER (WHERE act) AS actio
   round_even(coalesce(sum(simulated_delay_days_avoided) FILTER (WHERE act), 0.0), 4) AS days_avoided
 FROM a GROUP BY policy_version
 """
+
+RECORD_OUTCOMES_SQL = """
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY seq DESC) AS rn FROM ledger_records
+           WHERE record_type = 'action' AND action_id IS NOT NULL)
+SELECT action_id, order_id, decision_id, observed_promise_miss, simulated_promise_miss, observed_days_late,
+  simulated_days_late, simulated_delay_days_avoided, simulated_gross_avoided_loss, simulated_net_value,
+  'simulated_outcome_only' AS note
+FROM a WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM ledger_records o WHERE o.record_type = 'outcome' AND o.action_id = a.action_id)
+"""
+
+
+def _money(c: str) -> str:
+    return f"sum(CASE WHEN {c} IS NULL OR (NOT isfinite({c}) AND NOT isinf({c})) THEN 0 ELSE {c} END)"
+
+
+IMPACT_BY_SEGMENT_SQL = f"""
+WITH a AS (SELECT l.*, {_flag('observed_promise_miss')} AS obs, {_flag('simulated_promise_miss')} AS sim,
+             (SELECT arg_min(seller_id, order_item_id) FROM basket_lines b WHERE b.order_id = l.order_id) AS seller,
+             upper(trim(s.customer_state)) AS state
+           FROM ledger_records l LEFT JOIN purchases p ON l.order_id = p.order_id
+           LEFT JOIN shoppers s ON p.customer_id = s.customer_id WHERE record_type = 'action'),
+d AS (SELECT 'action' AS dimension, action_type AS segment, * FROM a
+      UNION ALL SELECT 'seller', seller, * FROM a UNION ALL SELECT 'customer_state', state, * FROM a)
+SELECT dimension, CASE WHEN trim(segment) <> '' THEN segment ELSE 'UNKNOWN' END AS segment, count(*) AS actions,
+  count(*) FILTER (WHERE action_type IS DISTINCT FROM 'NO_ACTION') AS interventions,
+  count(*) FILTER (WHERE obs) AS observed_late, count(*) FILTER (WHERE obs AND NOT sim) AS moved_on_time,
+  {_money('simulated_cost')} AS spend, {_money('simulated_gross_avoided_loss')} AS saved_loss,
+  {_money('simulated_net_value')} AS net_value
+FROM d GROUP BY ALL
+"""

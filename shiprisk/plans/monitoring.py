@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiprisk.functions.text import clean_category
 from shiprisk.operators import evaluation as ev
 from shiprisk.operators import monitoring as mon
 from shiprisk.operators import splits
@@ -188,3 +189,19 @@ def univariate_screen(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 def stream_counters_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service counters per model over the whole log, computed in batch."""
     return mon.service_counters(read_log(spark, tables_dir))
+
+
+def segment_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer states and categories where the newest model ranks late orders clearly worse than the one before."""
+    m = Marketplace(spark, tables_dir)
+    log = m.table("prediction_log")
+    newest = [r[0] for r in log.select("model_version").where("model_version IS NOT NULL").distinct().orderBy(
+        F.col("model_version").desc()).limit(2).collect()] + [None, None]
+    buyers = m.table("purchases").select("order_id", "customer_id").join(
+        m.table("shoppers").select("customer_id", "customer_state"), "customer_id").select("order_id", "customer_state")
+    rows = ev.scored_rows(log).where(F.col("model_version").isin([x for x in newest if x])).select(
+        "order_id", "model_version", "y", "p").join(buyers, "order_id", "left").join(
+        m.baskets.select("order_id", "primary_category"), "order_id", "left")
+    per = rows.select("model_version", "y", "p", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("dimension"), clean_category(c).alias("segment")) for c in ("customer_state", "primary_category")])))
+    return ev.segment_gate(per, newest[1], newest[0])

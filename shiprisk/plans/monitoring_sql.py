@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shiprisk.plans.sqlparts import EVENTS
+from shiprisk.plans.sqlparts import BASKETS, EVENTS
 
 NOW = "2023-07-01 00:00:00"
 SIX = ("seller_order_count_7d", "seller_order_count_30d", "seller_order_count_90d",
@@ -308,3 +308,25 @@ ORDER BY handoff_ts, (CAST('0x' || substr(sha256('replay-order:42:' || order_id)
   order_id
 LIMIT 2000
 """
+
+SEGMENT_QUALITY_GATE_SQL = f"""
+WITH {BASKETS}, {ROWS},
+m AS (SELECT model_version, row_number() OVER (ORDER BY model_version DESC) AS age
+      FROM (SELECT DISTINCT model_version FROM prediction_log WHERE model_version IS NOT NULL)),
+j AS (SELECT age, y, p, s.customer_state, b.primary_category
+      FROM rows r JOIN m ON r.model_version = m.model_version AND age <= 2
+      LEFT JOIN purchases o ON r.order_id = o.order_id LEFT JOIN shoppers s ON o.customer_id = s.customer_id
+      LEFT JOIN baskets b ON r.order_id = b.order_id),
+long AS (SELECT 'customer_state' AS dimension, coalesce(nullif(lower(trim(customer_state)), ''), 'unknown') AS segment, * FROM j
+         UNION ALL SELECT 'primary_category', coalesce(nullif(lower(trim(primary_category)), ''), 'unknown'), * FROM j),
+d AS (SELECT dimension, segment, age, p, sum(y) AS pos, count(*) AS cnt FROM long GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(cnt) OVER w AS nc FROM d
+      WINDOW w AS (PARTITION BY dimension, segment, age ORDER BY p DESC)),
+ap AS (SELECT dimension, segment, age, CAST(sum(cnt) AS BIGINT) AS n, sum(pos * tp / nc) / nullif(sum(pos), 0) AS ap
+       FROM c GROUP BY ALL),
+g AS (SELECT dimension, segment, coalesce(max(n) FILTER (WHERE age = 2), 0) AS champion_n,
+        coalesce(max(n) FILTER (WHERE age = 1), 0) AS challenger_n,
+        max(ap) FILTER (WHERE age = 2) AS champion_ap, max(ap) FILTER (WHERE age = 1) AS challenger_ap
+      FROM ap GROUP BY ALL)
+SELECT *, champion_n >= 200 AND challenger_n >= 200 AND coalesce(challenger_ap < champion_ap - 0.05, false) AS failed FROM g
+"""

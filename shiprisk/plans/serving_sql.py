@@ -102,3 +102,17 @@ SELECT request_id, len(reasons) = 0 AS valid, reasons,
   coalesce(nullif(lower(trim(primary_category)), ''), 'unknown') AS primary_category
 FROM r
 """
+
+OVERLAY_SERVED_FEATURES_SQL = f"""
+WITH base AS ({SELLER_HISTORY_FEATURES_SQL}),
+used AS (SELECT b.seller_id, b.handoff_ts, l.request_ts,
+           {", ".join(f"CASE WHEN isfinite(l.{c}) OR isinf(l.{c}) THEN l.{c} END AS {c}" for c in SIX)},
+           rank() OVER (PARTITION BY b.seller_id, b.handoff_ts ORDER BY l.request_ts DESC NULLS LAST) AS rk
+         FROM prediction_log l JOIN base b ON l.order_id = b.order_id
+         WHERE l.http_status = 200 AND lower(trim(l.scenario)) = 'baseline'),
+u AS (SELECT seller_id, handoff_ts, {", ".join(f"max({c}) AS {c}" for c in SIX)} FROM used WHERE rk = 1
+      GROUP BY seller_id, handoff_ts)
+SELECT b.order_id, b.seller_id, b.handoff_ts, {", ".join(f"coalesce(u.{c}, b.{c}) AS {c}" for c in SIX)},
+  coalesce({", ".join(f"u.{c}" for c in SIX)}) IS NOT NULL AS updated
+FROM base b LEFT JOIN u ON b.seller_id = u.seller_id AND b.handoff_ts = u.handoff_ts
+"""

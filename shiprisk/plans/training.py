@@ -315,14 +315,16 @@ def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str =
     if n is not None:
         replay = replay.join(splits.earliest_events(replay, n, seed).select("order_id"), "order_id")
     rows = replay.join(m.labelled.select("order_id", "delivered_ts"), "order_id", "left")
+    return _write_replay(rows, model, cal, meta, scenario, seed, out_dir or run_dir(spark, "prediction_log"))
+
+
+def _write_replay(rows: DataFrame, model, cal, meta: dict, scenario: str, seed: int, path: str) -> DataFrame:
+    """Score rows of the time-ordered split under a scenario, write their log and read it back."""
     if scenario.startswith("drift_"):
-        from shiprisk.functions.hashing import keyed_uniform
-        hit = keyed_uniform("replay-drift", seed, "order_id") < 0.3
-        if scenario == "drift_geo":
-            rows = rows.withColumn("geo_distance_km", F.when(hit, F.col("geo_distance_km") * 1.5).otherwise(F.col("geo_distance_km")))
-        else:
-            for c in ("seller_late_rate_7d", "seller_late_rate_30d", "seller_late_rate_90d"):
-                rows = rows.withColumn(c, F.when(hit, F.least(F.lit(1.0), F.col(c) * 1.5)).otherwise(F.col(c)))
+        altered = splits.perturb_features(rows.withColumns({"row_no": F.col("position"), "event_id": F.col("order_id")}),
+                                          scenario, seed=seed).drop("row_no", "perturbed")
+        shifted = [c for c in altered.columns if c != "event_id"]
+        rows = rows.drop(*shifted).join(altered.withColumnRenamed("event_id", "order_id"), "order_id")
     scored = mdl.score(model, cal, rows, meta["model_version"])
     scored = scored.withColumn("champion_p", F.col("promise_miss_probability")).withColumn(
         "champion_version", F.lit(meta["model_version"]))
@@ -333,9 +335,43 @@ def replay_prediction_log(spark: SparkSession, tables_dir: str, scenario: str =
         scored = scored.withColumn("challenger_p", F.lit(None).cast("double")).withColumn(
             "challenger_version", F.lit(None).cast("string"))
     log = mon.prediction_log(scored.drop("promise_miss_probability", "risk_band", "model_version"), scenario, seed)
-    path = out_dir or run_dir(spark, "prediction_log")
     log.write.mode("overwrite").json(path)
-    return spark.read.schema(log.schema).json(path)
+    return rows.sparkSession.read.schema(log.schema).json(path)
+
+
+def drift_drill(spark: SparkSession, tables_dir: str, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """Replay the holdout with true and with shifted features and tell which drift alarms fire.
+
+    Writes one prediction log for each scenario; every altered log is compared with the baseline one.
+    """
+    m = Marketplace(spark, tables_dir)
+    model, cal, meta = _model_for(spark, tables_dir, model_path)
+    rows = split_features(m).where("part = 'replay'").join(m.labelled.select("order_id", "delivered_ts"), "order_id").checkpoint()
+    folder = run_dir(spark, "drift_drill")
+    logs = {s: _write_replay(rows, model, cal, meta, s, seed, f"{folder}/{s}") for s in ("baseline", "drift_geo", "drift_seller_late")}
+    reports = [mon.drift_report(mon.drift_windows(logs["baseline"].unionByName(logs[s]))).select(
+        F.lit(s).alias("scenario"), "feature", F.lit(logs[s].count()).cast("long").alias("events"), "psi", "alarm")
+        for s in logs if s != "baseline"]
+    return reports[0].unionByName(reports[1])
+
+
+def export_replay_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the newest labelled orders, kept out of training, with their features as CSV; return what was written.
+
+    A new export to the same folder replaces the old one.
+    """
+    m = Marketplace(spark, tables_dir).materialized()
+    order = splits.temporal_split(m.events.select("order_id", "handoff_ts").checkpoint())
+    held = feature_rows(m).join(order.where("part = 'replay'").select("order_id"), "order_id", "left_semi").select(
+        "order_id", "handoff_ts", "promise_miss", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    path = out_dir or run_dir(spark, "replay_holdout")
+    # Quotes are doubled and blanks kept, so that any text comes back as it was.
+    layout = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    held.write.mode("overwrite").options(**layout).csv(path)
+    return spark.read.schema(held.schema).options(**layout, multiLine=True).csv(path).select(
+        "order_id", "handoff_ts", "promise_miss", "basket_value", "freight_value", "remaining_to_promise_days",
+        "geo_distance_km", "same_state")
 
 
 def explain_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None, k: int = 10) -> DataFrame:

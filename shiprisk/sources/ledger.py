@@ -20,14 +20,16 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_RECORDS)
 
 
-def ledger_append(spark: SparkSession, path: str, records: DataFrame, order: list[str] | None = None) -> DataFrame:
+def ledger_append(spark: SparkSession, path: str, records: DataFrame, order: list[str] | None = None,
+                  after: DataFrame | None = None) -> DataFrame:
     """Append records after the current last ``seq``; returns the appended rows.
 
     Missing ledger columns are null. ``seq`` continues from the ledger's maximum in the order given by
     ``order`` (default: record type, order id, decision id), assigned by a distributed rank. Files are
-    partitioned by ``record_type`` so that readers of one kind skip the others.
+    partitioned by ``record_type`` so that readers of one kind skip the others. ``after`` is the whole ledger so
+    far, if the folder only holds its continuation.
     """
-    current = read_ledger(spark, path)
+    current = read_ledger(spark, path) if after is None else after
     start = current.agg(F.max("seq")).first()[0]
     start = -1 if start is None else start
     full = records

@@ -153,18 +153,21 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
 
     The serving state is a static table joined to the stream (broadcast when small, checked by
     adaptive execution). Each micro-batch writes its prediction and decision records to the ledger
-    folder of its batch id, with ``seq`` = batch id x 10^9 + rank in the batch, so a replayed batch
-    rewrites the same records with the same sequence numbers.
+    folder of its batch id, with ``seq`` continuing from the batch before, so a replayed batch rewrites
+    the same records with the same sequence numbers. Rejected requests go to ``<ledger_dir>_rejected`` with
+    their reasons.
     """
     from shiprisk.plans.training import load_model
     model, cal, meta = load_model(spark, model_dir)
     req = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
-    checked = serving.validate_requests(req).where("valid")
+    checked = serving.validate_requests(req)
     hydrated = serving.hydrate_requests(checked, state, F.col("received_at"))
-    features = serving.assemble_requests(hydrated, keep=("received_at", "stale"))
+    features = serving.assemble_requests(hydrated, keep=("received_at", "stale", "valid", "reasons"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = mdl.score(model, cal, batch, meta["model_version"])
+        batch.where("NOT valid").select("request_id", "order_id", "received_at", "reasons").write.mode(
+            "overwrite").parquet(f"{ledger_dir}_rejected/batch={batch_id}")
+        scored = mdl.score(model, cal, batch.where("valid").drop("valid", "reasons"), meta["model_version"])
         scored = scored.withColumn("p1_score_threshold", F.lit(meta["p1_score_threshold"])).withColumn(
             "p2_score_threshold", F.lit(meta["p2_score_threshold"])).withColumn(
             "seller_state", F.col("seller_state_primary")).withColumn(
@@ -177,7 +180,9 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
         recs = preds.unionByName(decs, allowMissingColumns=True)
         from shiprisk.operators.running import global_rank
         ranked = global_rank(recs, [F.col("record_type").desc(), F.col("order_id"), F.col("prediction_id")], name="_r")
-        ranked.withColumn("seq", F.col("_r") + F.lit(batch_id * 10**9)).drop("_r") \
+        earlier = [f"{ledger_dir}/batch={v}" for v in _versions(spark, ledger_dir) if v < batch_id]
+        last = spark.read.parquet(*earlier).agg(F.max("seq")).first()[0] if earlier else None
+        ranked.withColumn("seq", F.col("_r") + F.lit(0 if last is None else last + 1)).drop("_r") \
             .write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
 
     _run(features.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write))

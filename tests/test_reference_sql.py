@@ -3,7 +3,7 @@
 import pytest
 
 from shiprisk.plans import decisioning, decisioning_sql, monitoring, monitoring_sql, serving, serving_sql
-from shiprisk.plans import warehouse, warehouse_sql
+from shiprisk.plans import training, training_sql, warehouse, warehouse_sql
 from tests.oracle import check
 
 CASES = [
@@ -59,6 +59,11 @@ CASES = [
     (decisioning, decisioning_sql, "bind_actions", ["seq"]),
     (decisioning, decisioning_sql, "order_lineage", ["seq"]),
     (decisioning, decisioning_sql, "decision_impact_report", ["policy_version"]),
+    (decisioning, decisioning_sql, "record_outcomes", ["action_id"]),
+    (decisioning, decisioning_sql, "impact_by_segment", ["dimension", "segment"]),
+    (serving, serving_sql, "overlay_served_features", ["order_id"]),
+    (monitoring, monitoring_sql, "segment_quality_gate", ["dimension", "segment"]),
+    (training, training_sql, "export_replay_holdout", ["order_id"]),
 ]
 
 
