@@ -380,3 +380,94 @@ def explain_scores(spark: SparkSession, tables_dir: str, model_path: str | None
     model, cal, meta = _model_for(spark, tables_dir, model_path)
     rows = scoring_rows(Marketplace(spark, tables_dir))
     return explain(spark, model, rows, "order_id", run_dir(spark, "explain_trees"), k)
+
+
+CALIBRATION_FOLDS = 3
+MIN_CALIBRATION_ROWS = 30
+
+
+def calibrate_by_folds(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Calibrate without held-out rows: each third of the training orders is scored by a model of the others.
+
+    The models and their calibration maps are saved for :func:`score_by_folds`. With too few orders or one
+    class only, a single uncalibrated model is saved and ``fold`` is null.
+    """
+    rows = split_features(Marketplace(spark, tables_dir)).where("part = 'train'").withColumn(
+        "fold", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(CALIBRATION_FOLDS)).cast("int"))
+    path = out_dir or run_dir(spark, "fold_calibration")
+    size = rows.agg(F.count("*").alias("n"), F.count_if(F.col("promise_miss") == 1).alias("late")).first()
+    columns = ["order_id", "fold", F.col("promise_miss").cast("int").alias("promise_miss"), "raw_score", "promise_miss_probability"]
+    if size["n"] < MIN_CALIBRATION_ROWS or size["late"] in (0, size["n"]):
+        if not size["n"]:
+            return rows.withColumn("raw_score", F.lit(None).cast("double")).withColumn("promise_miss_probability", F.col("raw_score")).select(*columns)
+        model = mdl.fit_classifier(rows, None, mdl.TreeParams(seed=seed))
+        model.write().overwrite().save(f"{path}/0/model")
+        return mdl.raw_scores(model, rows.withColumn("fold", F.lit(None).cast("int")), "raw_score").withColumn(
+            "promise_miss_probability", F.col("raw_score")).select(*columns)
+
+    def fit(fold: int) -> DataFrame:
+        own = rows.where(F.col("fold") == fold)
+        model = mdl.fit_classifier(rows.where(F.col("fold") != fold), None, mdl.TreeParams(seed=seed))
+        calibrator = mdl.fit_calibrator(model, own)
+        model.write().overwrite().save(f"{path}/{fold}/model")
+        calibrator.write().overwrite().save(f"{path}/{fold}/calibrator")
+        return mdl.score(model, calibrator, own, "").withColumnRenamed("raw_p", "raw_score").select(*columns)
+
+    parts = mdl.in_parallel(fit, list(range(CALIBRATION_FOLDS)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def score_by_folds(rows: DataFrame, path: str) -> DataFrame:
+    """New orders with ``promise_miss_probability``, the mean over the calibrated fold models saved in ``path``."""
+    out = rows
+    for fold in range(CALIBRATION_FOLDS):
+        scored = mdl.score(PipelineModel.load(f"{path}/{fold}/model"), IsotonicRegressionModel.load(f"{path}/{fold}/calibrator"), out, "")
+        out = scored.select(*out.columns, F.col("promise_miss_probability").alias(f"_p{fold}"))
+    mean = sum(F.col(f"_p{fold}") for fold in range(CALIBRATION_FOLDS)) / CALIBRATION_FOLDS
+    return out.select(*rows.columns, mean.alias("promise_miss_probability"))
+
+
+def candidate_fault(candidate: dict, champion: dict | None) -> str | None:
+    """Why a candidate is not good enough to be registered, judged by both models' stored test metrics."""
+    old = champion or {}
+
+    def worse(metric: str, by: float) -> bool:
+        return candidate[metric] is not None and old.get(metric) is not None and candidate[metric] > old[metric] + by
+
+    if candidate["test_ap"] is None:
+        return "missing_ap"
+    if old.get("test_ap") is not None and candidate["test_ap"] < old["test_ap"] - 0.01:
+        return "ap_drop"
+    if worse("test_brier", 0.02):
+        return "brier_rise"
+    return "ece_high" if worse("test_ece", 0.02) and candidate["test_ece"] > 0.08 else None
+
+
+def retrain_and_gate(spark: SparkSession, tables_dir: str, reason: str = "monthly") -> DataFrame:
+    """Train a new model, monthly or (``reason`` 'drift') after an alarm, and register it if it is good enough.
+
+    The candidate is saved apart from the models in use, so the champion stays; a registered one has a record
+    with its metrics below ``registered`` in the same folder.
+    """
+    if reason not in ("monthly", "drift"):
+        raise ValueError(f"unknown reason {reason!r}")
+    m = Marketplace(spark, tables_dir)
+    for name in ("prediction_log", "purchases", "basket_lines", "order_payments", "shoppers", "merchants", "product_catalog", "geo_points"):
+        if m.table(name).isEmpty():
+            raise ValueError(f"table {name} is empty")
+    alarm = not mon.drift_report(mon.drift_windows(m.table("prediction_log"))).where("alarm").isEmpty()
+    path = latest_model_path(spark, tables_dir)
+    champion = load_model(spark, path)[2] if path else None
+    candidate, fault = None, None
+    if alarm or reason == "monthly":
+        folder = f"{shared_dir(spark)}/shiprisk/candidates/{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}"
+        candidate = train_model(spark, split_features(m), f"{folder}/{uuid.uuid4().hex}")
+        fault = candidate_fault(candidate, champion)
+        if fault is None:
+            spark.createDataFrame([candidate]).write.json(f"{folder}/registered/{candidate['model_version']}")
+    new, old = candidate or {}, champion or {}
+    return spark.createDataFrame(
+        [(alarm, new.get("model_version"), *[x.get(f"test_{k}") for k in ("ap", "brier", "ece") for x in (new, old)],
+          fault, candidate is not None and fault is None)],
+        "drift_alarm boolean, candidate_version string, candidate_ap double, champion_ap double, candidate_brier double, "
+        "champion_brier double, candidate_ece double, champion_ece double, gate_reason string, registered boolean")

@@ -90,3 +90,46 @@ def test_drill_shifts_only_its_own_features(spark, sf001):
     assert shifted and all(f == "geo_distance_km" if s == "drift_geo" else f.startswith("seller_late_rate") for s, f in shifted)
     held = training.export_replay_holdout(spark, sf001).count()
     assert {r["events"] for r in got} == {held}
+
+
+def test_fold_calibration_keeps_each_folds_mean(spark, sf001, tmp_path):
+    got = training.calibrate_by_folds(spark, sf001, str(tmp_path / "folds")).checkpoint()
+    for r in got.groupBy("fold").agg(F.avg("promise_miss").alias("y"), F.avg("promise_miss_probability").alias("p")).collect():
+        assert r["p"] == pytest.approx(r["y"], abs=1e-9)
+    one_value = got.groupBy("fold", "raw_score").agg((F.max("promise_miss_probability") - F.min("promise_miss_probability")).alias("d"))
+    assert one_value.where("d > 1e-12").isEmpty()
+    rows = training.scoring_rows(Marketplace(spark, sf001)).limit(5)
+    assert training.score_by_folds(rows, str(tmp_path / "folds")).where("promise_miss_probability BETWEEN 0 AND 1").count() == 5
+
+
+def test_retraining_leaves_the_champion(spark, sf001):
+    champion = training.current_model_path(spark, sf001)
+    got = training.retrain_and_gate(spark, sf001).first()
+    assert got["registered"] and got["candidate_ap"] == pytest.approx(got["champion_ap"], abs=0.01)
+    assert training.current_model_path(spark, sf001) == champion
+
+
+def test_candidate_faults():
+    good = {"test_ap": 0.5, "test_brier": 0.1, "test_ece": 0.05}
+    assert training.candidate_fault(good, None) is None and training.candidate_fault(good, good) is None
+    assert training.candidate_fault(good | {"test_ap": None}, None) == "missing_ap"
+    assert training.candidate_fault(good | {"test_ap": 0.48}, good) == "ap_drop"
+    assert training.candidate_fault(good | {"test_brier": 0.13}, good) == "brier_rise"
+    assert training.candidate_fault(good | {"test_ece": 0.09}, good) == "ece_high"
+
+
+def test_streamed_decisions_follow_their_predictions(spark, sf001, tmp_path):
+    from shiprisk.streaming import jobs
+    requests = Marketplace(spark, sf001).table("scoring_requests")
+    for part in range(2):  # two arrivals
+        requests.where(F.pmod(F.xxhash64("request_id"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    state = serving_jobs.materialize_seller_features(spark, sf001)
+    jobs.decisions(spark, str(tmp_path / "in"), state, training.current_model_path(spark, sf001), str(tmp_path / "state"),
+                   str(tmp_path / "ledger"))
+    records = jobs.read_ledger_batches(spark, str(tmp_path / "ledger")).checkpoint()
+    made, decided = (records.where(F.col("record_type") == t) for t in ("prediction", "decision"))
+    valid = serving.validate_requests(requests).where("valid").count()
+    assert made.count() == decided.count() == decided.join(made, "prediction_id").count() == valid > 0
+    assert records.agg(F.count_distinct("seq"), F.max("seq") + 1).first() == (2 * valid, 2 * valid)
+    rejected = spark.read.parquet(str(tmp_path / "ledger_rejected/batch=*"))
+    assert rejected.count() == requests.count() - valid and rejected.where("size(reasons) = 0").isEmpty()
