@@ -35,8 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The texts that the mix takes, repeated or cut as its quotas ask."""
-    return mixing.take_words(docs, mixing.mix_sources(docs))
+    """The texts that the mix takes, repeated or cut as its quotas ask.
+
+    An id, a source and a hash of the text name a document, so texts that share an id, or have none, are told apart.
+    """
+    named = docs.withColumn("_name", F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")))
+    return mixing.take_words(named, mixing.mix_sources(named, key="_name"), key="_name").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

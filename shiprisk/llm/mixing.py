@@ -98,10 +98,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 def take_words(docs: DataFrame, mixed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents as mixed: one row for each pass over a text, the last cut after the words it still gives.
 
-    All columns stay; ``n_chars``, if there, follows the text. Rows that share a key are taken alike.
+    All columns stay; ``n_chars``, if there, follows the text. ``key``, which may be null, names one row or equal
+    rows; what equal rows give is taken from one of them.
     """
-    taken = mixed.where("taken > 0").groupBy(F.col(key).alias("_key")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    rows = docs.join(taken, docs[key] == F.col("_key")).withColumn(
+    taken = mixed.groupBy(F.col(key).alias("_key")).agg(
+        F.max("size").alias("_size"), F.sum("taken").alias("_taken"), F.count("*").alias("_rows")).where("_taken > 0")
+    found = docs.join(taken, docs[key].eqNullSafe(F.col("_key")))
+    rows = found.where("_rows = 1").unionByName(found.where("_rows > 1").dropDuplicates(["_key"])).withColumn(
         "_left", F.explode(F.sequence(F.col("_taken"), F.lit(1), -F.col("_size"))))
     pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = F.when(F.col("_left") < F.col("_size"), F.array_join(F.slice(pieces, 1, F.col("_left").cast("int")), "")).otherwise(F.col(text))

@@ -2,11 +2,14 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from shiprisk.llm import mixing
 from shiprisk.llm.learn import labelled_sample
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,6 +32,26 @@ def test_one_document_of_each_group_stays(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
+def test_mix_tells_texts_without_an_own_id_apart(spark):
+    rng, rows = random.Random(3), []
+    # Made-up texts, each with a first word of its own: a third without an id, the others four to an id, and a repeated row.
+    for i in range(300):
+        rows.append((i // 4 if i % 3 else None, f"t{i} {made_text(rng, rng.randint(5, 200))}", "en", "ab"[i % 2], 0))
+    rows += [rows[7]] * 5
+    docs = spark.createDataFrame(rows, COLUMNS)
+    target = {"ab"[r["doc_id"]]: r["target"] for r in mixing.mix_sources(
+        docs.withColumn("doc_id", F.when(F.col("source") == "a", 0).otherwise(1))).collect()}
+    whole = {t.split()[0]: (i, t, s) for i, t, _, s, _ in rows}
+    taken, cut = Counter(), 0
+    for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect():
+        i, text, source = whole[r["text"].split()[0]]
+        assert (r["doc_id"], r["source"], r["n_chars"]) == (i, source, len(r["text"])) and text.startswith(r["text"])
+        taken[source] += len(r["text"].split())
+        cut += r["text"] != text
+    # Each source is one shard here, so only one text of each can be cut.
+    assert cut <= 2 and all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in "ab")
+
+
 def test_sample_stays_within_its_bound(spark):
     docs = spark.createDataFrame([(1, f"t{i}") for i in range(500)] + [(i, "x") for i in range(2, 40)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1)] * 300 + [(i, i % 2) for i in range(2, 40)], "doc_id long, toxic int")
