@@ -1,6 +1,7 @@
 """License scans: MinHash bands over overlapping text windows retrieve license templates, exact containment decides.
 
-Texts and templates are lower-cased words without outer signs, in shingles of ``SHINGLE`` words. A window has
+Texts and templates are lower-cased words without outer signs, in shingles of ``SHINGLE`` words; words of signs
+only are left out, so that comment marks at line breaks do not part a notice. A window has
 ``WINDOW`` shingles and starts every half window. It retrieves a template if the two have the same smallest
 hash in any of ``BANDS`` bands of one hash each: with one of the window's shingles in the template, this misses
 at (1 - 1/8) ** 64, once in five thousand; with more, far less often. A template that a window retrieves is
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.llm.texts import hash_ngrams, hash_spans, map_texts, split_words
+from shiprisk.llm.texts import IS_SPACE, hash_ngrams, hash_spans, map_texts, split_words
 
 SHINGLE, WINDOW, BANDS, CONTAINED = 5, 8, 64, 0.8
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -35,14 +36,21 @@ _BAND_FACTORS = np.random.default_rng(23).integers(1, 1 << 63, BANDS, dtype=np.u
 _IS_SIGN = np.isin(np.arange(256), list(SIGNS))
 
 
-def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' shingles and each text's offsets. A word of signs only stays as it is."""
+def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' shingles, each text's offsets, and the number of each shingle's first word in its text.
+
+    Words of signs only, such as comment marks, are in no shingle but count as words.
+    """
     w = split_words(texts, lower=True)
-    starts, ends = w.starts.copy(), w.ends.copy()
-    for _ in range(4):
-        starts += _IS_SIGN[w.data[starts]] & (starts < ends - 1)
-        ends -= _IS_SIGN[w.data[ends - 1]] & (starts < ends - 1)
-    return hash_ngrams(hash_spans(w.data, starts, ends), w.first, SHINGLE)
+    plain = ~(_IS_SIGN | IS_SPACE)[w.data]
+    places, before = np.flatnonzero(plain), np.concatenate(([0], np.cumsum(plain)))
+    kept = np.flatnonzero(before[w.ends] > before[w.starts])
+    starts, ends = places[before[w.starts[kept]]], places[before[w.ends[kept]] - 1] + 1
+    first = np.searchsorted(kept, w.first)
+    shingles, offsets = hash_ngrams(hash_spans(w.data, starts, ends), first, SHINGLE)
+    sizes = np.diff(offsets)
+    word = np.arange(len(shingles)) + np.repeat(first[:-1] - offsets[:-1], sizes)
+    return shingles, offsets, kept[word] - np.repeat(w.first[:-1], sizes)
 
 
 def band_minimums(shingles: np.ndarray) -> np.ndarray:
@@ -74,7 +82,7 @@ class Scanner:
 
     def scan(self, texts: list[bytes]) -> list[list[tuple[str, float, int]]]:
         """License id, containment and number of the first word of every license found, for each text."""
-        shingles, first = shingle_hashes(texts)
+        shingles, first, numbers = shingle_hashes(texts)
         best: list[dict[str, tuple[float, int]]] = [{} for _ in texts]
         if len(shingles):
             least = band_minimums(shingles)
@@ -94,7 +102,7 @@ class Scanner:
                     for at in there.tolist():
                         near = there[(there >= at) & (there < at + size)]
                         share = len(np.unique(shingles[near])) / size
-                        found = (share, -int(at - first[text]))
+                        found = (share, -int(numbers[at]))
                         if share >= CONTAINED and found > best[text].get(self.names[k], (0.0, 0)):
                             best[text][self.names[k]] = found
         return [[(name, share, -at) for name, (share, at) in sorted(found.items())] for found in best]

@@ -97,3 +97,14 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert got == {(i, name, i) for i, _, name in rows}
     with pytest.raises(ValueError):
         licenses.Scanner([("short", "too few words")])
+
+
+def test_licenses_are_found_in_comments():
+    notices = {"MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files (the \"Software\"), to deal"],
+               "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions are met:"]}
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for mark in ("#", "*", "//", "##########"):
+        for name, lines in notices.items():
+            text = "".join(f"{mark} {line}\n" for line in ["Some program", mark, *lines])
+            # The marks before the notice count as words.
+            assert scanner.scan([b"", text.encode()]) == [[], [(name, 1.0, 6)]]
