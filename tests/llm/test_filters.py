@@ -108,3 +108,26 @@ def test_licenses_are_found_in_comments():
             text = "".join(f"{mark} {line}\n" for line in ["Some program", mark, *lines])
             # The marks before the notice count as words.
             assert scanner.scan([b"", text.encode()]) == [[], [(name, 1.0, 6)]]
+
+
+def test_common_licenses_are_told_apart():
+    gnu = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by
+        the Free Software Foundation, either version {2} of the License, or (at your option) any later version."""
+    texts = {
+        gnu.format("program", "General Public License", "3"): ["GPL-3.0"],
+        gnu.format("program", "General Public License", "2"): ["GPL-2.0"],
+        gnu.format("library", "Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("program", "Affero General Public License", "3"): ["AGPL-3.0"],
+        "This project is licensed under the MIT License - see the file": ["MIT"],
+        "Distributed under the terms of the MIT license.": ["MIT"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "The code is distributed under the GPLv3.": ["GPL-3.0"],
+        "It is available under the GNU LGPL v2.1 only": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Text is available under CC BY 4.0, pictures are not": ["CC-BY-4.0"],
+        dict(licenses.TEMPLATES[::-1])["ISC"]: ["ISC"],
+        licenses._BSD_TWO + licenses._BSD_END: ["BSD-2-Clause"],
+        "MIT is a university and the license of the car is under the seat": [],
+    }
+    found = licenses.Scanner(licenses.TEMPLATES + licenses.short_notices()).scan([t.encode() for t in texts])
+    assert [[name for name, _, _ in f] for f in found] == list(texts.values())
