@@ -1,6 +1,7 @@
 """URL filters: host and path rules first, then gradient-boosted trees on lexical features for the rest.
 
-The trees learn from the URLs that a rule decides. Everything runs as DataFrame expressions and MLlib.
+The trees learn from the URLs that a rule decides. A suffix counts by its share of blocked ones if rules decide
+both ways there, and else by the share of all, so that its verdicts do not follow from it alone. Everything runs as DataFrame expressions and MLlib.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path, fits no rule and is judged by
 the trees; without decided URLs of both kinds the rest is allowed; other columns play no part.
@@ -64,9 +65,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     order = [F.xxhash64("url"), F.col("url"), F.col("key")]
     sample = decided.where("y = 0").orderBy(*order).limit(rows).unionByName(
         decided.where("y = 1").orderBy(*order).limit(rows)).repartition(4, "url").checkpoint()
-    # Suffixes met in the sample, so no more than its rows.
-    rates = sample.groupBy("suffix").agg(((F.sum("y") + 0.5) / (F.count("*") + 1)).alias("suffix_blocked"))
-    with_rate = lambda df: df.join(F.broadcast(rates), "suffix", "left").fillna(0.5, ["suffix_blocked"])
+    # Decided URLs have the suffixes of the rules, so these are few. One with a single verdict tells of its rules only.
+    counts = decided.groupBy("suffix").agg(F.sum("y").alias("blocked"), F.count("*").alias("n")).checkpoint()
+    rate = (F.col("blocked") + 0.5) / (F.col("n") + 1)
+    overall = counts.agg(F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("blocked"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(rate).first()[0]
+    rates = counts.where("blocked > 0 and blocked < n").select("suffix", rate.alias("suffix_blocked"))
+    with_rate = lambda df: df.join(F.broadcast(rates), "suffix", "left").fillna(overall, ["suffix_blocked"])
     if sample.select("y").distinct().count() == 2:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="x")
         trees = GBTClassifier(featuresCol="x", labelCol="y", maxIter=15, maxDepth=4, seed=3).fit(vectors.transform(with_rate(sample)))

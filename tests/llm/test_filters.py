@@ -87,6 +87,17 @@ def test_url_rules_and_verdicts(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_verdicts_vary_within_a_suffix(spark):
+    rng = random.Random(6)
+    # Made-up pages: nine in ten blocked ones have long numbers, and as many allowed ones have none.
+    page = lambda top, part, long: f"http://site.{top}/{part}/{rng.randrange(10**15, 10**16) if long else 'ab'}"
+    rows = [page(top, part, (i % 10 > 0) == (top == "com")) for i in range(200) for top, part in (("com", "de"), ("org", "fr"))]
+    rows += [page(top, "en", i % 2) for i in range(20) for top in ("com", "org")]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    got = urls.judge_urls(pages, {"com/de/": "block", "org/fr/": "allow"}).where("rule is null").collect()
+    assert len(got) == 40 and len({(r["host"], r["verdict"]) for r in got}) == 4
+
+
 def test_licenses_are_found_wherever_they_stand(spark):
     rng = random.Random(5)
     fill = lambda n: " ".join(rng.choices(["alpha", "beta", "gamma", "the", "license", "under"], k=n))
