@@ -17,18 +17,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, ro
                     usable: Column | None = None, text: str = "text") -> DataFrame:
     """At most ``rows`` labelled documents of each class (0 and 1), as ``_key``, ``y`` and ``text``, written once.
 
-    Rows are picked in the order of a hash of their key, so that runs agree. The picked keys are the
-    only rows sent to every executor; their number is bounded by ``rows``. Repeated labels count once, and
-    of documents that share a key only the first text by order is taken, so the bound holds for any input.
+    Labels of other documents play no part. Rows are picked in the order of a hash of their key, so that
+    runs agree. The picked keys are the only rows sent to every executor; their number is bounded by
+    ``rows``. Repeated labels count once, and of documents that share a key only the first text by order
+    is taken, so the bound holds for any input.
     """
     marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
     if usable is not None:
         marked = marked.where(usable)
     marked = marked.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("y")).distinct()
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
+    marked = marked.join(texts.select("_key"), "_key", "left_semi")
     order = [F.xxhash64("_key"), F.col("_key")]
     picked = marked.where("y = 0").orderBy(*order).limit(rows).unionByName(
         marked.where("y = 1").orderBy(*order).limit(rows))
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
     found = texts.join(F.broadcast(picked), "_key").groupBy("_key", "y").agg(F.min("text").alias("text"))
     return found.repartition(8).checkpoint()
 

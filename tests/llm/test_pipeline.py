@@ -59,6 +59,12 @@ def test_sample_stays_within_its_bound(spark):
     assert len(rows) == 30 == len({r["_key"] for r in rows})
 
 
+def test_sample_is_picked_among_the_given_documents(spark):
+    docs = spark.createDataFrame([(i, "x") for i in range(20)], "doc_id long, text string")
+    labels = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    assert labelled_sample(docs, labels, "toxic", "doc_id", 15).count() == 20
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """Made-up documents: plain ones, ones in capitals (bad), ones with a made-up insult (toxic), and copies."""
