@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm import (language_model, licenses, mixing, neighbours, pieces, quality_classifier, quality_rules,
-                          simhash, toxicity, urls)
+                          repeats, simhash, toxicity, urls)
 
 #: Hosts and paths with a settled verdict; a rule holds for its host and all hosts below it.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -84,3 +84,9 @@ def check_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document so that each source meets its target weight."""
     return mixing.mix_sources(read(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of words, number of repeated words removed and digest of what is left of every document."""
+    cut = repeats.remove_repeats(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
