@@ -8,7 +8,7 @@ takes up its passages in the order of the texts, and each passage is first strea
 reaches the length of a window, that window stands in an earlier text.
 
 So an automaton meets only the passages that can match it, its size is bounded, and the work grows with the texts.
-An anchor shared by very many different passages would outgrow a shard: their windows are compared one by one.
+An anchor shared by very many different passages would outgrow a shard: each of their windows is dealt by its own words.
 
 Defined cases: a null or empty text has no words; texts come in the order of their keys, null first, and those that share a
 key in the order of a hash; a repeated row counts as one text and is not removed for its copy. Only key and text are read.
@@ -17,6 +17,8 @@ key in the order of a hash; a repeated row counts as one text and is not removed
 from __future__ import annotations
 
 from itertools import compress
+from uuid import uuid4
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -132,14 +134,21 @@ def cut_passages(texts: list[bytes], window: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)), passages)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder as Parquet and read again: smaller than a checkpoint of many short rows."""
+    spark = rows.sparkSession
+    path = f"{spark.sparkContext.getCheckpointDir()}/passages-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def kept_windows(texts: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """The windows of ``firsts``, passages that share their anchors, that no earlier text has: ``name``, ``start`` and ``size``."""
-    words = firsts.agg(F.coalesce(F.sum(F.col("size") + window - 1), F.lit(0))).first()[0]
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + words // SHARD_WORDS)).cast("int")
-    wanted = firsts.groupBy("name").agg(F.collect_list(F.struct(
-        F.when(F.col("contents") <= SHARED_BY, shard).alias("shard"), "start", "size")).alias("wanted"))
-    source = texts.join(wanted, "name")
-    fields = "shard int, start int, words string"
+    single = F.col("contents") > SHARED_BY
+    words = firsts.agg(F.sum(F.when(single, F.col("size") * window).otherwise(F.col("size") + window - 1))).first()[0]
+    shards = 1 + (words or 0) // SHARD_WORDS
+    shard = F.when(~single, F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
+    wanted = firsts.groupBy("name").agg(F.collect_list(F.struct(shard.alias("shard"), "start", "size")).alias("wanted"))
 
     def read(batches):
         for batch in batches:
@@ -148,18 +157,21 @@ def kept_windows(texts: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
                 for i, (text, asked) in enumerate(zip(found, part.column("wanted").to_pylist())):
                     own = text.split()
                     for p in asked:
-                        # Without a shard, each window is a row of its own.
-                        step = p["size"] if p["shard"] is not None else 1
-                        rows += [(i, p["shard"], s, b" ".join(own[s:s + step + window - 1]).decode())
-                                 for s in range(p["start"], p["start"] + p["size"], step)]
-                at, shards, starts, passages = zip(*rows) if rows else ((), (), (), ())
+                        if p["shard"] is not None:
+                            rows.append((i, p["shard"], p["start"], b" ".join(own[p["start"]:p["start"] + p["size"] + window - 1])))
+                            continue
+                        for start in range(p["start"], p["start"] + p["size"]):
+                            words = b" ".join(own[start:start + window])
+                            rows.append((i, crc32(words) % shards, start, words))
+                at, to, starts, passages = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays([
-                    part.column("name").take(pa.array(at, pa.int32())), pa.array(shards, pa.int32()), pa.array(starts, pa.int32()),
-                    pa.array(passages, pa.string())], ["name", "shard", "start", "words"])
+                    part.column("name").take(pa.array(at, pa.int32())), pa.array(to, pa.int32()), pa.array(starts, pa.int32()),
+                    pa.array(passages, pa.binary()).cast(pa.string())], ["name", "shard", "start", "words"])
 
     name = f"name {texts.schema['name'].dataType.simpleString()}"
-    passages = source.select("name", "text", "wanted").mapInArrow(read, f"{name}, {fields}").checkpoint()
-    single = passages.where("shard IS NULL").groupBy("words").agg(F.min(F.struct("name", "start")).alias("at")).select("at.*", F.lit(1).alias("size"))
+    passages = texts.join(wanted, "name").select("name", "text", "wanted").mapInArrow(read, f"{name}, shard int, start int, words string")
+    # Windows that are rows of their own may be equal.
+    passages = passages.groupBy("shard", "words").agg(F.min(F.struct("name", "start")).alias("at")).select("shard", "words", "at.*")
 
     def stream(batches):
         shard, automaton = None, SuffixAutomaton()
@@ -179,8 +191,7 @@ def kept_windows(texts: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
                                               pa.array(sizes, pa.int32())], ["name", "start", "size"])
 
     # Spark sorts each shard's passages, so they are streamed and never held as a whole.
-    sharded = passages.where("shard IS NOT NULL").repartition("shard").sortWithinPartitions("shard", "name", "start")
-    return sharded.mapInArrow(stream, f"{name}, start int, size int").unionByName(single)
+    return passages.repartition("shard").sortWithinPartitions("shard", "name", "start").mapInArrow(stream, f"{name}, start int, size int")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,9 +204,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
     passages = map_texts(texts, ["name"], "passages array<struct<anchor: long, content: long, start: int, size: int>>",
                          lambda found: [cut_passages(found, window)]).select("name", F.inline("passages"))
     often = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = passages.join(often, "anchor", "left_semi").checkpoint()
-    firsts = shared.groupBy("anchor", "content").agg(F.min(F.struct("name", "start", "size")).alias("at")).select("anchor", "at.*").checkpoint()
-    firsts = firsts.join(firsts.groupBy("anchor").agg(F.count("*").alias("contents")), "anchor").checkpoint()
+    shared = written(passages.join(often, "anchor", "left_semi"))
+    firsts = written(shared.groupBy("anchor", "content").agg(F.min(F.struct("name", "start", "size")).alias("at")).select("anchor", "at.*"))
+    firsts = written(firsts.join(firsts.groupBy("anchor").agg(F.count("*").alias("contents")), "anchor"))
     kept = firsts.where("contents = 1").select("name", "start", "size").unionByName(kept_windows(texts, firsts.where("contents > 1"), window))
     marks = shared.select("name", "start", "size", F.lit(False).alias("stays")).unionByName(kept.withColumn("stays", F.lit(True))).groupBy(
         "name").agg(F.collect_list(F.struct("start", "size", "stays")).alias("marks"))
