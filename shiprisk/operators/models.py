@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.operators.evaluation import calibration_metrics, ranking_metrics
@@ -28,12 +31,12 @@ from shiprisk.operators.monitoring import band_of
 def encoder(numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> Pipeline:
     """Numerics pass through; categoricals are one-hot on the training vocabulary (alphabetical).
 
-    An unseen category maps to the extra 'invalid' slot, which the encoder drops, so it is all zeros.
+    An unseen category maps to one more index, the last, which the encoder drops, so it is all zeros.
     """
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
            for c in categorical]
     ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical], outputCols=[f"{c}__oh" for c in categorical],
-                        handleInvalid="keep", dropLast=True)
+                        handleInvalid="error", dropLast=True)
     asm = VectorAssembler(inputCols=[*numeric, *[f"{c}__oh" for c in categorical]], outputCol="features",
                           handleInvalid="keep")
     return Pipeline(stages=[*idx, ohe, asm])
@@ -72,33 +75,66 @@ def fit_classifier(train: DataFrame, valid: DataFrame | None, params: TreeParams
                    label: str = "promise_miss", encode: Pipeline | None = None) -> PipelineModel:
     """Encoder plus boosted trees with log loss; positives weigh neg/pos.
 
-    Early stopping: when validation has both classes, the validation rows ride
-    along in the same fit (MLlib's ``validationIndicatorCol``); boosting stops at the first tree that no
-    longer lowers the weighted validation log loss, and the model keeps the trees up to the lowest loss.
-    The encoder is fitted on the train rows only.
+    All ``max_iter`` trees are fitted. When validation has both classes, the model then keeps as many of the first
+    trees as give the lowest weighted validation log loss, so a tree that does not help at once cannot end the
+    search (see :func:`validation_losses`). The encoder is fitted on the train rows only.
     """
     w = class_weight(train, label)
-    use_valid = False
-    if valid is not None:
-        v = valid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
-        use_valid = 0 < (v["pos"] or 0) < v["n"]
-
-    def prepared(df: DataFrame, is_valid: bool) -> DataFrame:
-        return (df.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0)))
-                .withColumn("_label", F.col(label).cast("double")).withColumn("_is_valid", F.lit(is_valid)))
-
+    rows = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0))).withColumn(
+        "_label", F.col(label).cast("double"))
     gbt = GBTClassifier(
         featuresCol="features", labelCol="_label", weightCol="_w", lossType="logistic", maxIter=params.max_iter,
         maxDepth=params.max_depth, stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
         minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
-        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64, validationTol=0.0)
+        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, maxBins=64)
     enc = (encode if encode is not None else encoder()).fit(train)
-    rows = prepared(train, False)
-    if use_valid:
-        rows = rows.unionByName(prepared(valid, True).select(*rows.columns))
-        gbt = gbt.setValidationIndicatorCol("_is_valid")
-    model = gbt.fit(enc.transform(rows))
-    return PipelineModel(stages=[*enc.stages, model])
+    model = PipelineModel(stages=[*enc.stages, gbt.fit(enc.transform(rows))])
+    if valid is None:
+        return model
+    v = valid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
+    if not 0 < (v["pos"] or 0) < v["n"]:
+        return model
+    losses = validation_losses(model, valid, label, w)
+    return PipelineModel(stages=[*enc.stages, first_trees(model.stages[-1], losses.index(min(losses)) + 1)])
+
+
+def validation_losses(model: PipelineModel, rows: DataFrame, label: str, positive_weight: float) -> list[float]:
+    """The summed weighted log loss of the model's first 1, 2, ... trees on ``rows``, in one pass.
+
+    The model tells the leaf that a row reaches in every tree. Running sums of the leaves' values are the margins
+    of all tree counts at once, and each task returns one sum of losses for each count.
+    """
+    gbt = model.stages[-1]
+    # Leaves are numbered from left to right, which is how the description lists them.
+    values = [weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), float) for tree, weight in zip(gbt.trees, gbt.treeWeights)]
+    told = PipelineModel(stages=[*model.stages[:-1], gbt.copy({gbt.leafCol: "_leaves"})]).transform(rows)
+
+    def run(batches):
+        total = np.zeros(len(values))
+        for batch in batches:
+            leaves = np.stack(batch["leaves"]).astype(int) if len(batch) else np.zeros((0, len(values)), int)
+            margins = np.cumsum(np.column_stack([v[leaves[:, i]] for i, v in enumerate(values)]), axis=1)
+            late = batch["y"].to_numpy() == 1
+            loss = np.logaddexp(0, np.where(late, -2, 2)[:, None] * margins)
+            total += (np.where(late, positive_weight, 1.0)[:, None] * loss).sum(axis=0)
+        yield pd.DataFrame({"trees": np.arange(1, len(values) + 1), "loss": total})
+
+    sums = told.select(vector_to_array("_leaves").alias("leaves"), F.col(label).cast("int").alias("y")).mapInPandas(
+        run, "trees int, loss double").groupBy("trees").agg(F.sum("loss").alias("loss"))
+    return [r["loss"] for r in sums.orderBy("trees").collect()]
+
+
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted model of the first ``n`` trees of ``model``."""
+    spark = SparkSession.active()
+    jvm, java = spark._jvm, model._java_obj
+    trees = spark.sparkContext._gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = spark.sparkContext._gateway.new_array(jvm.double, n)
+    for i, (tree, weight) in enumerate(zip(list(java.trees())[:n], model.treeWeights)):
+        trees[i], weights[i] = tree, float(weight)
+    short = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), trees, weights, java.numFeatures(), java.numClasses()))
+    return model._copyValues(short)
 
 
 def raw_scores(model: PipelineModel, df: DataFrame, out: str = "raw_p") -> DataFrame:
@@ -137,7 +173,6 @@ def evaluate(scored: DataFrame, label: str = "promise_miss", score_col: str = "p
 
 
 SEARCH_SPACE = {
-    "max_iter": [20, 40],
     "max_depth": [3, 4, 5, 6],
     "step_size": [0.05, 0.1, 0.2],
     "subsampling_rate": [0.6, 0.8, 1.0],
@@ -145,6 +180,11 @@ SEARCH_SPACE = {
     "min_info_gain": [0.0, 0.001],
     "feature_subset_strategy": ["all", "sqrt", "0.5"],
 }
+#: Labelled rows that tuning learns from at most; a model itself is fitted on all rows.
+TUNING_ROWS = 50_000
+#: Trees that a setting may use in its first rounds, and the share of settings that reach the next round.
+ROUND_TREES = (10, 20)
+STAY = 1 / 3
 
 
 def in_parallel(fn, items: list, parallelism: int = 4) -> list:
@@ -164,43 +204,49 @@ def in_parallel(fn, items: list, parallelism: int = 4) -> list:
 
 def tune_classifier(folds: DataFrame, rows: DataFrame, trials: int = 25, seed: int = 42,
                     label: str = "promise_miss", parallelism: int = 4) -> tuple[TreeParams, list[dict]]:
-    """Seeded random search maximising mean AP over expanding time folds.
+    """Seeded random search for the tree settings with the highest mean average precision over time folds.
+
+    ``folds`` has (fold, order_id, role). Settings are halved successively: all are tried on the first, smallest fold
+    with few trees, the best third on the next fold with more, and the best of those with all their trees on every
+    fold. Only they can win. One-class folds are skipped; with none left the default settings are returned.
+    Time-ordered folds are used instead of shuffled ones, which would train on the future. Up to ``parallelism`` fits
+    run as concurrent Spark jobs; the result does not depend on it. Rows beyond ``TUNING_ROWS`` are left out by a hash
+    of their order.
 
-    ``folds`` has (fold, order_id, role); each trial fits one model per fold and scores its validation
-    block. One-class folds are skipped; with none left a trial scores 0. Time-ordered folds are used
-    instead of shuffled cross-validation, which would train on the future. Like MLlib's
-    ``CrossValidator(parallelism=...)``, up to ``parallelism`` fits run as concurrent Spark jobs; the
-    result does not depend on it, since every fit is seeded and results are taken in trial order.
+    Returns the best settings and a record of each trial: ``mean_ap`` of its last round, ``folds`` it was tried on
+    there, and ``cost``, the rows it was fitted on times the trees.
     """
     rng = random.Random(seed)
     settings = [TreeParams(**{k: rng.choice(v) for k, v in SEARCH_SPACE.items()}, seed=seed) for _ in range(trials)]
-    folds = folds.checkpoint(eager=True)
-    fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
-    usable = []
-    for f in fold_ids:
-        part = rows.join(folds.where(F.col("fold") == f).select("order_id", "role"), "order_id")
-        tr, va = part.where("role = 'train'"), part.where("role = 'valid'")
-        c = va.agg(F.sum(label).alias("pos"), F.count(F.lit(1)).alias("n")).first()
-        if c["pos"] and c["pos"] != c["n"]:
-            usable.append((tr, va))
-
-    def fold_ap(job: tuple[int, int]) -> float:
-        t, i = job
-        tr, va = usable[i]
-        model = fit_classifier(tr, None, settings[t], label)
-        return evaluate(raw_scores(model, va), label, "raw_p")["ap"] or 0.0
-
-    jobs = [(t, i) for t in range(trials) for i in range(len(usable))]
-    aps = dict(zip(jobs, in_parallel(fold_ap, jobs, parallelism)))
-    results = []
-    best, best_score = TreeParams(), -1.0
-    for t, params in enumerate(settings):
-        scores = [aps[(t, i)] for i in range(len(usable))]
-        mean_ap = sum(scores) / len(scores) if scores else 0.0
-        results.append({"trial": t, "mean_ap": mean_ap, "folds": len(scores), **asdict(params)})
-        if mean_ap > best_score:
-            best, best_score = params, mean_ap
-    return best, results
+    share = min(1.0, TUNING_ROWS / max(folds.select("order_id").distinct().count(), 1))
+    part = rows.join(folds.where(F.pmod(F.xxhash64("order_id"), F.lit(1_000_000)) < int(share * 1_000_000)), "order_id").checkpoint()
+    sizes = part.groupBy("fold").agg(F.count_if(F.col("role") == "train").alias("train"), *[
+        F.count_if((F.col("role") == "valid") & (F.col(label) == y)).alias(f"valid_{y}") for y in (0, 1)]).orderBy("fold").collect()
+    usable = [(r["fold"], r["train"]) for r in sizes if r["valid_0"] and r["valid_1"]]
+    results = [{"trial": t, "mean_ap": 0.0, "folds": 0, "cost": 0, **asdict(s)} for t, s in enumerate(settings)]
+    if not usable:
+        return TreeParams(seed=seed), results
+
+    def fold_ap(job: tuple[int, int, int]) -> float:
+        t, fold, trees = job
+        own = part.where(F.col("fold") == fold)
+        model = fit_classifier(own.where("role = 'train'"), None, replace(settings[t], max_iter=trees), label)
+        scored = raw_scores(model, own.where("role = 'valid'")).select(F.col(label).cast("long").alias("y"), F.col("raw_p").alias("p"), F.lit(1).alias("g"))
+        return ranking_metrics(scored, ["g"]).first()["ap"] or 0.0
+
+    left = list(range(trials))
+    rounds = [([usable[min(i, len(usable) - 1)]], trees) for i, trees in enumerate(ROUND_TREES)] + [(usable, None)]
+    for place, (tried, most) in enumerate(rounds):
+        jobs = [(t, fold, min(most or settings[t].max_iter, settings[t].max_iter)) for t in left for fold, _ in tried]
+        aps = dict(zip(jobs, in_parallel(fold_ap, jobs, parallelism)))
+        for t in left:
+            own = [ap for (trial, _, _), ap in aps.items() if trial == t]
+            results[t] |= {"mean_ap": sum(own) / len(own), "folds": len(own)}
+            results[t]["cost"] += sum(n * trees for (trial, fold, trees) in jobs if trial == t for f, n in tried if f == fold)
+        left.sort(key=lambda t: (-results[t]["mean_ap"], t))
+        if place < len(rounds) - 1:
+            left = left[:max(1, round(len(left) * STAY))]
+    return settings[left[0]], results
 
 
 def params_json(p: TreeParams) -> str:
@@ -220,11 +266,3 @@ def fit_regressor(train: DataFrame, target: str, params: TreeParams = TreeParams
 def predict(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
     cols = df.columns
     return model.transform(df).select(*cols, F.col("_pred").alias(out))
-
-
-def importances(model: PipelineModel, k: int = 12) -> list[tuple[str, float]]:
-    """Top k encoded features by the trees' gain importance."""
-    names = encoded_names(model)
-    imp = model.stages[-1].featureImportances.toArray()
-    pairs = sorted(zip(names, imp), key=lambda x: (-x[1], x[0]))
-    return [(n, float(v)) for n, v in pairs[:k]]

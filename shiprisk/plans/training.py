@@ -76,11 +76,11 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, IsotonicR
     return PipelineModel.load(f"{path}/model"), IsotonicRegressionModel.load(f"{path}/calibrator"), meta
 
 
-def train_risk_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, trials: int = 0,
+def train_risk_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, trials: int = 25,
                      seed: int = 42) -> DataFrame:
     """Train, calibrate and evaluate the promise-miss classifier on a time-ordered split; save it.
 
-    With ``trials`` > 0 tree settings are tuned first over expanding folds of the train part.
+    Tree settings are tuned first over expanding folds of the train part; with ``trials`` 0 the defaults are used.
     Returns one metadata row: version, path, sizes, test metrics and the frozen cutoffs.
     """
     m = Marketplace(spark, tables_dir)
@@ -114,8 +114,8 @@ def latest_model_path(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def current_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """The newest model trained on these tables; one is trained first when there is none."""
-    return latest_model_path(spark, tables_dir) or train_risk_model(spark, tables_dir).first()["model_path"]
+    """The newest model trained on these tables; one with default settings is trained first when there is none."""
+    return latest_model_path(spark, tables_dir) or train_risk_model(spark, tables_dir, trials=0).first()["model_path"]
 
 
 def _model_for(spark: SparkSession, tables_dir: str, model_path: str | None):
@@ -166,14 +166,15 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([{"point": i, "raw_score": b, "probability": p} for i, (b, p) in enumerate(pts)])
 
 
-def tune_classifier(spark: SparkSession, tables_dir: str, trials: int = 3, seed: int = 42,
+def tune_classifier(spark: SparkSession, tables_dir: str, trials: int = 25, seed: int = 42,
                     parallelism: int = 4) -> DataFrame:
-    """Random search of tree settings by mean AP over expanding time folds; one row per trial."""
+    """Search of tree settings by mean AP over expanding time folds; one row per trial, the winner marked ``best``."""
     data = split_features(Marketplace(spark, tables_dir))
     folds = splits.expanding_folds(data.where("part = 'train'"))
     best, results = mdl.tune_classifier(folds, data, trials, seed, parallelism=parallelism)
-    out = spark.createDataFrame(results)
-    return out.withColumn("best", F.col("trial") == F.lit(max(results, key=lambda r: r["mean_ap"])["trial"]))
+    fields = mdl.asdict(best)
+    won = max((r["trial"] for r in results if all(r[k] == v for k, v in fields.items())), key=lambda t: results[t]["folds"], default=None)
+    return spark.createDataFrame(results).withColumn("best", F.col("trial") == F.lit(won))
 
 
 def _duration_data(m: Marketplace) -> DataFrame:
