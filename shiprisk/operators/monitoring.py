@@ -13,6 +13,7 @@ from shiprisk.config import (CANARY_AP_TOLERANCE, CANARY_MIN_OK_SHARE, CANARY_P9
                              DELAYED_AP_ALARM_DROP, DRIFT_ALARM, RISK_BAND_HIGH, RISK_BAND_MEDIUM)
 from shiprisk.functions.clocks import nan_to_null
 from shiprisk.functions.hashing import traffic_bucket
+from shiprisk.functions.text import text_flag
 from shiprisk.operators.evaluation import calibration_metrics, ranking_metrics
 from shiprisk.operators.running import exact_quantiles
 from shiprisk.sources.schemas import SELLER_SIX
@@ -88,9 +89,13 @@ def group_quality(rows: DataFrame, group: str, overall: str = "overall") -> Data
 
 
 def delayed_quality(flagged: DataFrame, baseline_ap: float) -> DataFrame:
-    """Quality per traffic bucket and overall, with an AP-drop alarm and a champion-challenger gate."""
-    rows = evaluable(flagged).withColumn("group", traffic_bucket("order_id"))
-    q = group_quality(rows, "group")
+    """Quality per traffic bucket and overall, with an AP-drop alarm and a champion-challenger gate.
+
+    Buckets of the log without released labels, and the overall row, are there with ``n`` 0.
+    """
+    flagged = flagged.withColumn("group", traffic_bucket("order_id"))
+    groups = flagged.select("group").distinct().unionByName(flagged.groupBy().agg(F.lit("overall").alias("group")))
+    q = groups.join(group_quality(evaluable(flagged), "group"), "group", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     aps = q.groupBy().agg(F.max(F.when(F.col("group") == "challenger", F.col("ap"))).alias("ch"),
                           F.max(F.when(F.col("group") == "champion", F.col("ap"))).alias("cp"))
     gate = (F.when(F.col("ch").isNull() | F.col("cp").isNull(), "insufficient")
@@ -108,6 +113,81 @@ def drift_windows(log: DataFrame) -> DataFrame:
     return log.withColumn("drift_window", F.when(recent, "recent").otherwise("baseline"))
 
 
+def bin_of(value: str, cuts: str) -> Column:
+    """Bin of a value between sorted cuts: 0 from the first cut on, the top bin closed, -1 below and ``size(cuts)`` above."""
+    v, m, last = F.col(value), F.size(cuts), F.element_at(cuts, -1)
+    k = F.size(F.filter(cuts, lambda c: c <= v))
+    return F.when(k == 0, F.lit(-1)).when(v > last, m).when(v == last, m - 2).otherwise(k - 1)
+
+
+def finite_values(log: DataFrame, features=DRIFT_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row ``feature``, ``v`` for every finite value of the features."""
+    long = log.select(*keep, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features])))
+    return long.where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))))
+
+
+def bin_counts(values: DataFrame, by: list[str]) -> DataFrame:
+    """Per group ``n`` and mean of ``v`` and ``bins``, a map from bin (see :func:`bin_of`) to its number of values."""
+    per_bin = values.groupBy(*by, F.coalesce(bin_of("v", "cuts"), F.lit(0)).alias("bin")).agg(F.count("*").alias("c"), F.sum("v").alias("s"))
+    return per_bin.groupBy(*by).agg(F.sum("c").alias("n"), (F.sum("s") / F.sum("c")).alias("mean"),
+                                    F.map_from_entries(F.collect_list(F.struct("bin", "c"))).alias("bins"))
+
+
+HIGH_BAND = "high_band_share"
+
+
+def band_share(log: DataFrame, by: list[str]) -> DataFrame:
+    """``n`` and ``mean`` of the high-band flag per group, as the feature ``HIGH_BAND``."""
+    high = F.coalesce(norm_band() == "high", F.lit(False)).cast("double")
+    return log.groupBy(*by, F.lit(HIGH_BAND).alias("feature")).agg(F.count("*").alias("n"), F.avg(high).alias("mean"))
+
+
+def baseline_profile(log: DataFrame, features=DRIFT_FEATURES) -> DataFrame:
+    """What later logs are compared with: per feature the cuts (min, deciles, max), the values in each bin, mean and deviation.
+
+    A few rows, whatever the size of the log; features without a usable value are absent.
+    """
+    values = finite_values(log, features)
+    points = exact_quantiles(values, "v", [i / 10 for i in range(11)], by=["feature"])
+    cuts = points.groupBy("feature").agg(F.array_sort(F.collect_set("value")).alias("cuts"))
+    spread = values.groupBy("feature").agg(F.stddev_pop("v").alias("std"))
+    return bin_counts(values.join(F.broadcast(cuts), "feature"), ["feature"]).join(cuts, "feature").join(spread, "feature").unionByName(
+        band_share(log, []), allowMissingColumns=True)
+
+
+def drift_since(log: DataFrame, profile: DataFrame, by: list[str], features=DRIFT_FEATURES, threshold: float = DRIFT_ALARM,
+                floor: float = 1e-6) -> DataFrame:
+    """Drift of each log in ``log`` (its groups ``by``) against a stored profile: one row for every feature.
+
+    ``status`` is 'inconclusive' when either side has fewer than two usable values, so without a baseline all rows are.
+    """
+    base = F.broadcast(profile.select("feature", "cuts", F.col("n").alias("base_n"), F.col("bins").alias("base_bins"),
+                                      F.col("mean").alias("base_mean"), F.col("std").alias("base_std")))
+    values = finite_values(log, features, tuple(by)).join(base.select("feature", "cuts"), "feature", "left")
+    recent = bin_counts(values, [*by, "feature"]).unionByName(band_share(log, by), allowMissingColumns=True)
+    every = log.select(*by).distinct().select("*", F.explode(F.array(*[F.lit(f) for f in (*features, HIGH_BAND)])).alias("feature"))
+    # The groups' own columns may be null.
+    same = [every[c].eqNullSafe(recent[c]) for c in [*by, "feature"]]
+    j = every.join(recent, same, "left").select(*[every[c] for c in [*by, "feature"]], F.coalesce(recent["n"], F.lit(0)).alias("n"), "mean", "bins")
+    j = j.join(base, "feature", "left")
+
+    def share(bins: str, n: str, b: Column) -> Column:
+        return F.greatest(F.coalesce(F.element_at(bins, b), F.lit(0)) / F.col(n), F.lit(floor))
+
+    def term(total: Column, b: Column) -> Column:
+        a, e = share("bins", "n", b), share("base_bins", "base_n", b)
+        return total + (a - e) * F.log(a / e)
+
+    psi = F.aggregate(F.sequence(F.lit(-1), F.size("cuts")), F.lit(0.0), term)
+    moved = F.abs(F.col("mean") - F.col("base_mean"))
+    value = (F.when(F.col("feature") == HIGH_BAND, moved / F.greatest("base_mean", F.lit(floor)))
+             .when(F.size("cuts") >= 3, psi).otherwise(moved / F.when(F.col("base_std") == 0, 1.0).otherwise(F.col("base_std"))))
+    enough = (F.col("n") >= 2) & F.coalesce(F.col("base_n") >= 2, F.lit(False))
+    found = j.select(*by, "feature", "n", F.when(enough, value).alias("psi"))
+    status = F.when(F.col("psi").isNull(), "inconclusive").when(F.col("psi") > threshold, "alarm").otherwise("ok")
+    return found.withColumn("status", status)
+
+
 def feature_psi(windows: DataFrame, features=DRIFT_FEATURES, floor: float = 1e-6) -> DataFrame:
     """Population stability index per feature between the 'baseline' and 'recent' windows.
 
@@ -130,10 +210,7 @@ def feature_psi(windows: DataFrame, features=DRIFT_FEATURES, floor: float = 1e-6
     cuts = points.groupBy("feature").agg(F.array_sort(F.array_distinct(F.collect_list("value"))).alias("cuts"))
     j = long.join(F.broadcast(cuts), "feature")
     m = F.size("cuts")
-    k = F.size(F.filter("cuts", lambda c: c <= F.col("v")))
-    last = F.element_at("cuts", -1)
-    b = F.when(k == 0, F.lit(-1)).when(F.col("v") > last, m).when(F.col("v") == last, m - 2).otherwise(k - 1)
-    binned = j.where(m >= 3).select("feature", "drift_window", b.alias("bin"))
+    binned = j.where(m >= 3).select("feature", "drift_window", bin_of("v", "cuts").alias("bin"))
     tot = counts.select("feature", "nb", "nr")
     shares = binned.groupBy("feature", "bin").agg(
         F.count_if(F.col("drift_window") == "baseline").alias("cb"),
@@ -245,8 +322,8 @@ def prediction_log(scored: DataFrame, scenario: str, seed: int, release_days: fl
 
     ``scored`` has ``order_id``, ``champion_p``, optional ``challenger_p``, the drift features and the
     order's clocks and label. The window is 'recent' for drift scenarios; the release time is the
-    delivery time, else the prediction time plus ``release_days``. A replay is scored in bulk, so it has
-    no latency of its own: both latencies are 0 and every call succeeded. Features are as of the scan.
+    delivery time, else the prediction time plus ``release_days``. A replay is scored in bulk, so no latency is
+    measured: both latencies are null, and a canary check cannot pass on them. Features are as of the scan.
     """
     bucket = traffic_bucket("order_id")
     p = F.when((bucket == "challenger") & F.col("challenger_p").isNotNull(), F.col("challenger_p")).otherwise(
@@ -258,10 +335,67 @@ def prediction_log(scored: DataFrame, scenario: str, seed: int, release_days: fl
     return scored.select(
         F.concat_ws("-", F.lit(scenario), F.col("order_id")).alias("event_id"), "order_id",
         F.concat_ws("-", F.lit("replay"), F.lit(scenario), F.lit(seed)).alias("snapshot_id"),
-        F.lit(0.0).alias("latency_ms"), F.lit(0.0).alias("lookup_ms"), F.lit(200).alias("http_status"),
+        F.lit(None).cast("double").alias("latency_ms"), F.lit(None).cast("double").alias("lookup_ms"), F.lit(200).alias("http_status"),
         F.lit(None).cast("string").alias("error_class"), F.col("handoff_ts").alias("feature_freshness_ts"),
         F.lit(scenario).alias("scenario"), F.lit(window).alias("window"), bucket.alias("traffic_bucket"),
         F.col("handoff_ts").alias("request_ts"), F.col("handoff_ts").alias("prediction_timestamp"),
         model.alias("model_version"), p.alias("promise_miss_probability"), band_of(p).alias("risk_band"),
         *DRIFT_FEATURES, F.col("promise_miss").alias("label_promise_miss"), release.alias("label_release_at"),
         F.lit(False).alias("label_released"), F.lit(seed).alias("seed"))
+
+
+def metric_rows(counters: list[tuple[str, Column | str, Column]]) -> Column:
+    """Rows ``counter``, ``label``, ``value`` that one record adds to the running metrics; a null value adds 0."""
+    return F.inline(F.array(*[F.struct(F.lit(name).alias("counter"), (F.lit(label) if isinstance(label, str) else label).alias("label"),
+                                       F.coalesce(value.cast("double"), F.lit(0.0)).alias("value")) for name, label, value in counters]))
+
+
+def log_metrics(log: DataFrame) -> DataFrame:
+    """What each prediction-log row adds to the service metrics."""
+    latency, band = nan_to_null("latency_ms"), norm_band()
+    return log.select(metric_rows([
+        ("predict_requests", "all", F.lit(1)), ("predict_errors", "all", error_flag()), ("predict_latency_ms_sum", "all", latency),
+        ("predict_latency_ms_count", "all", latency.isNotNull()), ("stale_feature_rate", "all", F.col("stale_features")),
+        *[("risk_band_counts", b, band == b) for b in ("low", "medium", "high")]]))
+
+
+def ledger_metrics(ledger: DataFrame) -> DataFrame:
+    """What each ledger record adds to the service metrics; an action's label appears once it occurs."""
+    decision, action = (F.col("record_type") == kind for kind in ("decision", "action"))
+
+    def money(c: str) -> Column:
+        return F.when(action, nan_to_null(c))
+
+    rows = ledger.select(metric_rows([
+        ("decision_requests", "all", decision), ("action_counts", F.when(decision, F.col("recommended_action")), decision),
+        ("executed_action_counts", F.when(action, F.col("action_type")), action), ("intervention_spend", "all", money("simulated_cost")),
+        ("simulated_net_value", "all", money("simulated_net_value")),
+        ("simulated_delay_days_avoided", "all", money("simulated_delay_days_avoided")),
+        ("moved_late_to_on_time", "all", action & text_flag("observed_promise_miss") & ~text_flag("simulated_promise_miss"))]))
+    return rows.where(F.col("label").isNotNull())
+
+
+def reply_metrics(replies: DataFrame) -> DataFrame:
+    """What each approval reply adds to the service metrics."""
+    return replies.select(metric_rows([("agent_reviews", "all", F.lit(1)), ("agent_waiting_approval", "all", F.col("approved").isNull()),
+                                       ("agent_completed", "all", F.col("approved"))]))
+
+
+#: Metrics that are always reported, with 0 if nothing counts.
+FIXED_METRICS = (
+    "predict_requests", "predict_errors", "predict_latency_ms_sum", "predict_latency_ms_count", "stale_feature_rate", "decision_requests",
+    "intervention_spend", "simulated_net_value", "simulated_delay_days_avoided", "moved_late_to_on_time",
+    "agent_reviews", "agent_waiting_approval", "agent_completed")
+
+
+def service_metrics(log: DataFrame, ledger: DataFrame, replies: DataFrame) -> DataFrame:
+    """Running totals of the service metrics over batch tables or streams: ``counter``, ``label``, ``value``."""
+    rows = log_metrics(log).unionByName(ledger_metrics(ledger)).unionByName(reply_metrics(replies))
+    return rows.groupBy("counter", "label").agg(F.sum("value").alias("value"))
+
+
+def with_fixed_metrics(metrics: DataFrame) -> DataFrame:
+    """The metrics with those added that no record has touched yet."""
+    fixed = [*((name, "all") for name in FIXED_METRICS), *(("risk_band_counts", band) for band in ("low", "medium", "high"))]
+    zeros = metrics.sparkSession.createDataFrame([(*f, 0.0) for f in fixed], "counter string, label string, value double")
+    return metrics.unionByName(zeros).groupBy("counter", "label").agg(F.sum("value").alias("value"))

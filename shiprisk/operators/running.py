@@ -108,13 +108,13 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
         *by, "q", (F.col("q") * (F.col("_n") - 1)).alias("_h"))
     targets = targets.withColumn("_lo", F.floor("_h").cast("long")).withColumn(
         "_hi", F.when(F.lit(method == "linear"), F.ceil("_h").cast("long")).otherwise(F.col("_lo")))
-    keys = by or ["_all"]
-    if not by:
-        ranked, targets = ranked.withColumn("_all", F.lit(0)), targets.withColumn("_all", F.lit(0))
-    joined = ranked.join(F.broadcast(targets), keys)
-    picked = joined.where((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi"))).groupBy(
-        *by, "q", "_h", "_lo").agg(F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_a"),
-                                   F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_b"))
+    # The positions wanted are rows, so the join has a key of its own for each and never a whole group on one.
+    wanted = targets.select("*", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
+    same = [ranked[c].eqNullSafe(wanted[c]) for c in by] + [ranked["_pos"] == wanted["_pos"]]
+    at = F.col("_pos")
+    picked = wanted.join(ranked.select(*[ranked[c] for c in by], "_pos", "_v"), same).select(
+        *[wanted[c] for c in (*by, "q", "_h", "_lo", "_hi", "_pos")], "_v").groupBy(*by, "q", "_h", "_lo").agg(
+        F.max(F.when(at == F.col("_lo"), F.col("_v"))).alias("_a"), F.max(F.when(at == F.col("_hi"), F.col("_v"))).alias("_b"))
     frac = F.col("_h") - F.col("_lo")
     val = F.when(frac == 0, F.col("_a")).otherwise(F.col("_a") + frac * (F.col("_b") - F.col("_a")))
     return picked.select(*by, "q", val.alias("value"))

@@ -124,6 +124,27 @@ def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.drift_report(mon.drift_windows(read_log(spark, tables_dir)))
 
 
+def drift_since_baseline(spark: SparkSession, tables_dir: str, start: str = "2022-01-01 00:00:00", profile_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Drift of the log from ``start`` on, by scenario and quarter, against a stored profile of the baseline log before it.
+
+    The profile is built and written first, unless ``profile_dir`` names one of an earlier run: then the baseline log is not read.
+    """
+    log = Marketplace(spark, tables_dir).table("prediction_log").withColumn("scenario", F.lower(F.trim("scenario")))
+    begin = F.lit(start).cast("timestamp")
+    if profile_dir is None:
+        profile_dir = out_dir or run_dir(spark, "drift_profile")
+        mon.baseline_profile(log.where((F.col("scenario") == "baseline") & (F.col("request_ts") < begin))).write.mode("overwrite").parquet(profile_dir)
+    recent = log.where(F.col("request_ts") >= begin).withColumn("quarter", F.to_date(F.date_trunc("quarter", "request_ts")))
+    return mon.drift_since(recent, spark.read.parquet(profile_dir), ["scenario", "quarter"])
+
+
+def service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All service metrics over the whole log, ledger and approval replies, computed in batch."""
+    m = Marketplace(spark, tables_dir)
+    return mon.with_fixed_metrics(mon.service_metrics(*(m.table(t) for t in ("prediction_log", "ledger_records", "approval_replies"))))
+
+
 def canary_verdict(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Whether the challenger may be promoted: latency, success share and delayed-label quality."""
     return mon.canary_report(mon.release_flags(read_log(spark, tables_dir), now))

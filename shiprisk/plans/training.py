@@ -336,7 +336,8 @@ def _write_replay(rows: DataFrame, model, cal, meta: dict, scenario: str, seed:
         scored = scored.withColumn("challenger_p", F.lit(None).cast("double")).withColumn(
             "challenger_version", F.lit(None).cast("string"))
     log = mon.prediction_log(scored.drop("promise_miss_probability", "risk_band", "model_version"), scenario, seed)
-    log.write.mode("overwrite").json(path)
+    # Null fields are written too: a reader can then tell them from fields that a line lacks.
+    log.write.mode("overwrite").json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(log.schema).json(path)
 
 

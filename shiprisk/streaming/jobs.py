@@ -18,7 +18,7 @@ from shiprisk.operators import decisions as dec
 from shiprisk.operators import models as mdl
 from shiprisk.operators import monitoring as mon
 from shiprisk.operators import serving
-from shiprisk.sources.schemas import PREDICTION_LOG, PURCHASES, SCORING_REQUESTS, SELLER_SIX
+from shiprisk.sources.schemas import APPROVAL_REPLIES, LEDGER_RECORDS, PREDICTION_LOG, PURCHASES, SCORING_REQUESTS, SELLER_SIX
 
 SERIES = T.StructType([
     T.StructField("seller_id", T.StringType()), T.StructField("order_id", T.StringType()),
@@ -42,27 +42,66 @@ def latest_seller_state(spark: SparkSession, source_dir: str, checkpoint_dir: st
     """Keep each seller's newest series row as files of the series arrive, in any order.
 
     A streaming ``max(struct(time, order_id, ...))`` per seller lives in the state store, so an older
-    row arriving late never replaces a newer one. Each batch merges its updated sellers into the
-    serving table, written as a new version folder per batch id.
+    row arriving late never replaces a newer one. The serving table is split into ``STATE_PARTS`` parts by a
+    hash of the seller. A batch writes a new version of those parts only that hold its updated sellers. Versions that
+    this run has written are removed once two newer ones exist; the last but one stays for a batch that is replayed.
     """
     rows = spark.readStream.schema(SERIES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     best = rows.where(F.col("seller_id").isNotNull() & F.col("handoff_ts").isNotNull()).groupBy("seller_id").agg(
         F.max(F.struct("handoff_ts", "order_id", *SELLER_SIX)).alias("b"))
     state_cols = ["seller_id", F.col("b.handoff_ts").alias("feature_timestamp"), F.col("b.order_id").alias("order_id"),
-                  *[F.col(f"b.{c}").alias(c) for c in SELLER_SIX]]
+                  *[F.col(f"b.{c}").alias(c) for c in SELLER_SIX], F.pmod(F.xxhash64("seller_id"), F.lit(STATE_PARTS)).cast("int").alias("part")]
+    written: list[tuple[int, int]] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(*state_cols)
-        versions = _versions(spark, table_dir)
-        earlier = [v for v in versions if v < batch_id]
-        if earlier:
-            prev = spark.read.parquet(f"{table_dir}/batch={max(earlier)}")
-            updated = prev.join(updated.select("seller_id"), "seller_id", "left_anti").unionByName(updated)
-        updated.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        updated = batch.select(*state_cols).persist()
+        touched = {r["part"] for r in updated.select("part").distinct().collect()}
+        earlier = {part: [v for v in versions if v < batch_id] for part, versions in _part_versions(spark, table_dir).items() if part in touched}
+        new = updated
+        if any(earlier.values()):
+            before = _read_parts(spark, table_dir, {part: versions[-1] for part, versions in earlier.items() if versions})
+            new = before.join(updated.select("seller_id"), "seller_id", "left_anti").unionByName(updated)
+        new.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/batch={batch_id}")
+        updated.unpersist()
+        written.extend((part, batch_id) for part in touched)
+        for part, versions in earlier.items():
+            for version in versions[:-1]:
+                if (part, version) in written:
+                    _remove(spark, f"{table_dir}/batch={version}/part={part}")
+                    written.remove((part, version))
 
     _run(best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
 
 
+#: Parts of the sellers' serving table.
+STATE_PARTS = 64
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _part_versions(spark: SparkSession, table_dir: str) -> dict[int, list[int]]:
+    """The batches, in order, that have written each part of a serving table."""
+    jvm, found = spark.sparkContext._jvm, {}
+    for version in _versions(spark, table_dir):
+        path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch={version}")
+        for entry in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            name = entry.getPath().getName()
+            if name.startswith("part="):
+                found.setdefault(int(name.split("=", 1)[1]), []).append(version)
+    return found
+
+
+def _read_parts(spark: SparkSession, table_dir: str, versions: dict[int, int]) -> DataFrame:
+    fields = T.StructType([T.StructField("seller_id", T.StringType()), T.StructField("feature_timestamp", T.TimestampType()),
+                           T.StructField("order_id", T.StringType()), *[T.StructField(c, T.DoubleType()) for c in SELLER_SIX],
+                           T.StructField("part", T.IntegerType()), T.StructField("batch", T.LongType())])
+    paths = [f"{table_dir}/batch={version}/part={part}" for part, version in sorted(versions.items())]
+    return spark.read.schema(fields).option("basePath", table_dir).parquet(*paths).drop("batch")
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -78,11 +117,11 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def read_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The serving table: the newest complete version folder."""
-    v = _versions(spark, table_dir)
-    if not v:
+    """The serving table: the newest version of each part."""
+    versions = _part_versions(spark, table_dir)
+    if not versions:
         raise FileNotFoundError(f"no serving table under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/batch={v[-1]}")
+    return _read_parts(spark, table_dir, {part: found[-1] for part, found in versions.items()}).drop("part")
 
 
 def label_release(spark: SparkSession, log_dir: str, orders_dir: str, checkpoint_dir: str, out_dir: str,
@@ -140,6 +179,19 @@ def service_counters(spark: SparkSession, log_dir: str, checkpoint_dir: str, out
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(write))
 
 
+def service_metrics(spark: SparkSession, log_dir: str, ledger_dir: str, replies_dir: str, checkpoint_dir: str, out_dir: str,
+                    max_files_per_trigger: int = 1) -> None:
+    """All running service metrics, kept up to date by three streams: prediction log, decision ledger and approval replies."""
+    log, ledger, replies = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder) for schema, folder in (
+        (PREDICTION_LOG, log_dir), (LEDGER_RECORDS, ledger_dir), (APPROVAL_REPLIES, replies_dir)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        mon.with_fixed_metrics(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    _run(mon.service_metrics(log, ledger, replies).writeStream.outputMode("complete").option(
+        "checkpointLocation", checkpoint_dir).foreachBatch(write))
+
+
 def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     v = _versions(spark, out_dir)
     if not v:
