@@ -90,3 +90,39 @@ def test_promotion_gate(spark):
     bad = gate([(0.9, 0), (0.8, 0), (0.7, 1), (0.6, 0), (0.2, 1), (0.1, 0)])
     assert good["passed"] and good["reason"] is None
     assert not bad["passed"] and bad["reason"] == "ap_drop"
+
+
+def test_quality_before_the_first_release(spark):
+    rows = log_rows(spark, [(f"o{i}", False, None, None, 0.4, "m") for i in range(20)])
+    got = {r["group"]: r for r in mon.delayed_quality(mon.release_flags(rows, "2022-02-01 00:00:00"), 0.3).collect()}
+    assert set(got) == {"champion", "challenger", "overall"} and all(r["n"] == 0 and r["ap"] is None for r in got.values())
+    assert (got["overall"]["alarm"], got["overall"]["gate"]) == (False, "insufficient") and got["champion"]["gate"] is None
+    empty = mon.delayed_quality(mon.release_flags(rows.limit(0), "2022-02-01 00:00:00"), 0.3).collect()
+    assert [(r["group"], r["n"], r["gate"]) for r in empty] == [("overall", 0, "insufficient")]
+
+
+def test_a_stored_profile_gives_the_drift_of_both_logs(spark, sf001, tmp_path):
+    from shiprisk.plans import monitoring as jobs
+    got = jobs.drift_since_baseline(spark, sf001, out_dir=f"{tmp_path}/profile").collect()
+    log = jobs.read_log(spark, sf001).withColumn("scenario", F.lower(F.trim("scenario")))
+    base = log.where("scenario = 'baseline' AND request_ts < '2022-01-01'").withColumn("drift_window", F.lit("baseline"))
+    recent = log.where("request_ts >= '2022-01-01'").withColumn("quarter", F.to_date(F.date_trunc("quarter", "request_ts")))
+    groups = sorted({(r["scenario"], r["quarter"]) for r in got})
+    assert len(got) == 8 * len(groups) == 8 * recent.select("scenario", "quarter").distinct().count()
+    for scenario, quarter in groups[::7]:  # each compared with both logs at hand
+        own = recent.where((F.col("scenario") == scenario) & (F.col("quarter") == quarter)).withColumn("drift_window", F.lit("recent"))
+        both = {r["feature"]: r["psi"] for r in mon.drift_report(base.unionByName(own.drop("quarter"))).collect()}
+        for r in got:
+            if (r["scenario"], r["quarter"]) == (scenario, quarter) and r["status"] != "inconclusive":
+                assert r["psi"] == pytest.approx(both[r["feature"]], rel=1e-9, abs=1e-12) and (r["status"] == "alarm") == (r["psi"] > 0.2)
+    # The stored profile is enough: the log given here has no baseline rows.
+    profile = spark.read.parquet(f"{tmp_path}/profile")
+    again = mon.drift_since(recent.where("scenario <> 'baseline'"), profile, ["scenario", "quarter"]).collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in got if r["scenario"] != "baseline"}
+
+
+def test_no_baseline_is_inconclusive(spark):
+    log = drift_log(spark, [], [1.0, 2.0, 3.0])
+    got = mon.drift_since(log, mon.baseline_profile(log.limit(0)), ["scenario"]).collect()
+    assert len(got) == 8 and {(r["status"], r["psi"]) for r in got} == {("inconclusive", None)}
+    assert {r["feature"]: r["n"] for r in got}["geo_distance_km"] == 3
