@@ -8,6 +8,7 @@ scheduled run and a test run the same code path.
 
 from __future__ import annotations
 
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shiprisk.operators import decisions as dec
 from shiprisk.operators import models as mdl
 from shiprisk.operators import monitoring as mon
 from shiprisk.operators import serving
+from shiprisk.operators.running import global_rank
 from shiprisk.sources.schemas import APPROVAL_REPLIES, LEDGER_RECORDS, PREDICTION_LOG, PURCHASES, SCORING_REQUESTS, SELLER_SIX
 
 SERIES = T.StructType([
@@ -50,29 +52,40 @@ def latest_seller_state(spark: SparkSession, source_dir: str, checkpoint_dir: st
     best = rows.where(F.col("seller_id").isNotNull() & F.col("handoff_ts").isNotNull()).groupBy("seller_id").agg(
         F.max(F.struct("handoff_ts", "order_id", *SELLER_SIX)).alias("b"))
     state_cols = ["seller_id", F.col("b.handoff_ts").alias("feature_timestamp"), F.col("b.order_id").alias("order_id"),
-                  *[F.col(f"b.{c}").alias(c) for c in SELLER_SIX], F.pmod(F.xxhash64("seller_id"), F.lit(STATE_PARTS)).cast("int").alias("part")]
+                  *[F.col(f"b.{c}").alias(c) for c in SELLER_SIX]]
     written: list[tuple[int, int]] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(*state_cols).persist()
-        touched = {r["part"] for r in updated.select("part").distinct().collect()}
-        earlier = {part: [v for v in versions if v < batch_id] for part, versions in _part_versions(spark, table_dir).items() if part in touched}
-        new = updated
-        if any(earlier.values()):
-            before = _read_parts(spark, table_dir, {part: versions[-1] for part, versions in earlier.items() if versions})
-            new = before.join(updated.select("seller_id"), "seller_id", "left_anti").unionByName(updated)
-        new.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/batch={batch_id}")
-        updated.unpersist()
-        written.extend((part, batch_id) for part in touched)
-        for part, versions in earlier.items():
-            for version in versions[:-1]:
-                if (part, version) in written:
-                    _remove(spark, f"{table_dir}/batch={version}/part={part}")
-                    written.remove((part, version))
+        _merge_sellers(spark, table_dir, batch.select(*state_cols), batch_id, written)
 
     _run(best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
 
 
+def _merge_sellers(spark: SparkSession, table_dir: str, updated: DataFrame, batch_id: int, written: list[tuple[int, int]], keep_from=None) -> None:
+    """Write new versions of the parts of a serving table that hold the ``updated`` sellers; each keeps its newest row.
+
+    Rows older than ``keep_from`` are left out of the new versions. ``written`` lists the (part, batch) versions of this run, of which those
+    are removed that no replayed batch can need.
+    """
+    updated = updated.withColumn("part", F.pmod(F.xxhash64("seller_id"), F.lit(STATE_PARTS)).cast("int")).persist()
+    touched = {r["part"] for r in updated.select("part").distinct().collect()}
+    earlier = {part: [v for v in versions if v < batch_id] for part, versions in _part_versions(spark, table_dir).items() if part in touched}
+    rows = updated
+    if any(earlier.values()):
+        rows = _read_parts(spark, table_dir, {part: versions[-1] for part, versions in earlier.items() if versions}).unionByName(updated)
+    newest = rows.groupBy("part", "seller_id").agg(F.max(F.struct("feature_timestamp", "order_id", *SELLER_SIX)).alias("b")).select("part", "seller_id", "b.*")
+    if keep_from is not None:
+        newest = newest.where(F.col("feature_timestamp") >= F.lit(keep_from))
+    newest.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/batch={batch_id}")
+    updated.unpersist()
+    written.extend((part, batch_id) for part in touched)
+    for part, versions in earlier.items():
+        for version in versions[:-1]:
+            if (part, version) in written:
+                _remove(spark, f"{table_dir}/batch={version}/part={part}")
+                written.remove((part, version))
+
+
 #: Parts of the sellers' serving table.
 STATE_PARTS = 64
 
@@ -203,18 +216,55 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
               ledger_dir: str, max_files_per_trigger: int = 1) -> None:
     """Validate, hydrate, score and decide each arriving scoring request; append records to the ledger.
 
-    The serving state is a static table joined to the stream (broadcast when small, checked by
-    adaptive execution). Each micro-batch writes its prediction and decision records to the ledger
-    folder of its batch id, with ``seq`` continuing from the batch before, so a replayed batch rewrites
-    the same records with the same sequence numbers. Rejected requests go to ``<ledger_dir>_rejected`` with
-    their reasons.
+    The serving state is a static table joined to the stream; :func:`live_decisions` keeps it up to date.
+    Rejected requests go to ``<ledger_dir>_rejected`` with their reasons.
+    """
+    req = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
+    _run(_prepared(req, state).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_ledger_writer(spark, model_dir, ledger_dir)))
+
+
+def live_decisions(spark: SparkSession, requests_dir: str, series_dir: str, state_dir: str, model_dir: str, checkpoint_dir: str,
+                   ledger_dir: str, keep_days: int = 90, max_files_per_trigger: int = 1) -> None:
+    """Decide arriving requests on seller features that a second stream, the sellers' feature series, keeps up to date.
+
+    Both streams are one query. Each micro-batch first merges its series rows into the serving table below ``state_dir``, then
+    decides its requests on that table, so a seller's new row counts from the batch on in which it arrives. A seller's row
+    expires ``keep_days`` before the newest series row that has arrived.
+    """
+    requests = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
+    series = spark.readStream.schema(SERIES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(series_dir)
+    both = requests.select(F.struct("*").alias("request")).unionByName(series.select(F.struct("*").alias("row")), allowMissingColumns=True)
+    write, written = _ledger_writer(spark, model_dir, ledger_dir), []
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("row.seller_id IS NOT NULL AND row.handoff_ts IS NOT NULL").select("row.*").withColumnRenamed("handoff_ts", "feature_timestamp")
+        known = {part: found for part, versions in _part_versions(spark, state_dir).items() if (found := [v for v in versions if v < batch_id])}
+        before = _read_parts(spark, state_dir, {part: found[-1] for part, found in known.items()}) if known else None
+        newest = max((t for df in (rows, before) if df is not None and (t := df.agg(F.max("feature_timestamp")).first()[0])), default=None)
+        oldest = newest - timedelta(days=keep_days) if newest else None
+        _merge_sellers(spark, state_dir, rows, batch_id, written, oldest)
+        if _part_versions(spark, state_dir):
+            state = read_latest_state(spark, state_dir).where(F.col("feature_timestamp") >= F.lit(oldest))
+        else:
+            state = rows.limit(0)
+        write(_prepared(batch.where("request IS NOT NULL").select("request.*"), state), batch_id)
+
+    _run(both.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(decide))
+
+
+def _prepared(requests: DataFrame, state: DataFrame) -> DataFrame:
+    """Feature rows of the requests, checked and with missing seller features from the serving state."""
+    hydrated = serving.hydrate_requests(serving.validate_requests(requests), state, F.col("received_at"))
+    return serving.assemble_requests(hydrated, keep=("received_at", "stale", "valid", "reasons"))
+
+
+def _ledger_writer(spark: SparkSession, model_dir: str, ledger_dir: str):
+    """Scores and decides a micro-batch and writes its records to the ledger folder of its batch id.
+
+    ``seq`` continues from the batch before, so a replayed batch rewrites the same records with the same numbers.
     """
     from shiprisk.plans.training import load_model
     model, cal, meta = load_model(spark, model_dir)
-    req = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
-    checked = serving.validate_requests(req)
-    hydrated = serving.hydrate_requests(checked, state, F.col("received_at"))
-    features = serving.assemble_requests(hydrated, keep=("received_at", "stale", "valid", "reasons"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.where("NOT valid").select("request_id", "order_id", "received_at", "reasons").write.mode(
@@ -230,14 +280,17 @@ def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_di
                               "model_version", "promise_miss_probability")
         decs = dec.decision_records(queue, F.col("received_at"))
         recs = preds.unionByName(decs, allowMissingColumns=True)
-        from shiprisk.operators.running import global_rank
         ranked = global_rank(recs, [F.col("record_type").desc(), F.col("order_id"), F.col("prediction_id")], name="_r")
-        earlier = [f"{ledger_dir}/batch={v}" for v in _versions(spark, ledger_dir) if v < batch_id]
-        last = spark.read.parquet(*earlier).agg(F.max("seq")).first()[0] if earlier else None
+        last = None
+        # Numbers rise from batch to batch: the newest one with records has the last.
+        for version in reversed([v for v in _versions(spark, ledger_dir) if v < batch_id]):
+            last = spark.read.parquet(f"{ledger_dir}/batch={version}").agg(F.max("seq")).first()[0]
+            if last is not None:
+                break
         ranked.withColumn("seq", F.col("_r") + F.lit(0 if last is None else last + 1)).drop("_r") \
             .write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
 
-    _run(features.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write))
+    return write
 
 
 def read_ledger_batches(spark: SparkSession, ledger_dir: str) -> DataFrame:

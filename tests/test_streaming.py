@@ -58,3 +58,30 @@ def test_metrics_without_records_are_zero(spark, sf001):
     empty = [m.table(t).limit(0) for t in ("prediction_log", "ledger_records", "approval_replies")]
     got = mon.with_fixed_metrics(mon.service_metrics(*empty)).collect()
     assert len(got) == 16 and all(r["value"] == 0 for r in got)
+
+
+def test_a_seller_row_that_arrives_counts_in_the_next_decisions(spark, sf001, tmp_path, monkeypatch):
+    folder = {x: f"{tmp_path}/{x}" for x in ("requests", "series", "state", "checkpoint", "ledger")}
+    seen = {}
+
+    def keep_features(spark, model_dir, ledger_dir):  # in place of a model: what it would be given
+        return lambda batch, batch_id: seen.update({r["request_id"]: r for r in batch.collect()})
+
+    monkeypatch.setattr(jobs, "_ledger_writer", keep_features)
+    like = Marketplace(spark, sf001).table("scoring_requests").where("seller_id IS NOT NULL").limit(1).select("*")
+    for c in jobs.SELLER_SIX:
+        like = like.withColumn(c, F.lit(None).cast("double"))
+
+    def arrive(name, day, rows):
+        for request, seller in (("a", "s1"), ("b", "s2")):
+            like.withColumns({"request_id": F.lit(f"{request}{name}"), "seller_id": F.lit(seller), "received_at": F.lit(DAY + dt.timedelta(days=day))}).coalesce(
+                1).write.mode("append").parquet(folder["requests"])
+        series(spark, rows).coalesce(1).write.mode("append").parquet(folder["series"])
+        jobs.live_decisions(spark, folder["requests"], folder["series"], folder["state"], "", folder["checkpoint"], folder["ledger"], max_files_per_trigger=9)
+
+    arrive(1, 5, [("s1", "o1", 4), ("s2", "o2", 5)])
+    arrive(2, 6, [("s1", "o3", 6), ("s1", "o0", 1)])
+    arrive(3, 200, [("s1", "o4", 199)])  # the other seller's row is too old by now
+    count = {k: r["seller_order_count_7d"] for k, r in seen.items()}
+    assert count == {"a1": 4.0, "b1": 5.0, "a2": 6.0, "b2": 5.0, "a3": 199.0, "b3": 0.0}
+    assert {k for k, r in seen.items() if r["stale"]} == {"b3"}
