@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by cosine: a robust-pruned directed graph for each shard of the vectors.
 
-Equal vectors are one entry that knows its smallest ids. Entries are dealt to shards of bounded size. In a
+Vectors of equal direction are one entry that knows its smallest ids. Entries are dealt to shards of bounded size. In a
 shard, greedy searches from a few fixed entries propose neighbours for each vector; pruning with a relaxed
 distance keeps edges in different directions. Queries travel in blocks to every shard, where a beam search
 finds candidates; these are scored anew in double precision, and the best of all shards are kept.
 
 Defined cases: vectors that are null, zero or hold a null or non-finite component take no part; a query with
-fewer other vectors than asked gets them all; equal scores are ordered by id. All vectors have one length.
+fewer other vectors than asked gets them all; equal scores are ordered by id; of rows that share an id the smallest vector
+counts. All vectors have one length.
 """
 
 from __future__ import annotations
@@ -108,11 +109,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine, of the ``k`` nearest to each row in ``queries``."""
-    good = vectors.where(usable(F.col(vector))).select(F.col(key).alias("id"), F.col(vector).alias("v"), queries.alias("asks"))
-    by_vector = Window.partitionBy("v").orderBy("id")
-    # Of equal vectors only the smallest k + 1 ids can be among a query's k nearest. Spark cuts before it shuffles.
-    firsts = good.select("id", "v").withColumn("n", F.row_number().over(by_vector)).where(F.col("n") <= k + 1)
-    entries = firsts.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
+    good = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).alias("v"), queries.alias("asks")).groupBy(
+        "id").agg(F.min("v").alias("v"), F.max("asks").alias("asks")).checkpoint()
+    largest = F.array_max(F.transform("v", lambda x: F.abs(x.cast("double"))))  # no square overflows after dividing by it
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    # Rounded, as multiples of one vector differ in the last digits.
+    by_direction = Window.partitionBy("direction").orderBy("id")
+    # Of equal directions only the smallest k + 1 ids can be among a query's k nearest. Spark cuts before it shuffles.
+    scaled = good.select("id", "v", F.transform("v", lambda x: x.cast("double") / largest).alias("scaled"))
+    firsts = scaled.select("id", "v", F.transform("scaled", lambda x: F.round(x / length, 9)).alias("direction")).withColumn(
+        "n", F.row_number().over(by_direction)).where(F.col("n") <= k + 1)
+    entries = firsts.groupBy("direction").agg(F.min_by("v", "id").alias("v"), F.sort_array(F.collect_list("id")).alias("ids")).select("v", "ids").checkpoint()
     shards = max(1, -(-entries.count() // SHARD))
 
     def index(key_, rows):
@@ -147,7 +154,7 @@ def search_shard(vectors: np.ndarray, ids: list, edges: np.ndarray, query_ids: l
     out = []
     for at in range(0, len(q), BATCH):
         near, _ = beam_search(x.astype(np.float32), edges, q[at:at + BATCH].astype(np.float32))
-        for query, query_id, found in zip(q[at:at + BATCH], query_ids[at:at + BATCH], near[:, :4 * k]):
+        for query, query_id, found in zip(q[at:at + BATCH], query_ids[at:at + BATCH], near):
             found = found[found >= 0]
             score = (x[found] * query).sum(axis=1)
             rows = [(-s, i) for s, f in zip(score.tolist(), found) for i in ids[f] if i != query_id]

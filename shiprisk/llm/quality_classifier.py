@@ -42,7 +42,7 @@ class Network(NamedTuple):
     def score(self, texts: list[bytes]) -> np.ndarray:
         words, forms, first = word_items(texts)
         pooled = sum_by_text(self.items[words] + self.items[forms], first) / np.maximum(np.diff(first), 1)[:, None]
-        return sigmoid(self.inverse_temperature * (np.tanh(pooled + self.hidden_bias) @ self.out + self.out_bias))
+        return sigmoid(self.inverse_temperature * ((np.tanh(pooled + self.hidden_bias) * self.out).sum(axis=1) + self.out_bias))
 
 
 def word_items(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +52,9 @@ def word_items(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last, before = w.data[w.ends - 1], w.data[np.maximum(w.ends - 2, w.starts)]
     signs = np.where(_KIND[last] == 4, last, _KIND[last]).astype(np.uint64)
     form = signs * np.uint64(64) + _KIND[before] * np.uint64(8) + _KIND[w.data[w.starts]]
-    form = form * np.uint64(2) + np.append(False, h[1:] == h[:-1])[:len(h)]
+    again = np.append(False, h[1:] == h[:-1])[:len(h)]
+    again[w.first[:-1][np.diff(w.first) > 0]] = False
+    form = form * np.uint64(2) + again
     return ((h >> np.uint64(51)).astype(np.int64), WORD_ITEMS + (mix(form + np.uint64(1)) >> np.uint64(52)).astype(np.int64),
             w.first)
 
@@ -64,13 +66,15 @@ def index_vectors() -> np.ndarray:
 
 
 def context_sums(texts: list[bytes]) -> np.ndarray:
-    """For each item, the summed random vectors of the words beside it and of its own word's other item."""
-    words, forms, _ = word_items(texts)
+    """For each item, the summed random vectors of the words beside it in its text and of its own word's other item."""
+    words, forms, first = word_items(texts)
     own = index_vectors()
     pair = own[words] + own[forms]
-    near = pair.copy()
-    near[1:] += pair[:-1]
-    near[:-1] += pair[1:]
+    near, starts = pair.copy(), np.zeros(len(pair) + 1, bool)
+    starts[first] = True
+    joined = ~starts[1:-1, None]  # whether a word and the next are in one text
+    near[1:] += pair[:-1] * joined
+    near[:-1] += pair[1:] * joined
     items = np.concatenate((words, forms))
     return np.stack([np.bincount(items, np.tile(near[:, d], 2), len(own)) for d in range(WIDTH)], axis=1)
 

@@ -44,15 +44,23 @@ class NgramModel(NamedTuple):
 
 
 def ngram_buckets(texts: list[bytes]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """Buckets of the character 3-grams (on UTF-8 bytes) and of the words and word pairs, with each text's offsets."""
+    """Buckets of the character 3-grams (on UTF-8 bytes) and of the words and word pairs, with each text's offsets.
+
+    No n-gram runs on into the next text: at a text's end, spaces stand for the missing characters and 0 for the missing word.
+    """
     w = split_words(texts)
-    d = w.data.astype(np.uint32)
-    codes = (d[:-2] | (d[1:-1] << 8) | (d[2:] << 16)) * np.uint32(2654435761) if len(d) > 2 else d[:0]
+    d = np.append(w.data, np.uint8([0x20, 0x20])).astype(np.uint32)
+    second, third = d[1:-1].copy(), d[2:].copy()
+    ends = w.begins[1:] - 1
+    second[ends] = third[ends] = 0x20
+    third[np.maximum(ends - 1, 0)] = 0x20
+    codes = (d[:-2] | (second << 8) | (third << 16)) * np.uint32(2654435761)
     one = hash_spans(w.data, w.starts, w.ends)
-    two = mix(one[:-1] * np.uint64(3) + one[1:]) if len(one) else one
+    after = np.append(one[1:], np.uint64(0))[:len(one)]
+    after[w.first[1:][np.diff(w.first) > 0] - 1] = 0
     both = np.empty(2 * len(one), np.uint64)  # each word, then the pair it begins
-    both[0::2], both[1::2] = one, np.append(two, one[-1:])
-    return (codes >> np.uint32(21), np.minimum(w.begins, len(codes))), (both >> np.uint64(53), 2 * w.first)
+    both[0::2], both[1::2] = one, mix(one * np.uint64(3) + after)
+    return (codes >> np.uint32(21), w.begins), (both >> np.uint64(53), 2 * w.first)
 
 
 def ngram_shares(texts: list[bytes]) -> np.ndarray:

@@ -203,7 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
     texts = docs.select(F.struct(F.col(key).alias("id"), F.hash(text).alias("text_hash")).alias("name"), F.col(text).alias("text"))
     passages = map_texts(texts, ["name"], "passages array<struct<anchor: long, content: long, start: int, size: int>>",
                          lambda found: [cut_passages(found, window)]).select("name", F.inline("passages"))
-    often = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark can split the join where very many passages share an anchor.
+    often = written(passages.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = written(passages.join(often, "anchor", "left_semi"))
     firsts = written(shared.groupBy("anchor", "content").agg(F.min(F.struct("name", "start", "size")).alias("at")).select("anchor", "at.*"))
     firsts = written(firsts.join(firsts.groupBy("anchor").agg(F.count("*").alias("contents")), "anchor"))

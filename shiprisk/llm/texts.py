@@ -97,11 +97,15 @@ def hash_ngrams(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarra
 
 
 def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` over each text's span ``first[k]:first[k + 1]``; 0 for an empty span."""
-    wide = values.astype(np.float64 if values.dtype.kind == "f" else np.int64, copy=False)
-    total = np.zeros((len(wide) + 1, *wide.shape[1:]), wide.dtype)
-    np.cumsum(wide, axis=0, out=total[1:])
-    return total[first[1:]] - total[first[:-1]]
+    """Sums of ``values`` over each text's span ``first[k]:first[k + 1]``; 0 for an empty span.
+
+    Each span is summed by itself, so a text's sum does not depend on the texts beside it.
+    """
+    kind = np.float64 if values.dtype.kind == "f" else np.int64
+    out, some = np.zeros((len(first) - 1, *values.shape[1:]), kind), first[1:] > first[:-1]
+    if some.any():
+        out[some] = np.add.reduceat(values[:first[-1]], first[:-1][some], axis=0, dtype=kind)
+    return out
 
 
 def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
