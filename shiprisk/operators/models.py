@@ -183,8 +183,8 @@ SEARCH_SPACE = {
 #: Labelled rows that tuning learns from at most; a model itself is fitted on all rows.
 TUNING_ROWS = 50_000
 #: Trees that a setting may use in its first rounds, and the share of settings that reach the next round.
-ROUND_TREES = (10, 20)
-STAY = 1 / 3
+ROUND_TREES = (8, 16)
+STAY = 1 / 4
 
 
 def in_parallel(fn, items: list, parallelism: int = 4) -> list:
@@ -207,7 +207,7 @@ def tune_classifier(folds: DataFrame, rows: DataFrame, trials: int = 25, seed: i
     """Seeded random search for the tree settings with the highest mean average precision over time folds.
 
     ``folds`` has (fold, order_id, role). Settings are halved successively: all are tried on the first, smallest fold
-    with few trees, the best third on the next fold with more, and the best of those with all their trees on every
+    with few trees, the best quarter on the next fold with more, and the best of those with all their trees on every
     fold. Only they can win. One-class folds are skipped; with none left the default settings are returned.
     Time-ordered folds are used instead of shuffled ones, which would train on the future. Up to ``parallelism`` fits
     run as concurrent Spark jobs; the result does not depend on it. Rows beyond ``TUNING_ROWS`` are left out by a hash

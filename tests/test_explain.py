@@ -97,7 +97,7 @@ def test_explanations_of_the_trained_model_add_up_to_its_log_odds(spark, sf001):
     from shiprisk.plans import training
     from shiprisk.plans.context import Marketplace
     from shiprisk.plans.warehouse import scoring_rows
-    meta = training.train_risk_model(spark, sf001).first()
+    meta = training.train_risk_model(spark, sf001, trials=0).first()
     model, _, _ = training.load_model(spark, meta["model_path"])
     out = training.explain_scores(spark, sf001, meta["model_path"])
     rows = scoring_rows(Marketplace(spark, sf001))
