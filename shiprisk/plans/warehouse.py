@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.functions.clocks import days_between
-from shiprisk.functions.text import clean_category
+from shiprisk.functions.text import clean_category, clean_state
 from shiprisk.operators import features as feat
 from shiprisk.operators import history, labels, orders
 from shiprisk.operators.running import exact_quantiles
@@ -226,6 +226,27 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seller_id", "orders", "misses", "miss_rate", "missed_value", "median_days_late", "limit_miss_rate")
 
 
+def route_promise_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether promised delivery times suffice for nine in ten orders, for each pair of seller and buyer state.
+
+    A negative ``slack_days`` marks a promise that is too short. An unknown state reads ``unknown``.
+    """
+    m = Marketplace(spark, tables_dir).materialized()
+
+    def states(table: str, key: str, state: str) -> DataFrame:
+        return m.table(table).groupBy(key).agg(F.min(clean_state(state)).alias(state))
+
+    rows = m.events.join(states("merchants", "seller_id", "seller_state"), "seller_id", "left").join(
+        states("shoppers", "customer_id", "customer_state"), "customer_id", "left")
+    pair = ["seller_state", "customer_state"]
+    rows = rows.select(*[F.coalesce(F.lower(c), F.lit("unknown")).alias(c) for c in pair],
+                       "promise_miss", "horizon_days", "delivery_days").checkpoint()
+    promised = exact_quantiles(rows, "horizon_days", [0.5], by=pair).select(*pair, F.col("value").alias("promised_days"))
+    needed = exact_quantiles(rows, "delivery_days", [0.9], by=pair).select(*pair, F.col("value").alias("needed_days"))
+    return rows.groupBy(*pair).agg(F.count("*").alias("orders"), F.avg("promise_miss").alias("miss_rate")).join(
+        promised, pair).join(needed, pair).withColumn("slack_days", F.col("promised_days") - F.col("needed_days"))
+
+
 def customer_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyer prior order counts (30, 90 days) and observed slow-delivery rate (90 days)."""
     return history.customer_history(Marketplace(spark, tables_dir).events)

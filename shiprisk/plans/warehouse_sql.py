@@ -176,6 +176,17 @@ SELECT seller_id, count(*) AS orders, count(*) FILTER (WHERE promise_miss = 1) A
 FROM e GROUP BY seller_id
 """
 
+ROUTE_PROMISE_FIT_SQL = f"""
+WITH {EVENTS}, r AS (
+  SELECT lower(coalesce({clean_state('s.seller_state')}, 'unknown')) AS seller_state,
+    lower(coalesce({clean_state('c.customer_state')}, 'unknown')) AS customer_state, v.promise_miss, v.horizon_days, v.delivery_days
+  FROM events v LEFT JOIN merchants s ON s.seller_id = v.seller_id LEFT JOIN shoppers c ON c.customer_id = v.customer_id)
+SELECT seller_state, customer_state, count(*) AS orders, avg(promise_miss) AS miss_rate,
+  quantile_cont(horizon_days, 0.5) AS promised_days, quantile_cont(delivery_days, 0.9) AS needed_days,
+  quantile_cont(horizon_days, 0.5) - quantile_cont(delivery_days, 0.9) AS slack_days
+FROM r GROUP BY 1, 2
+"""
+
 CUSTOMER_HISTORY_FEATURES_SQL = f"""
 WITH {EVENTS}, w AS ({_window_sql('customer_id', (30, 90), (90,))})
 SELECT order_id, c30 AS customer_order_count_30d, c90 AS customer_order_count_90d, r90 AS customer_late_rate_90d

@@ -21,6 +21,7 @@ CASES = [
     (warehouse, warehouse_sql, "seller_spend_history", ["order_id"]),
     (warehouse, warehouse_sql, "observed_miss_history", ["order_id"]),
     (warehouse, warehouse_sql, "seller_scorecard", ["seller_id"]),
+    (warehouse, warehouse_sql, "route_promise_fit", ["seller_state", "customer_state"]),
     (warehouse, warehouse_sql, "customer_history_features", ["order_id"]),
     (warehouse, warehouse_sql, "category_history_features", ["order_id"]),
     (warehouse, warehouse_sql, "lateness_targets", ["order_id"]),
