@@ -162,6 +162,22 @@ def seller_history(events: DataFrame, windows=(7, 30, 90), queries: DataFrame |
         *[F.col(f"obsrate_{w}").alias(f"seller_late_rate_{w}d") for w in windows])
 
 
+def refresh_seller_history(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of :func:`seller_history` over ``events`` that ``stored``, an earlier build, lacks or holds with other values.
+
+    ``change`` is ``added`` or ``changed``. Only sellers with an order that is not in the stored series are
+    computed anew; nothing can have changed for the others.
+    """
+    new = events.join(stored.select("order_id"), "order_id", "left_anti")
+    touched = new.select(F.col("seller_id").alias("_seller")).distinct()
+    fresh = seller_history(events.join(touched, F.col("seller_id").eqNullSafe(F.col("_seller")), "left_semi"))
+    values = [c for c in fresh.columns if c.startswith(("seller_order_count", "seller_late_rate"))]
+    old = stored.select("order_id", F.struct(*values).alias("_old"))
+    both = fresh.join(old, "order_id", "left").where(~F.struct(*values).eqNullSafe(F.col("_old")))
+    return both.select("order_id", F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+                       "seller_id", "handoff_ts", *values)
+
+
 def seller_spend(events: DataFrame, windows=(30, 90), queries: DataFrame | None = None) -> DataFrame:
     """Seller mean freight and basket value over prior orders."""
     s = trailing_stats(events, ["seller_id"], "handoff_ts", sum_windows=windows,

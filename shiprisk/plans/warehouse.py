@@ -198,6 +198,22 @@ def seller_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Marketplace(spark, tables_dir).seller_history
 
 
+def refresh_seller_series(spark: SparkSession, tables_dir: str, cutoff: str = "2023-10-01 00:00:00") -> DataFrame:
+    """Bring the seller series as known at ``cutoff`` (UTC) up to date; returns the rows that are new or changed.
+
+    The series as stored, the changes and the updated series, in which all other rows are kept, are written side by side.
+    """
+    m = Marketplace(spark, tables_dir).materialized()
+    folder = run_dir(spark, "seller_series")
+    history.seller_history(m.events.where(F.col("delivered_ts") < F.lit(cutoff).cast("timestamp"))).write.parquet(f"{folder}/stored")
+    stored = spark.read.parquet(f"{folder}/stored")
+    history.refresh_seller_history(stored, m.events).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    stored.join(changes.select("order_id"), "order_id", "left_anti").unionByName(
+        changes.drop("change")).write.parquet(f"{folder}/updated")
+    return changes
+
+
 def seller_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller mean freight and basket value over the prior 30 and 90 days."""
     return history.seller_spend(Marketplace(spark, tables_dir).events)
