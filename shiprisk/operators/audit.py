@@ -26,10 +26,11 @@ def totals_before(events: DataFrame, queries: DataFrame, key: str, values: list[
             F.floor(F.col("t") / width).alias("bucket"), *own) for i, (parent, width) in enumerate(zip(parents, BUCKETS))]))
 
     place = [key, "level", "parent"]
-    # Both sides are written first, so that Spark can split the join where a seller has very many rows.
+    # Both sides are written first, so that Spark can split the join where a seller has very many rows. The totals are many
+    # times the size that Spark expects of them, so the join is told to sort and never to send them to every task.
     totals = events.select(key, levels([F.col(v) for v in values])).groupBy(*place, "bucket").agg(*[F.sum(v).alias(v) for v in values]).checkpoint()
     asked = queries.select(key, levels([F.col("id")])).withColumnRenamed("bucket", "own").checkpoint()
-    found = asked.join(totals, place).where("bucket < own").groupBy("id").agg(*[F.sum(v).alias(v) for v in values])
+    found = asked.join(totals.hint("merge"), place).where("bucket < own").groupBy("id").agg(*[F.sum(v).alias(v) for v in values])
     return queries.join(found, "id", "left").select(*queries.columns, *[F.coalesce(v, F.lit(0)).alias(v) for v in values])
 
 

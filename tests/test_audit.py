@@ -50,3 +50,10 @@ def test_built_history_passes(sf001, spark):
     # A build that counts the order itself sees the present.
     peeking = built.withColumn("seller_order_count_90d", F.col("seller_order_count_90d") + 1)
     assert audit.leakage_audit(peeking, m.events).where("check = 'count'").count() > 0
+
+
+def test_totals_are_not_sent_to_every_task(events):
+    past = events.select("seller_id", F.unix_micros("handoff_ts").alias("t"), F.lit(1).alias("n"))
+    asked = events.select("seller_id", F.unix_micros("handoff_ts").alias("t"), F.col("order_id").alias("id"))
+    plan = audit.totals_before(past, asked, "seller_id", ["n"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [seller_id" in plan and "HashJoin [seller_id" not in plan
