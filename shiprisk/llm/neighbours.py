@@ -133,7 +133,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, key: str
     asked = good.where("asks").select("id", "v")
     blocks = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(1, -(-asked.count() // QUERY_BLOCK)))).alias("block")).agg(
         F.collect_list(F.struct("id", "v")).alias("asked"))
-    tasks = blocks.select("asked", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).join(graphs, "shard")
+    # Every block goes to every shard. Spark expects neither side to be large, so the join is told to sort: broadcasting
+    # one would gather it in the driver.
+    tasks = blocks.select("asked", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).join(graphs.hint("merge"), "shard")
 
     def search(batches):
         for batch in batches:

@@ -132,6 +132,12 @@ def test_search_finds_the_nearest(spark):
     assert neighbours.nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_queries_and_graphs_are_not_gathered_in_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "vec_id long, embedding array<float>")
+    plan = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 3 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_pieces_equal_the_library(docs):
     path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     with open(path, "rb") as f:
