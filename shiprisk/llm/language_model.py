@@ -6,8 +6,8 @@ token predict its group and, for the commonest words, then the word within the g
 over all groups and over all words of a group normalise both factors. Within a group of rare words a word has
 its share of the counts of all training documents. So the factors together are a distribution over words.
 
-One token in ``STRIDE`` of the training documents is a training draw, so draws grow with the corpus. Every round, each
-training task takes steps on its part of the draws, and the tasks' parameters are averaged.
+Every token of the training documents is a training draw. Every round, each training task takes steps on its share of
+its draws, and the tasks' parameters are averaged. All rounds together use each draw once, or more often if they are few.
 
 The counts of the commonest words are sent to every task, up to a fixed number. Those of all other words
 stay on the cluster and are joined to the documents that have them.
@@ -38,9 +38,11 @@ COUNTING_WORDS = 400_000
 GROUPS, GROUP_WORDS, ENDINGS, ENDING = 64, 64, 64, 2
 OWN_WORDS = GROUPS * GROUP_WORDS
 #: Vector width, noise words for each true word, draws in a step, and rounds after which parameters are averaged.
-WIDTH, NOISE, BATCH, ROUNDS = 24, 32, 2048, 2
-#: One token in so many is a training draw; draws for one training task; fewest steps of a task in a round.
-STRIDE, TASK_DRAWS, LEAST_STEPS = 16, 400_000, 25
+WIDTH, NOISE, BATCH, ROUNDS = 24, 32, 8192, 2
+#: Draws for one training task, texts whose tokens stay together, and fewest steps of a task in a round.
+TASK_DRAWS, PIECE_TEXTS, LEAST_STEPS = 4_000_000, 500, 25
+#: Stands twice before each text in a row of symbols.
+GAP = -1
 RATE = 0.01
 #: Pieces in which the tasks' parameters are averaged.
 SLICES = 64
@@ -149,14 +151,20 @@ def noise_shares(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.where(np.isfinite(x), x, ABSENT).astype(np.float32) for x in (log_group, log_word))
 
 
-def pick_draws(texts: list[bytes], symbols: Symbols) -> np.ndarray:
-    """One token in ``STRIDE``, at random places, with the two before it, as symbols, one row each."""
-    rng, found = np.random.default_rng(sum(map(len, texts))), []
+def number_tokens(texts: list[bytes], symbols: Symbols) -> np.ndarray:
+    """All tokens of the texts as symbols, in one row, with two gaps before each text."""
+    found = []
     for t in texts:
-        words = [END, END, *tokens(t)]
-        at = rng.integers(2, len(words), rng.binomial(len(words) - 2, 1 / STRIDE)).tolist()
-        found += [words[i + k] for i in at for k in (-2, -1, 0)]
-    return np.array([symbols.of(w) for w in found], np.int16).reshape(-1, 3)
+        found += [GAP, GAP, *map(symbols.of, tokens(t))]
+    return np.array(found, np.int16)
+
+
+def draws_of(row: np.ndarray, turn: int) -> np.ndarray:
+    """The draws of a round: tokens with the two before them, as symbols, one line each; a gap counts as an end."""
+    at = np.flatnonzero(row != GAP)
+    if len(at) > LEAST_STEPS * BATCH:
+        at = at[turn::ROUNDS]
+    return np.maximum(np.column_stack((row[at - 2], row[at - 1], row[at])), 0).astype(np.int64)
 
 
 class Model:
@@ -275,8 +283,9 @@ def train(docs: DataFrame, symbols: Symbols, sizes: np.ndarray, text: str = "tex
 
     def pick(batches):
         for batch in batches:
-            found = pick_draws([(t or "").encode() for t in batch[text]], symbols)
-            yield pd.DataFrame({"n": [len(found)], "draws": [found.tobytes()]})
+            for i in range(0, len(batch), PIECE_TEXTS):
+                found = number_tokens([(t or "").encode() for t in batch[text].iloc[i:i + PIECE_TEXTS]], symbols)
+                yield pd.DataFrame({"n": [np.count_nonzero(found != GAP)], "draws": [found.tobytes()]})
 
     draws = docs.select(text).mapInPandas(pick, "n long, draws binary").where("n > 0").checkpoint()
     total = draws.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -286,7 +295,7 @@ def train(docs: DataFrame, symbols: Symbols, sizes: np.ndarray, text: str = "tex
         def learn(batches, model=model, turn=turn):
             own = b"".join(x for batch in batches for x in batch["draws"])
             if own:
-                found = np.frombuffer(own, np.int16).reshape(-1, 3).astype(np.int64)
+                found = draws_of(np.frombuffer(own, np.int16), turn)
                 parts = np.array_split(take_steps(model, found, log_group, log_word, turn).flat.astype(float), SLICES)
                 yield pd.DataFrame({"slice": range(SLICES), "n": len(found), "part": parts})
 

@@ -49,6 +49,15 @@ def test_gradient_equals_finite_differences_of_the_contrastive_loss():
         assert slope[i] == pytest.approx((loss(flat + step) - loss(flat - step)) / 2e-4, rel=1e-2, abs=1e-5)
 
 
+def test_every_token_is_a_training_draw(monkeypatch):
+    symbols = lm.Symbols({lm.END: 0, b"a": 1, b"b": 2}, {})
+    row = lm.number_tokens([b"a B a", b"", b"b"], symbols)
+    every = [[0, 0, 1], [0, 1, 2], [1, 2, 1], [2, 1, 0], [0, 0, 0], [0, 0, 2], [0, 2, 0]]
+    assert lm.draws_of(row, 0).tolist() == lm.draws_of(row, 1).tolist() == every
+    monkeypatch.setattr(lm, "BATCH", 0)  # many draws: the rounds share them
+    assert sorted(lm.draws_of(row, 0).tolist() + lm.draws_of(row, 1).tolist()) == sorted(every)
+
+
 def test_words_of_one_group_differ_by_context(spark):
     # Made-up sentences: after "red" always comes "fox", after "blue" always "sea", all four equally frequent.
     docs = spark.createDataFrame([(i, "red fox blue sea " * 40) for i in range(60)] + [
