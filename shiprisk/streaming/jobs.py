@@ -27,9 +27,18 @@ SERIES = T.StructType([
     T.StructField("handoff_ts", T.TimestampType()), *[T.StructField(c, T.DoubleType()) for c in SELLER_SIX]])
 
 
-def _run(query):
-    """Drain everything that has arrived, then stop."""
-    q = query.trigger(availableNow=True).start()
+def _run(spark: SparkSession, query, partitions: int | None = None):
+    """Drain everything that has arrived, then stop.
+
+    A query has as many shuffle partitions, and state stores for each stateful step, as the session has when its checkpoint is
+    new, or ``partitions``. Every micro-batch opens and saves each store, so small states want few.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or usual))
+    try:  # the query copies the session's settings when it starts
+        q = query.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     q.awaitTermination()
     return q
 
@@ -40,7 +49,7 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> Da
 
 
 def latest_seller_state(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """Keep each seller's newest series row as files of the series arrive, in any order.
 
     A streaming ``max(struct(time, order_id, ...))`` per seller lives in the state store, so an older
@@ -58,7 +67,7 @@ def latest_seller_state(spark: SparkSession, source_dir: str, checkpoint_dir: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_sellers(spark, table_dir, batch.select(*state_cols), batch_id, written)
 
-    _run(best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    _run(spark, best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge), partitions)
 
 
 def _merge_sellers(spark: SparkSession, table_dir: str, updated: DataFrame, batch_id: int, written: list[tuple[int, int]], keep_from=None) -> None:
@@ -138,7 +147,7 @@ def read_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def label_release(spark: SparkSession, log_dir: str, orders_dir: str, checkpoint_dir: str, out_dir: str,
-                  max_delay_days: int = 120, max_files_per_trigger: int = 1) -> None:
+                  max_delay_days: int = 120, max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """Emit each successful prediction with its label once the order's delivery arrives on a second stream.
 
     A stream-stream inner join on the order id, bounded in time: the delivery must fall within
@@ -167,7 +176,7 @@ def label_release(spark: SparkSession, log_dir: str, orders_dir: str, checkpoint
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(out.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write))
+    _run(spark, out.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write), partitions)
 
 
 RELEASED = T.StructType([
@@ -181,7 +190,7 @@ def read_released(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def service_counters(spark: SparkSession, log_dir: str, checkpoint_dir: str, out_dir: str,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """Running service counters per model over the prediction log as it arrives (complete mode)."""
     log = spark.readStream.schema(PREDICTION_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(log_dir)
     counts = mon.service_counters(log)
@@ -189,11 +198,11 @@ def service_counters(spark: SparkSession, log_dir: str, checkpoint_dir: str, out
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(write))
+    _run(spark, counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(write), partitions)
 
 
 def service_metrics(spark: SparkSession, log_dir: str, ledger_dir: str, replies_dir: str, checkpoint_dir: str, out_dir: str,
-                    max_files_per_trigger: int = 1) -> None:
+                    max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """All running service metrics, kept up to date by three streams: prediction log, decision ledger and approval replies."""
     log, ledger, replies = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder) for schema, folder in (
         (PREDICTION_LOG, log_dir), (LEDGER_RECORDS, ledger_dir), (APPROVAL_REPLIES, replies_dir)))
@@ -201,8 +210,8 @@ def service_metrics(spark: SparkSession, log_dir: str, ledger_dir: str, replies_
     def write(batch: DataFrame, batch_id: int) -> None:
         mon.with_fixed_metrics(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(mon.service_metrics(log, ledger, replies).writeStream.outputMode("complete").option(
-        "checkpointLocation", checkpoint_dir).foreachBatch(write))
+    _run(spark, mon.service_metrics(log, ledger, replies).writeStream.outputMode("complete").option(
+        "checkpointLocation", checkpoint_dir).foreachBatch(write), partitions)
 
 
 def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -213,18 +222,19 @@ def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, requests_dir: str, state: DataFrame, model_dir: str, checkpoint_dir: str,
-              ledger_dir: str, max_files_per_trigger: int = 1) -> None:
+              ledger_dir: str, max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """Validate, hydrate, score and decide each arriving scoring request; append records to the ledger.
 
     The serving state is a static table joined to the stream; :func:`live_decisions` keeps it up to date.
     Rejected requests go to ``<ledger_dir>_rejected`` with their reasons.
     """
     req = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(requests_dir)
-    _run(_prepared(req, state).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_ledger_writer(spark, model_dir, ledger_dir)))
+    _run(spark, _prepared(req, state).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_ledger_writer(spark, model_dir, ledger_dir)),
+         partitions)
 
 
 def live_decisions(spark: SparkSession, requests_dir: str, series_dir: str, state_dir: str, model_dir: str, checkpoint_dir: str,
-                   ledger_dir: str, keep_days: int = 90, max_files_per_trigger: int = 1) -> None:
+                   ledger_dir: str, keep_days: int = 90, max_files_per_trigger: int = 1, partitions: int | None = None) -> None:
     """Decide arriving requests on seller features that a second stream, the sellers' feature series, keeps up to date.
 
     Both streams are one query. Each micro-batch first merges its series rows into the serving table below ``state_dir``, then
@@ -249,7 +259,7 @@ def live_decisions(spark: SparkSession, requests_dir: str, series_dir: str, stat
             state = rows.limit(0)
         write(_prepared(batch.where("request IS NOT NULL").select("request.*"), state), batch_id)
 
-    _run(both.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(decide))
+    _run(spark, both.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(decide), partitions)
 
 
 def _prepared(requests: DataFrame, state: DataFrame) -> DataFrame:
@@ -267,13 +277,16 @@ def _ledger_writer(spark: SparkSession, model_dir: str, ledger_dir: str):
     model, cal, meta = load_model(spark, model_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Features and scores are kept while the batch is decided: each is used several times, and one plan of features, trees
+        # and policy would repeat their expressions in each other until planning takes longer than the work.
+        batch = batch.persist()
         batch.where("NOT valid").select("request_id", "order_id", "received_at", "reasons").write.mode(
             "overwrite").parquet(f"{ledger_dir}_rejected/batch={batch_id}")
         scored = mdl.score(model, cal, batch.where("valid").drop("valid", "reasons"), meta["model_version"])
         scored = scored.withColumn("p1_score_threshold", F.lit(meta["p1_score_threshold"])).withColumn(
             "p2_score_threshold", F.lit(meta["p2_score_threshold"])).withColumn(
             "seller_state", F.col("seller_state_primary")).withColumn(
-            "prediction_id", F.sha2(F.concat_ws("|", F.lit("prediction"), "request_id"), 256))
+            "prediction_id", F.sha2(F.concat_ws("|", F.lit("prediction"), "request_id"), 256)).persist()
         queue = dec.exception_queue(scored)
         preds = scored.select(F.lit("prediction").alias("record_type"), F.col("received_at").alias("record_ts"),
                               "order_id", "prediction_id",
@@ -289,6 +302,8 @@ def _ledger_writer(spark: SparkSession, model_dir: str, ledger_dir: str):
                 break
         ranked.withColumn("seq", F.col("_r") + F.lit(0 if last is None else last + 1)).drop("_r") \
             .write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
+        scored.unpersist()
+        batch.unpersist()
 
     return write
 

@@ -6,8 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shiprisk.operators import models as mdl
 from shiprisk.operators import monitoring as mon
+from shiprisk.operators import serving
 from shiprisk.plans import monitoring as batch
+from shiprisk.plans import training
 from shiprisk.plans.context import Marketplace
 from shiprisk.streaming import jobs
 
@@ -85,3 +88,29 @@ def test_a_seller_row_that_arrives_counts_in_the_next_decisions(spark, sf001, tm
     count = {k: r["seller_order_count_7d"] for k, r in seen.items()}
     assert count == {"a1": 4.0, "b1": 5.0, "a2": 6.0, "b2": 5.0, "a3": 199.0, "b3": 0.0}
     assert {k for k, r in seen.items() if r["stale"]} == {"b3"}
+
+
+def test_a_stream_has_the_state_stores_asked_for(spark, tmp_path):
+    series(spark, [("s1", "o1", 1), ("s2", "o2", 2)]).write.parquet(f"{tmp_path}/landing")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.latest_seller_state(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/table", 9, partitions=3)
+    assert {x for x in os.listdir(f"{tmp_path}/checkpoint/state/0") if x.isdigit()} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert jobs.read_latest_state(spark, f"{tmp_path}/table").count() == 2
+
+
+def test_a_model_decides_the_requests_that_arrive(spark, sf001, tmp_path, monkeypatch):
+    requests = Marketplace(spark, sf001).table("scoring_requests")
+    valid = serving.assemble_requests(serving.validate_requests(requests).where("valid")).withColumn(
+        "promise_miss", F.pmod(F.xxhash64("order_id"), F.lit(2)).cast("int")).checkpoint()
+    model = mdl.fit_classifier(valid, None, mdl.TreeParams(max_iter=2))
+    meta = {"model_version": "m1", "p1_score_threshold": 0.6, "p2_score_threshold": 0.4}
+    monkeypatch.setattr(training, "load_model", lambda *_: (model, mdl.fit_calibrator(model, valid), meta))
+    requests.write.parquet(f"{tmp_path}/requests")
+    series(spark, [("s1", "o1", 4)]).write.parquet(f"{tmp_path}/series")
+    jobs.live_decisions(spark, *[f"{tmp_path}/{x}" for x in ("requests", "series", "state")], "", f"{tmp_path}/checkpoint", f"{tmp_path}/ledger",
+                        max_files_per_trigger=99)
+    records = jobs.read_ledger_batches(spark, f"{tmp_path}/ledger")
+    kinds = {r["record_type"]: r["count"] for r in records.groupBy("record_type").count().collect()}
+    assert kinds == {"prediction": valid.count(), "decision": valid.count()}
+    assert records.agg(F.max("seq")).first()[0] == records.count() - 1
