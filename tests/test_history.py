@@ -146,8 +146,7 @@ def _per_kind_route_history(events):
 def test_route_history_equals_separate_passes(spark):
     import os
 
-    from shiprisk.operators import orders
-    from shiprisk.operators.history import route_history
+        from shiprisk.operators.history import route_history
     from shiprisk.plans.context import Marketplace
     for name in ("sf0.001", "odd"):
         m = Marketplace(spark, f"{os.environ['TEST_DATA_DIR']}/{name}")
@@ -170,3 +169,11 @@ def test_events_with_a_missing_entity_keep_their_row(spark):
     assert sorted(r) == ["a", "b", "c"]
     assert r["b"]["seller_order_count_7d"] == 0.0 and r["b"]["customer_order_count_30d"] == 1.0
     assert r["c"]["seller_order_count_7d"] == 1.0 and r["c"]["customer_order_count_30d"] == 2.0
+
+
+def test_trailing_stats_shuffle_once(spark):
+    e = events(spark, [("a", "s1", day(0), day(1), 1), ("b", "s1", day(5), day(6), 0)])
+    out = trailing_stats(e, ["seller_id"], "handoff_ts", label="long_delivery", observed="delivered_ts", count_windows=(7, 30), observed_windows=(7, 30))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {r["order_id"]: r["count_7"] for r in out.collect()} == {"a": 0.0, "b": 1.0}
