@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from shiprisk.operators import orders
 from shiprisk.operators.history import trailing_stats
 
 D0 = dt.datetime(2022, 3, 1)
@@ -146,7 +147,8 @@ def _per_kind_route_history(events):
 def test_route_history_equals_separate_passes(spark):
     import os
 
-        from shiprisk.operators.history import route_history
+    from shiprisk.operators import orders
+    from shiprisk.operators.history import route_history
     from shiprisk.plans.context import Marketplace
     for name in ("sf0.001", "odd"):
         m = Marketplace(spark, f"{os.environ['TEST_DATA_DIR']}/{name}")
@@ -177,3 +179,12 @@ def test_trailing_stats_shuffle_once(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert {r["order_id"]: r["count_7"] for r in out.collect()} == {"a": 0.0, "b": 1.0}
+
+
+def test_basket_summary_shuffles_each_line_once(spark):
+    lines = spark.createDataFrame([("o1", 1, "p1", "s1", None, 1.0, 2.0), ("o1", 2, "p2", "s1", None, 1.0, 2.0), ("o1", 3, "p1", "s2", None, 1.0, 2.0), ("o2", 1, "p3", None, None, 1.0, 2.0)],
+                                  "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date timestamp, price double, freight_value double")
+    catalog = spark.createDataFrame([("p1", "toys", 1.0), ("p2", "art", 1.0), ("p3", None, 1.0)], "product_id string, product_category_name string, product_weight_g double")
+    out = orders.basket_summary(lines, catalog)
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r["order_id"]: (r["seller_count"], r["category_count"]) for r in out.collect()} == {"o1": (2, 2), "o2": (0, 0)}
