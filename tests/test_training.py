@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shiprisk.operators import models as mdl
 from shiprisk.operators import splits
+from shiprisk.plans import training
+from shiprisk.plans.context import Marketplace
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,11 @@ def test_encoding_of_seen_and_unseen_categories(spark, rows, small_encoder):
     new = spark.createDataFrame([(1.0, 2.0, "b"), (1.0, 2.0, "z"), (1.0, 2.0, None)], "x double, noise double, state string")
     got = [r[0] for r in enc.transform(new).select(vector_to_array("features")).collect()]
     assert got == [[1.0, 2.0, 0.0, 1.0, 0.0], [1.0, 2.0, 0.0, 0.0, 0.0], [1.0, 2.0, 0.0, 0.0, 0.0]]
+
+
+def test_durations_are_joined_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(training, "split_features", lambda m: m.labelled.select("order_id"))
+    m = Marketplace(spark, sf001)
+    data = training._duration_data(m)
+    assert "Join" not in data._jdf.queryExecution().optimizedPlan().toString()
+    assert data.count() == m.labelled.count()
