@@ -83,3 +83,17 @@ def test_durations_are_joined_once(spark, sf001, monkeypatch):
     data = training._duration_data(m)
     assert "Join" not in data._jdf.queryExecution().optimizedPlan().toString()
     assert data.count() == m.labelled.count()
+
+
+def test_orders_are_scored_once_for_all_lifts(spark, monkeypatch):
+    rows = spark.range(4).selectExpr("cast(id as string) order_id", "if(id = 0, 'train', 'test') part", "1 promise_miss", "1 late_3", "0 late_7",
+                                     "2.0 estimated_delivery_horizon_days", "cast(id as double) remaining_to_promise_days")
+    monkeypatch.setattr(training, "_model_for", lambda *_: (None, None, {"model_version": "m1"}))
+    monkeypatch.setattr(training, "_duration_data", lambda m: rows)
+    monkeypatch.setattr(training.mdl, "fit_regressor", lambda *_: None)
+    monkeypatch.setattr(training.mdl, "score", lambda model, cal, df, version: df.withColumn("promise_miss_probability", F.lit(0.5)))
+    monkeypatch.setattr(training.mdl, "predict", lambda model, df, out: df.withColumn(out, F.lit(3.0)))
+    monkeypatch.setattr(training.ev, "lift_matrix", lambda scored, scores, labels: scored)
+    scored = training.lift_matrix(spark, "")
+    assert "Project" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["order_id"], r["overrun_score"], r["short_remaining_score"]) for r in scored.collect()} == {("1", 1.0, -1.0), ("2", 1.0, -2.0), ("3", 1.0, -3.0)}
