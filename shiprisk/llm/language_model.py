@@ -211,20 +211,25 @@ class Model:
     def gradient(self, draws: np.ndarray, log_group: np.ndarray, log_word: np.ndarray) -> np.ndarray:
         """Slope of the mean noise-contrastive loss, with the expected share of each noise word in place of drawn ones."""
         p, flat = self.parts, np.zeros_like(self.flat)
-        g, (a, b, c) = self.split(flat), draws.T
-        first, second, group = p["in"][a], p["in"][b], group_of(c)
-        context = first @ p["far"] + second @ p["near"]
-        slope = _contrast(context @ p["group"].T + p["group_bias"], group, log_group) / len(draws)
-        g["group"][:], g["group_bias"][:], back = slope.T @ context, slope.sum(axis=0), slope @ p["group"]
-        for k, rows in _by_group(group):
-            slope = _contrast(context[rows] @ p["word"][k].T + p["word_bias"][k], c[rows] % GROUP_WORDS, log_word[k]) / len(draws)
-            g["word"][k], g["word_bias"][k] = slope.T @ context[rows], slope.sum(axis=0)
-            back[rows] += slope @ p["word"][k]
+        g, group = self.split(flat), group_of(draws[:, 2])
+        # Draws of a group stand together, so that its words take one cut of them.
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        (a, b, c), group = draws.take(order, axis=0).T, group.take(order)
+        first, second = p["in"].take(a, axis=0), p["in"].take(b, axis=0)
+        # The last column is 1 and meets the bias, as in scoring.
+        context = np.ones((len(draws), WIDTH + 1), np.float32)
+        context[:, :WIDTH] = first @ p["far"] + second @ p["near"]
+        back = np.zeros((len(draws), WIDTH), np.float32)
+        g["group"][:], g["group_bias"][:] = _contrast(context, group, p["group"], p["group_bias"], log_group, back)
+        edges = np.searchsorted(group, np.arange(GROUPS + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            cut = slice(edges[k], edges[k + 1])
+            g["word"][k], g["word_bias"][k] = _contrast(context[cut], c[cut] % GROUP_WORDS, p["word"][k], p["word_bias"][k], log_word[k], back[cut])
         g["far"][:], g["near"][:] = first.T @ back, second.T @ back
-        used, each = np.concatenate((a, b)), np.concatenate((back @ p["far"].T, back @ p["near"].T))
-        order = np.argsort(used, kind="stable")
-        edges = np.flatnonzero(np.diff(used[order], prepend=-1))
-        g["in"][used[order][edges]] = np.add.reduceat(each[order], edges, axis=0)
+        used, each = np.concatenate((a, b)), np.concatenate((p["far"] @ back.T, p["near"] @ back.T), axis=1)
+        for i, slopes in enumerate(each):
+            g["in"][:, i] = np.bincount(used, slopes, len(p["in"]))
+        flat /= len(draws)
         return flat
 
 
@@ -250,15 +255,29 @@ def _log_share(context: np.ndarray, columns: np.ndarray, chosen: np.ndarray, blo
     return out
 
 
-def _contrast(scores: np.ndarray, chosen: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
-    """Slopes of the loss of telling the chosen column from ``NOISE`` noise columns of known shares."""
-    noise, rows = NOISE * np.exp(log_noise), np.arange(len(scores))
-    odds = np.exp(np.clip(scores, None, 60, out=scores), out=scores)
-    slope = odds / (odds + np.maximum(noise, np.float32(1e-30)))
-    missed = slope[rows, chosen] - 1
-    slope *= noise
-    slope[rows, chosen] += missed
-    return slope
+def _contrast(context: np.ndarray, chosen: np.ndarray, vectors: np.ndarray, bias: np.ndarray, log_noise: np.ndarray, back: np.ndarray,
+              block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the summed loss of telling the chosen column from ``NOISE`` noise columns of known shares.
+
+    Returns those of the columns' vectors and biases, and adds those of the contexts to ``back``. Scores are kept for as many
+    rows at a time as a processor's cache holds.
+    """
+    noise = NOISE * np.exp(log_noise)
+    least, square = np.maximum(noise, np.float32(1e-30)), noise * noise
+    columns, total = np.vstack((vectors.T, bias)), np.zeros((len(vectors), WIDTH + 1), np.float32)
+    for at in range(0, len(chosen), block):
+        own, picked = context[at:at + block], chosen[at:at + block]
+        rows, odds = np.arange(len(own)), own @ columns
+        with np.errstate(over="ignore"):  # infinite odds give the slope's limit
+            np.exp(odds, out=odds)
+        odds += least
+        missed = least[picked] / odds[rows, picked]
+        # A noise column's slope is its share times odds / (odds + share), here without a second product.
+        slope = np.subtract(noise, np.divide(square, odds, out=odds), out=odds)
+        slope[rows, picked] -= missed
+        total += slope.T @ own
+        back[at:at + block] += slope @ vectors
+    return total[:, :WIDTH], total[:, WIDTH]
 
 
 def take_steps(model: Model, draws: np.ndarray, log_group: np.ndarray, log_word: np.ndarray, turn: int) -> Model:
@@ -269,10 +288,12 @@ def take_steps(model: Model, draws: np.ndarray, log_group: np.ndarray, log_word:
     m, v = np.zeros_like(model.flat), np.zeros_like(model.flat)
     for step in range(1, steps + 1):
         g = model.gradient(draws[order[(step - 1) * BATCH:step * BATCH]], log_group, log_word)
-        m += 0.1 * (g - m)
-        v += 0.001 * (g * g - v)
         rate = RATE * (1 - (turn + step / (steps + 1)) / ROUNDS) / (1 - 0.9**step)
-        model.flat -= np.float32(rate) * m / (np.sqrt(v / np.float32(1 - 0.999**step)) + np.float32(1e-8))
+        for at in range(0, len(g), 1 << 14):  # short enough for a processor's cache
+            x, mean, square = g[at:at + (1 << 14)], m[at:at + (1 << 14)], v[at:at + (1 << 14)]
+            mean += 0.1 * (x - mean)
+            square += 0.001 * (x * x - square)
+            model.flat[at:at + (1 << 14)] -= np.float32(rate) * mean / (np.sqrt(square / np.float32(1 - 0.999**step)) + np.float32(1e-8))
     return model
 
 

@@ -1,5 +1,7 @@
 """The language model is a distribution over words, learns from context and scores whole texts."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +79,13 @@ def test_nulls_unknown_words_and_missing_training_documents(spark):
     untrained = lm.score_texts(docs, F.lit(False)).collect()
     assert all(r["n_known"] == r["train_tokens"] == 0 and r["score"] <= 0 for r in untrained)
     assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_gradient_keeps_scores_for_a_block_of_draws_only():
+    model, shares = small_model()
+    draws = np.random.default_rng(3).integers(0, 200, (1 << 15, 3))
+    tracemalloc.start()
+    model.gradient(draws, *shares)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1500 * len(draws)
